@@ -1,0 +1,32 @@
+"""Row-by-row equation solving inside the JVM."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MAX_STEPS = 60
+
+
+def find_root(
+    residual: Callable[[Column], Column], first: Column, second: Column, tolerance: float
+) -> Column:
+    """Solve `residual(x) = 0` for each row with the secant method, from two starting points.
+
+    Meant for monotone residuals that are convex or concave, on which the method converges in
+    about ten steps. A row stops as soon as its residual is within the tolerance.
+    """
+
+    def state(old_x: Column, old_y: Column, x: Column) -> Column:
+        return F.struct(
+            old_x.alias("old_x"), old_y.alias("old_y"), x.alias("x"), residual(x).alias("y")
+        )
+
+    def step(last: Column, _: Column) -> Column:
+        x, y = last["x"], last["y"]
+        is_open = (F.abs(y) > tolerance) & (y != last["old_y"])
+        crossing = x - y * (x - last["old_x"]) / (y - last["old_y"])
+        return F.when(is_open, state(x, y, crossing)).otherwise(last)
+
+    steps = F.array_repeat(F.lit(0), _MAX_STEPS)
+    return F.aggregate(steps, state(first, residual(first), second), step)["x"]

@@ -1,0 +1,47 @@
+"""Reading a stored table as a stream, in order, for backfills."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from brickyield.sources.files import Folder
+from brickyield.sources.scratch import scratch_folder
+from brickyield.sources.tables import writer_count
+
+INCREMENTS = 3
+
+
+def append_in_order(
+    rows: DataFrame, path: str, order: Sequence[str], tasks: int, subfolders: Sequence[str] = ()
+) -> int:
+    """Add rows to a folder as files that a stream reads in `order`; return the number of files."""
+    ordered = rows.repartitionByRange(tasks, *order).sortWithinPartitions(*subfolders, *order)
+    return Folder(rows.sparkSession, path).add_files(ordered.write.partitionBy(*subfolders).parquet)
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, limit: int | None) -> DataFrame:
+    """Stream the Parquet files under a path, oldest first and at most `limit` per increment."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    if limit:
+        reader = reader.option("maxFilesPerTrigger", limit)
+    return reader.parquet(path)
+
+
+def replay(rows: DataFrame, order: Sequence[str], increments: int = INCREMENTS) -> DataFrame:
+    """Turn a table into a stream that delivers all its rows in `order`, in several increments."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "replay")
+    files = append_in_order(rows, path, order, increments * writer_count(rows))
+    return file_stream(spark, path, rows.schema, math.ceil(files / increments))
+
+
+def split_in_order(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
+    """Cut a table into consecutive parts of similar size along a non-null numeric column."""
+    cuts = rows.approxQuantile(column, [step / parts for step in range(1, parts)], 0.01)
+    pieces, rest = [], rows
+    for cut in map(int, cuts):
+        pieces.append(rest.where(rows[column] <= cut))
+        rest = rows.where(rows[column] > cut)
+    return [*pieces, rest]
