@@ -17,7 +17,7 @@ from brickyield.models.price import MarketLevels, commune_traits
 from brickyield.registry import query
 from brickyield.selections import valid_listings
 from brickyield.sources.scratch import materialize
-from brickyield.sources.tables import read_tables
+from brickyield.sources.tables import on_all_cores, read_tables
 
 SUSPECT_SHARE = 0.01
 
@@ -40,7 +40,8 @@ def anomaly_scores(
     """
     levels = MarketLevels.fit(valid_listings(listings), commune_traits(locations))
     names = locations.select("code_insee", F.col("ville").alias("official_name"))
-    placed = levels.attach(_with_rare_words(listings)).join(names, "code_insee", "left")
+    worded = _with_rare_words(on_all_cores(listings))
+    placed = levels.attach(worded).join(names, "code_insee", "left")
     signals = _signals()
     binned = materialize(placed.withColumns(signals).select(*_SHOWN_FIELDS, *signals))
 

@@ -3,23 +3,21 @@
 import logging
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import SQLTransformer
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.functions.listing import ENERGY_CLASSES, energy_class
+from brickyield.functions.listing import energy_class
 from brickyield.models import features
 from brickyield.registry import query
 from brickyield.selections import valid_listings
 from brickyield.sources.scratch import materialize
-from brickyield.sources.tables import read_table
+from brickyield.sources.tables import on_all_cores, read_table
 
 log = logging.getLogger(__name__)
 
-_RIDGE_PENALTY = 0.01
-_MAX_ITERATIONS = 15
+UNTRAINED_CLASS = "D"
 
 
 def predict_energy_classes(
@@ -31,40 +29,31 @@ def predict_energy_classes(
         `seq`, `known_class` and `predicted_class`, and the held-out accuracy of the model and
         of a baseline that always answers with the most frequent training class.
     """
-    letters, known = F.lit(list(ENERGY_CLASSES)), F.col("known_class")
+    known = F.col("known_class")
+    is_training = known.isNotNull() & features.is_collected_before(holdout_start)
+    valid = on_all_cores(valid_listings(listings)).withColumn("known_class", energy_class())
     homes = materialize(
-        valid_listings(listings)
-        .withColumn("known_class", energy_class())
-        .select(
-            "seq",
-            known,
-            features.listing_tokens().alias("tokens"),
-            (F.array_position(letters, known) - 1).alias("label"),
-            (known.isNotNull() & features.is_collected_before(holdout_start)).alias("is_training"),
-        )
+        valid.select("seq", "run_ts", known, features.listing_tokens().alias("tokens"))
     )
-    training = homes.where("is_training")
-    (most_frequent,) = training.agg(F.mode(known, deterministic=True)).first()
-    model = _fit(training) if most_frequent else _always_the_middle_class()
+    class_sizes = homes.where(is_training).groupBy(known).count().collect()
+    letters = [letter for letter, _ in sorted(class_sizes, key=lambda row: (-row[1], row[0]))]
 
-    predicted = F.get(letters, F.col("prediction").cast("int")).alias("predicted_class")
-    scored = model.transform(homes.where(~F.col("is_training")))
-    predictions = materialize(scored.select("seq", known, predicted))
-    guesses = {"model": F.col("predicted_class"), "baseline": F.lit(most_frequent)}
+    classified = _classify(homes.where(~is_training), homes.where(is_training), letters)
+    predictions = materialize(classified.select("seq", known, "predicted_class"))
+    guesses = {"model": F.col("predicted_class"), "baseline": F.get(F.lit(letters), 0)}
     hits = (F.avg((guess == known).cast("int")).alias(name) for name, guess in guesses.items())
     return predictions, predictions.agg(*hits).first().asDict()
 
 
-def _fit(training: DataFrame) -> PipelineModel:
-    classifier = LogisticRegression(
-        family="multinomial", regParam=_RIDGE_PENALTY, maxIter=_MAX_ITERATIONS
-    )
-    return Pipeline(stages=[features.token_vectorizer(), classifier]).fit(training)
-
-
-def _always_the_middle_class() -> PipelineModel:
-    statement = f"SELECT *, {len(ENERGY_CLASSES) // 2} AS prediction FROM __THIS__"
-    return PipelineModel([SQLTransformer(statement=statement)])
+def _classify(homes: DataFrame, training: DataFrame, letters: list[str]) -> DataFrame:
+    """Add `predicted_class` by naive Bayes, which learns in one pass and caches nothing."""
+    if not letters:
+        return homes.withColumn("predicted_class", F.lit(UNTRAINED_CLASS))
+    label = F.array_position(F.lit(letters), F.col("known_class")) - 1
+    learner = Pipeline(stages=[features.token_vectorizer(), NaiveBayes()])
+    scored = learner.fit(training.withColumn("label", label)).transform(homes)
+    letter = F.get(F.lit(letters), F.col("prediction").cast("int"))
+    return scored.withColumn("predicted_class", letter)
 
 
 @query

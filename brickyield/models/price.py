@@ -23,7 +23,7 @@ from brickyield.registry import query
 from brickyield.schemas import HAZARDS
 from brickyield.selections import valid_listings
 from brickyield.sources.scratch import materialize
-from brickyield.sources.tables import read_tables
+from brickyield.sources.tables import on_all_cores, read_tables
 
 log = logging.getLogger(__name__)
 
@@ -100,7 +100,7 @@ class PriceModel:
             return cls(levels, PipelineModel([no_premium]))
 
         premium = clamp(log_price_per_m2() - F.col("level"), -_MAX_LOG_PREMIUM, _MAX_LOG_PREMIUM)
-        examples = levels.attach(listings).select(_tokens(), premium.alias("label"))
+        examples = levels.attach(on_all_cores(listings)).select(_tokens(), premium.alias("label"))
         ridge = LinearRegression(predictionCol="premium", regParam=_RIDGE_PENALTY, solver="normal")
         stages = [features.token_vectorizer(), ridge]
         return cls(levels, Pipeline(stages=stages).fit(materialize(examples)))
@@ -140,7 +140,7 @@ def predict_later_prices(
     """
     valid, is_training = valid_listings(listings), features.is_collected_before(holdout_start)
     model = PriceModel.fit(valid.where(is_training), communes)
-    later = model.predict(valid.where(~is_training))
+    later = model.predict(on_all_cores(valid.where(~is_training)))
     predictions = materialize(later.select("seq", "surface", "price", "predicted_price"))
     guesses = {
         "model": F.col("predicted_price"),

@@ -1,4 +1,4 @@
-"""Joins of a large table with a summary or with a history.
+"""Joins of a large table with a summary, a stored table or a history.
 
 Nothing in the library forces a broadcast: Spark broadcasts a side only when its size is under
 `spark.sql.autoBroadcastJoinThreshold`, and shuffles otherwise.
@@ -25,6 +25,16 @@ def lookup_join(
     return rows.join(materialize(summary), list(keys), how)
 
 
+def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Those of the rows, unique by key, whose key is not stored.
+
+    A direct anti join can only broadcast the stored side, so every small load would shuffle
+    the whole table. Probing the table with the new keys lets Spark broadcast those instead.
+    """
+    present = stored.select(*keys).join(rows.select(*keys), list(keys), "left_semi")
+    return rows.join(present, list(keys), "left_anti")
+
+
 def as_of_join(rows: DataFrame, history: DataFrame, moment: Column, since: str) -> DataFrame:
     """Give each row the entry of `history` in force at `moment`; nulls before the first one.
 

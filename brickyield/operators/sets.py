@@ -1,4 +1,4 @@
-"""Concatenating and counting rows."""
+"""Concatenating rows, and small facts about them that steer or describe a job."""
 
 from collections.abc import Iterable
 from functools import reduce
@@ -12,6 +12,17 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def in_periods_of(rows: DataFrame, column: str) -> Column:
+    """A condition that holds for exactly the days or hours that occur in a column of `rows`.
+
+    The calendar bounds their number. As literals they let Parquet skip all other periods.
+    """
+    kind = rows.schema[column].dataType.simpleString()
+    periods = rows.select(column).dropna().distinct().select(F.col(column).cast("string"))
+    literals = ", ".join(f"{kind} '{period}'" for (period,) in periods.collect())
+    return F.expr(f"{column} IN ({literals})") if literals else F.lit(False)
+
+
 def tally(rows: DataFrame, **amounts: Column) -> dict[str, int]:
     """Add up several conditions or counts over all rows, in one pass."""
     totals = (F.sum(amount.cast("long")).alias(name) for name, amount in amounts.items())

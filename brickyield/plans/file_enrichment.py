@@ -2,7 +2,7 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield import schemas
@@ -17,6 +17,7 @@ from brickyield.sources.batch_folders import (
     RATES,
     RISKS,
     BatchFolders,
+    batches_of,
     line_records,
     read_lines,
 )
@@ -68,16 +69,20 @@ def enrich_files(
     Args:
         multiline_rates: Read each rate file as one JSON object that may span several lines.
     """
-    lines = read_lines(spark, listings_path)
-    listings = materialize(line_records(lines, schemas.LISTING))
-    risks = line_records(read_lines(spark, risks_path), schemas.RISK)
-    rates = line_records(read_lines(spark, rates_path, multiline_rates), schemas.RATE)
-    enriched = materialize(enrich_batches(listings, risks, rates, terms))
-
-    batches = lines.select("batch_id").distinct()
-    BatchFolders(spark, output_path).write({ENRICHED: enriched}, batches)
+    inputs = (
+        read_lines(spark, listings_path),
+        read_lines(spark, risks_path),
+        read_lines(spark, rates_path, whole_files=multiline_rates),
+    )
+    record_schemas = (schemas.LISTING, schemas.RISK, schemas.RATE)
+    listings, risks, rates = map(line_records, inputs, record_schemas)
+    intake = Observation()
+    counted = listings.observe(intake, F.count("*").alias("input"))
+    enriched = materialize(enrich_batches(counted, risks, rates, terms))
+
+    BatchFolders(spark, output_path).write({ENRICHED: enriched}, batches_of(*inputs))
     preview(enriched).show(truncate=False)
-    counts = {"input": listings.count(), "output": enriched.count()}
+    counts = {**intake.get, "output": enriched.count()}
     log.info("Enriched staged listings: %s", counts)
     return counts
 

@@ -134,6 +134,15 @@ def _between(rows: DataFrame, first_run: datetime | None, last_run: datetime | N
     return rows
 
 
+@query
+def hourly_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The loan rate that the hourly job applies to each run, and the page that it comes from."""
+    listings, responses, pages = read_tables(spark, data_dir, *RAW_TABLES)
+    return run_rates(distinct_runs(listings, responses, pages), pages).select(
+        "run_ts", "page_id", "used_fallback", "taux_nominal_20ans", "is_consistent"
+    )
+
+
 @query
 def hourly_run_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job for all runs on a copy of the fact table and return the added facts."""

@@ -10,7 +10,7 @@ from brickyield import schemas
 from brickyield.assumptions import STANDARD, Assumptions
 from brickyield.functions import listing
 from brickyield.functions.times import batch_time
-from brickyield.operators.joins import lookup_join
+from brickyield.operators.joins import absent_from, lookup_join
 from brickyield.operators.picks import first_per_key
 from brickyield.operators.sets import tally, union_all
 from brickyield.plans.enrichment import Rounding, with_figures
@@ -36,6 +36,8 @@ LOADED_FIGURES = ("price", "loyer_estime", "rentabilite_brute", "cashflow", "sco
 LOADED_FIELDS = ("id", "code_insee", *LOADED_FIGURES)
 OUTCOME_COUNTS = ("n_input", "n_inserted", "n_failed", "n_ignored")
 
+_LOADED_RECORD = schemas.only(schemas.ENRICHED, *LOADED_FIELDS)
+
 
 @dataclass(frozen=True)
 class Load:
@@ -58,27 +60,22 @@ class Load:
         """
         rows = results.select("batch_id", "position", *LOADED_FIELDS)
         checked = materialize(rows.withColumn("reason", load_failure()))
-        candidates = as_facts(checked.where(F.col("reason").isNull()), batch_time(F.col("batch_id")))
-        firsts = first_per_key(
-            candidates.select("batch_id", "position", *schemas.LOADED_FACT.names),
-            ["listing_id"],
-            ["batch_id", "position"],
-        )
-        return cls(checked, materialize(firsts.join(stored, "listing_id", "left_anti")))
+        usable = as_facts(checked.where(F.col("reason").isNull()), batch_time(F.col("batch_id")))
+        candidates = usable.select("batch_id", "position", *schemas.LOADED_FACT.names)
+        firsts = first_per_key(candidates, ["listing_id"], ["batch_id", "position"])
+        return cls(checked, materialize(absent_from(firsts, stored, ["listing_id"])))
 
     def failed(self) -> DataFrame:
         """The rows that cannot be stored, with their `reason`."""
         return self.checked.where(F.col("reason").isNotNull())
 
-    def report(self, batches: DataFrame) -> DataFrame:
-        """Account for every row of each of the `batches`: inserted, failed or ignored."""
-        events = union_all(
-            [
-                batches.select("batch_id"),
-                self.checked.select("batch_id", F.col("reason").isNotNull().alias("is_failed")),
-                self.new_facts.select("batch_id", F.lit(True).alias("is_inserted")),
-            ]
-        )
+    def report(self, batches: DataFrame | None = None) -> DataFrame:
+        """Account for every row of each batch; the given `batches` appear even without rows."""
+        parts = [
+            self.checked.select("batch_id", F.col("reason").isNotNull().alias("is_failed")),
+            self.new_facts.select("batch_id", F.lit(True).alias("is_inserted")),
+        ]
+        events = union_all(parts if batches is None else [*parts, batches.select("batch_id")])
         counts = events.groupBy("batch_id").agg(
             F.count("is_failed").alias("n_input"),
             F.count("is_inserted").alias("n_inserted"),
@@ -113,18 +110,22 @@ def load_results(results: DataFrame, facts: ParquetTable, folders: BatchFolders)
     load = Load.prepare(results, facts.read())
     folders.write({FAILED: load.failed()})
     facts.append(load.new_facts)
-    counts = tally(load.report(load.checked), **{name: F.col(name) for name in OUTCOME_COUNTS})
+    counts = tally(load.report(), **{name: F.col(name) for name in OUTCOME_COUNTS})
     log.info("Loaded facts: %s", counts)
     return counts
 
 
 def results_or_fallback(
-    results: DataFrame, listing_lines: DataFrame, rate_lines: DataFrame, terms: Assumptions = STANDARD
+    result_lines: DataFrame,
+    listing_lines: DataFrame,
+    rate_lines: DataFrame,
+    terms: Assumptions = STANDARD,
 ) -> DataFrame:
     """Each batch's results or, if it has none, figures computed from its staged listings.
 
     `origin` is 'primary' or 'fallback'. Listings are decoded only for the batches that need them.
     """
+    results = materialize(line_records(result_lines, _LOADED_RECORD))
     enriched_batches = results.select("batch_id").distinct()
     pending = lookup_join(listing_lines, enriched_batches, ["batch_id"], "left_anti")
     listings = line_records(pending, schemas.only(schemas.LISTING, "id", "code_insee", "price"))
@@ -138,8 +139,7 @@ def results_or_fallback(
 
 
 def _archived_results(archive: DataFrame) -> DataFrame:
-    schema = schemas.only(schemas.ENRICHED, *LOADED_FIELDS)
-    return line_records(archived_lines(archive, ENRICHED), schema)
+    return line_records(archived_lines(archive, ENRICHED), _LOADED_RECORD)
 
 
 @query
@@ -170,7 +170,6 @@ def load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_source_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows to load for each archived batch: its results, or else fallback figures."""
     archive = read_table(spark, data_dir, "batch_lines")
-    chosen = results_or_fallback(
-        _archived_results(archive), archived_lines(archive, LISTINGS), archived_lines(archive, RATES)
-    )
+    lines = (archived_lines(archive, feed) for feed in (ENRICHED, LISTINGS, RATES))
+    chosen = results_or_fallback(*lines)
     return chosen.select("batch_id", "origin", "id", "code_insee", "price", "loyer_estime")

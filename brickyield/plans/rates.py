@@ -11,7 +11,7 @@ from brickyield.functions.finance import rate_or_default
 from brickyield.functions.numbers import cents_nearest
 from brickyield.functions.rate_page import scraped_index
 from brickyield.functions.times import day_of
-from brickyield.operators.picks import last_per_key
+from brickyield.operators.joins import lookup_join
 from brickyield.operators.sets import tally
 from brickyield.registry import query
 from brickyield.sources.scratch import materialize, scratch_folder
@@ -50,7 +50,8 @@ def page_rates(pages: DataFrame) -> DataFrame:
 
 def run_rates(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One rate record per `run_ts` of `runs`, from its last page; other pages are not parsed."""
-    last_pages = last_per_key(pages, ["run_ts"], ["page_id"])
+    last_ids = pages.groupBy("run_ts").agg(F.max("page_id").alias("page_id"))
+    last_pages = lookup_join(pages, last_ids, ["page_id"], "left_semi")
     return derive_rates(runs.join(_scrape(last_pages), "run_ts", "left"))
 
 

@@ -7,6 +7,7 @@ from brickyield.functions.times import hour_start
 from brickyield.operators.ordered import OrderedGroups, before
 from brickyield.operators.picks import top_per_key
 from brickyield.registry import query
+from brickyield.schemas import FACT_MEASURES
 from brickyield.selections import with_city_label
 from brickyield.sources.tables import read_table, read_tables
 
@@ -60,6 +61,16 @@ def best_facts_per_commune(facts: DataFrame, count: int = TOP_COUNT) -> DataFram
     return top_per_key(facts.dropna(subset="code_insee"), ["code_insee"], _best_first(), count)
 
 
+def with_dimensions(facts: DataFrame, locations: DataFrame, properties: DataFrame) -> DataFrame:
+    """Each fact with the attributes of its commune and of its home; null where unknown."""
+    located = facts.join(locations, "code_insee", "left")
+    # Facts without a home get keys of their own that match nothing, so null is no hot key.
+    home = F.coalesce("property_id", F.concat(F.lit("none:"), "listing_id"))
+    homes = properties.withColumnRenamed("property_id", "home")
+    described = located.withColumn("home", home).join(homes, "home", "left").drop("home")
+    return described.withColumn("ville", F.coalesce("ville", "code_insee"))
+
+
 def _best_first() -> list[Column]:
     """Scores take only three values, so cashflow and then the id settle the many ties."""
     return [F.desc("score_investissement"), F.desc("cashflow"), F.asc("listing_id")]
@@ -106,3 +117,12 @@ def top_opportunities_per_commune(spark: SparkSession, data_dir: str) -> DataFra
     figures = ("prix_acquisition", "cashflow", "score_investissement")
     best = with_city_label(best_facts_per_commune(facts), locations)
     return best.select("code_insee", "rank_no", "ville", "listing_id", *figures)
+
+
+@query
+def listing_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The star schema as one flat table, for drilling down from a panel to its listings."""
+    tables = read_tables(spark, data_dir, "fact_listings", "dim_location", "dim_properties")
+    place = ("code_insee", "ville", "departement", "zone_tendu")
+    home = ("type_bien", "surface", "nb_pieces", "dpe_class")
+    return with_dimensions(*tables).select("listing_id", *place, *home, *FACT_MEASURES)

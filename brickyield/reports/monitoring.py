@@ -1,14 +1,17 @@
-"""Health of the incoming data: topics, listing fields and arrival times."""
+"""Health of the incoming data: topics, batch files, listing fields and arrival times."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from brickyield.functions.times import HOUR_SECONDS, day_of, seconds_between, strict_time
+from brickyield.operators.json_records import decode_json
+from brickyield.operators.sets import union_all
 from brickyield.registry import query
-from brickyield.schemas import LISTING, TEXT
+from brickyield.schemas import LISTING, TEXT, record
+from brickyield.sources.batch_folders import ENRICHED, LISTINGS, RATES, RISKS, archived_lines
 from brickyield.sources.tables import read_table
 from brickyield.sources.topics import FEED_TOPIC_NAMES
 
@@ -33,6 +36,38 @@ def topic_volumes(messages: DataFrame, topics: Sequence[str] = SUBSCRIBED_TOPICS
     return names.join(volumes, "topic", "left").fillna(0)
 
 
+def partition_loads(messages: DataFrame) -> DataFrame:
+    """Per topic partition, its messages, its keys and the share of its busiest key."""
+    keys = messages.groupBy("topic", "msg_partition", "msg_key").count()
+    busiest = F.max(F.when(F.col("msg_key").isNotNull(), F.col("count")))
+    partitions = keys.groupBy("topic", "msg_partition").agg(
+        F.sum("count").alias("n_messages"),
+        F.count("msg_key").alias("n_keys"),
+        (busiest / F.sum("count")).alias("busiest_key_share"),
+    )
+    topic_total = F.sum("n_messages").over(Window.partitionBy("topic"))
+    return partitions.withColumn("share_of_topic", F.col("n_messages") / topic_total)
+
+
+def line_counts(archive: DataFrame) -> DataFrame:
+    """Per batch and feed, how many lines are records and how many the readers skip."""
+    lines = union_all(
+        archived_lines(archive, feed).withColumn("feed", F.lit(feed))
+        for feed in (LISTINGS, RISKS, RATES, ENRICHED)
+    )
+    is_record, is_blank = F.col("is_record"), ~F.col("line_text").rlike(r"\S")
+    return (
+        decode_json(lines, F.col("line_text"), record())
+        .groupBy("batch_id", "feed")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.count_if(is_record).alias("n_records"),
+            F.count_if(is_blank).alias("n_blank"),
+            F.count_if(~is_record & ~is_blank).alias("n_malformed"),
+        )
+    )
+
+
 def field_profile(listings: DataFrame) -> DataFrame:
     """Nulls, distinct values, blanks and greatest length of each listing field, per day."""
     cells = F.array(*(_profile_cell(field) for field in LISTING))
@@ -92,6 +127,18 @@ def topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic_volumes(read_table(spark, data_dir, "topic_messages"))
 
 
+@query
+def topic_partition_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How evenly keying by commune fills each topic's partitions."""
+    return partition_loads(read_table(spark, data_dir, "topic_messages"))
+
+
+@query
+def batch_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records in each archived feed, and the blank and broken lines that get skipped."""
+    return line_counts(read_table(spark, data_dir, "batch_lines"))
+
+
 @query
 def listing_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily completeness and variety of each listing field, to spot a source that breaks."""

@@ -8,6 +8,7 @@ that holds one row per line of such files.
 Every reader returns lines: `batch_id`, `position` (sorts in reading order) and `line_text`.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -49,9 +50,9 @@ class BatchFolders:
         """Where a feed of one batch lies, or a pattern for that feed in all batches."""
         return f"{self.root}/batch_id={batch_id}/feed={feed}"
 
-    def read(self, *feeds: str) -> list[DataFrame]:
-        """The lines of each of the feeds over all batches, from one listing of the folders."""
-        files = _text_files(self.spark, self.root)
+    def read(self, *feeds: str, batch_id: str = "") -> list[DataFrame]:
+        """The lines of each of the feeds, in one batch or in all, from one listing of the files."""
+        files = _text_files(self.spark, f"{self.root}/batch_*{batch_id}")
         return [_lines(files.where(_is_file_of(feed))) for feed in feeds]
 
     def write(self, feeds: Mapping[str, DataFrame], batches: DataFrame | None = None) -> None:
@@ -64,27 +65,24 @@ class BatchFolders:
                 By default, nothing is written for such a feed.
         """
         rows = union_all(feed.withColumn("feed", F.lit(name)) for name, feed in feeds.items())
-        is_fresh = not Folder(self.spark, f"{self.root}/*").exists()
-        tasks = writer_count(rows)
-        # Ranges give a small batch a single file and spread a large one over many tasks.
-        layout = ("batch_id", "feed", "position")
-        ordered = rows.repartitionByRange(tasks, *layout).sortWithinPartitions(*layout)
-        _by_feed(ordered.drop("position"), is_fresh).json(self.root, ignoreNullFields=True)
+        is_fresh = self._is_empty()
+        _by_feed(_in_file_order(rows), is_fresh).json(self.root, ignoreNullFields=True)
 
         if batches is not None:
             expected = batches.select("batch_id", F.explode(F.lit(list(feeds))).alias("feed"))
             empty = expected.subtract(rows.select("batch_id", "feed").distinct())
-            blank_lines = empty.repartition(tasks, "batch_id").withColumn("line_text", F.lit(""))
-            _by_feed(blank_lines, is_fresh).text(self.root)
+            spread = empty.repartition(writer_count(rows), "batch_id")
+            _by_feed(spread.withColumn("line_text", F.lit("")), is_fresh).text(self.root)
 
     def restore(self, archive: DataFrame, *feeds: str) -> None:
         """Write the archived lines of these feeds back to files, broken lines included."""
         lines = union_all(
             archived_lines(archive, feed).withColumn("feed", F.lit(feed)) for feed in feeds
         )
-        layout = ("batch_id", "feed", "position")
-        ordered = lines.repartitionByRange(writer_count(lines), *layout)
-        _by_feed(ordered.sortWithinPartitions(*layout).drop("position"), False).text(self.root)
+        _by_feed(_in_file_order(lines), self._is_empty()).text(self.root)
+
+    def _is_empty(self) -> bool:
+        return not Folder(self.spark, f"{self.root}/*").exists()
 
 
 def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
@@ -96,6 +94,14 @@ def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
     return _lines(_text_files(spark, path, whole_files))
 
 
+def batches_of(*lines: DataFrame) -> DataFrame:
+    """The `batch_id`s of the files behind these lines, empty files included."""
+    matches = (re.search(_BATCH_FOLDER, path) for part in lines for path in part.inputFiles())
+    batch_ids = sorted({match[1] if match else NO_BATCH for match in matches})
+    listed = F.lit(batch_ids).cast("array<string>")
+    return lines[0].sparkSession.tvf.explode(listed).toDF("batch_id")
+
+
 def archived_lines(archive: DataFrame, feed: str) -> DataFrame:
     """The lines of one feed in an archive table; temporary and checksum files never count."""
     files = archive.where(F.col("file_name").rlike(rf"\A{_FLAT_FILE_NAMES[feed]}\z"))
@@ -131,6 +137,13 @@ def _lines(files: DataFrame) -> DataFrame:
     )
 
 
+def _in_file_order(rows: DataFrame) -> DataFrame:
+    """Ranges give a small feed a single file and spread a large one over many tasks."""
+    layout = ("batch_id", "feed", "position")
+    ranges = rows.repartitionByRange(writer_count(rows), *layout)
+    return ranges.sortWithinPartitions(*layout).drop("position")
+
+
 def _by_feed(rows: DataFrame, is_fresh: bool) -> DataFrameWriter:
     writer = rows.write.partitionBy("batch_id", "feed")
     if is_fresh:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.functions.times import utc_wall_time
+from brickyield.operators.joins import absent_from
 from brickyield.schemas import MESSAGE, MESSAGE_ADDRESS
 from brickyield.sources.files import Folder
 from brickyield.sources.replay import INCREMENTS, append_in_order, file_stream
@@ -67,7 +68,7 @@ class FolderBroker:
         """
         tasks = segments * writer_count(messages)
         if Folder(self.spark, self._topic_folders()).exists():
-            messages = messages.join(self.read(), MESSAGE_ADDRESS.names, "left_anti")
+            messages = absent_from(messages, self.read(), MESSAGE_ADDRESS.names)
         folder_name = F.regexp_replace("topic", r"[^A-Za-z0-9._-]", "_").alias("name")
         filed = messages.select(*MESSAGE.names, folder_name)
         return append_in_order(filed, self.root, MESSAGE_ORDER, tasks, subfolders=["name"])
@@ -85,7 +86,8 @@ class FolderBroker:
             stream = stream.where(F.col("topic").isin(*topics))
         if subscription.start == "earliest":
             return stream
-        joined = stream.join(self._joined_at(subscription.group), ["topic", "msg_partition"], "left")
+        marks = self._joined_at(subscription.group)
+        joined = stream.join(marks, ["topic", "msg_partition"], "left")
         is_later = F.col("joined_at").isNull() | (F.col("msg_offset") > F.col("joined_at"))
         return joined.where(is_later).drop("joined_at")
 

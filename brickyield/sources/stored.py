@@ -6,10 +6,11 @@ Both kinds expect one writer at a time, and neither deletes anything it has stor
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from brickyield.operators.joins import absent_from
 from brickyield.operators.picks import last_per_key
 from brickyield.schemas import LONG, record
 from brickyield.sources.files import Folder
@@ -63,12 +64,7 @@ class ParquetTable:
 
     def insert_new(self, rows: DataFrame) -> None:
         """Add those of the rows, unique by key, that are not stored yet. Safe to repeat."""
-        self.append(rows.join(self.read(), list(self.key), "left_anti"))
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert rows, unique by key, in place of the stored ones with the same keys."""
-        untouched = self.read().join(rows, list(self.key), "left_anti")
-        self.replace(untouched.unionByName(self._conform(rows)))
+        self.append(absent_from(rows, self.read(), self.key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table, atomically. They may derive from `read()`."""
@@ -124,12 +120,19 @@ class VersionedTable:
         if self.key and (len(versions) + 1) % self.snapshot_every == 0:
             self._store("snapshots", self.read(), version)
 
-    def read(self, as_of: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        as_of: int | None = None,
+        where: Column | None = None,
+        keys_of: DataFrame | None = None,
+    ) -> DataFrame:
         """The table as of a version, by default the latest.
 
+        Both ways of narrowing it apply before versions are merged, which saves their shuffle.
+
         Args:
-            matching: Keeps only the rows that agree with one of these in all its columns, which
-                must never change for a key. Other rows are dropped before versions are merged.
+            where: A condition on columns that never change for a key. It reaches the files.
+            keys_of: Rows that have the key columns; only their keys are read.
         """
         snapshots = self._parts("snapshots", as_of)
         base = max(snapshots, default=-1)
@@ -138,8 +141,10 @@ class VersionedTable:
             paths.append(snapshots[base])
 
         rows = self._scan(paths)
-        if matching is not None:
-            rows = rows.join(matching.distinct(), matching.columns, "left_semi")
+        if where is not None:
+            rows = rows.where(where)
+        if keys_of is not None:
+            rows = rows.join(keys_of.select(*self.key).distinct(), list(self.key), "left_semi")
         if self.key and len(paths) > 1:
             rows = last_per_key(rows, self.key, ["_version"])
         return rows.select(*self.schema.names)

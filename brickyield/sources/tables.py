@@ -26,3 +26,9 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 def writer_count(rows: DataFrame) -> int:
     """How many tasks should write these rows: one per core, or per input file if that is more."""
     return max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than there are cores, ahead of heavy work on each row."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan

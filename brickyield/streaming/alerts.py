@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from brickyield.assumptions import STANDARD, Assumptions
 from brickyield.functions.finance import loan_payment, monthly_cashflow
 from brickyield.functions.numbers import is_positive
-from brickyield.operators.joins import lookup_join
+from brickyield.operators.joins import absent_from, lookup_join
 from brickyield.operators.ordered import OrderedGroups, before
 from brickyield.operators.picks import first_per_key
 from brickyield.operators.sets import union_all
@@ -57,7 +57,7 @@ def alert_on_opportunities(
 
     def handle(increment: DataFrame, number: int) -> None:
         firsts = first_per_key(increment, ["listing_id"], ["seq"])
-        alerts.commit(firsts.join(alerts.read(), "listing_id", "left_anti"), number)
+        alerts.commit(absent_from(firsts, alerts.read(), ["listing_id"]), number)
 
     job.for_each_increment(assessed.where(F.col("cashflow") > 0), handle)
     return alerts.read()
@@ -73,7 +73,7 @@ def alert_on_price_drops(listings: DataFrame, job: StreamJob) -> DataFrame:
     alerts = job.table("alerts", _PRICE_DROP)
 
     def handle(increment: DataFrame, number: int) -> None:
-        known = history.read(as_of=number - 1, matching=increment.select("listing_id"))
+        known = history.read(as_of=number - 1, keys_of=increment)
         rows = union_all([increment, known])
         compared = OrderedGroups.measure(increment, ["listing_id"], ["seq"]).annotate(
             rows, first=before(F.min, F.col("opening")), previous_low=before(F.min, F.col("low"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from brickyield.functions.hazards import hazards_or_defaults
 from brickyield.functions.listing import fingerprint
 from brickyield.functions.times import hour_start
+from brickyield.operators.sets import in_periods_of
 from brickyield.registry import query
 from brickyield.schemas import HAZARDS, LISTING, TABLES
 from brickyield.selections import valid_listings
@@ -58,12 +59,12 @@ def keep_market_trends(listings: DataFrame, job: StreamJob) -> DataFrame:
     trends = job.table("agg_market_trends", TABLES["agg_market_trends"], TREND_KEY)
 
     def handle(increment: DataFrame, number: int) -> None:
-        days = [day for (day,) in increment.select("date_jour").distinct().collect()]
-        known = counted.read(as_of=number - 1).where(F.col("date_jour").isin(days))
+        on_its_days = in_periods_of(increment, "date_jour")
+        known = counted.read(as_of=number - 1, where=on_its_days)
         counted.commit(increment.distinct().join(known, "fingerprint", "left_anti"), number)
 
         added = daily_trends(counted.changes(number))
-        stored = trends.read(as_of=number - 1, matching=added.select(*TREND_KEY))
+        stored = trends.read(as_of=number - 1, where=on_its_days, keys_of=added)
         trends.commit(merge_trends(stored.unionByName(added)), number)
 
     job.for_each_increment(records, handle)

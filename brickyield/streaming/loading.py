@@ -1,5 +1,8 @@
 """Continuous validation, enrichment and loading of the listings topic."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from brickyield.registry import query
 from brickyield.sources import topics
 from brickyield.sources.brokers import replay_topics
 from brickyield.sources.stored import ParquetTable
-from brickyield.sources.tables import read_tables
+from brickyield.sources.tables import read_table
 from brickyield.streaming.runner import StreamJob
 from brickyield.warehouse.tables import working_copy
 
@@ -43,16 +46,21 @@ class StreamLoader:
         self.enriched = job.table("enriched", _ENRICHED)
         self.set_aside = job.table("set_aside", _SET_ASIDE)
 
-    def run(self, messages: DataFrame, rate_feed: DataFrame, risks: DataFrame) -> None:
-        """Consume the stream, financing each listing at the last rate received before it."""
-        rates = rate_history(rate_feed, "run_ts")
+    def run(self, messages: DataFrame, open_table: Callable[[str], DataFrame]) -> None:
+        """Consume the stream, financing each listing at the last rate received before it.
+
+        `open_table` is asked for `rate_feed` and `ref_georisques` at every increment, so a job
+        that keeps running sees their updates.
+        """
         rate_pct = rate_or_default(F.col("taux_nominal_20ans"), self.terms)
 
         def handle(increment: DataFrame, number: int) -> None:
             is_good = F.col("reason").isNull()
             self.set_aside.commit(increment.where(~is_good), number)
+            rates = rate_history(open_table("rate_feed"), "run_ts")
             financed = as_of_join(increment.where(is_good), rates, F.col("sent_at"), "run_ts")
-            self.enriched.commit(enrich(financed, risks, rate_pct, terms=self.terms), number)
+            enriched = enrich(financed, open_table("ref_georisques"), rate_pct, terms=self.terms)
+            self.enriched.commit(enriched, number)
             self._insert(self.enriched.changes(number))
 
         self.job.for_each_increment(_screened(messages), handle)
@@ -75,9 +83,9 @@ def _screened(messages: DataFrame) -> DataFrame:
 @query
 def stream_enrich_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listings topic into a copy of the fact table and return the added facts."""
-    names = ("topic_messages", "rate_feed", "ref_georisques", "fact_listings")
-    log, rate_feed, risks, stored = read_tables(spark, data_dir, *names)
+    open_table = partial(read_table, spark, data_dir)
     facts = working_copy(spark, data_dir, "fact_listings")
-    messages = replay_topics(log, [topics.LISTINGS.name])
-    StreamLoader(StreamJob.in_scratch(spark), facts).run(messages, rate_feed, risks)
-    return facts.read().join(stored, "listing_id", "left_anti").select(*schemas.LOADED_FACT.names)
+    messages = replay_topics(open_table("topic_messages"), [topics.LISTINGS.name])
+    StreamLoader(StreamJob.in_scratch(spark), facts).run(messages, open_table)
+    added = facts.read().join(open_table("fact_listings"), "listing_id", "left_anti")
+    return added.select(*schemas.LOADED_FACT.names)

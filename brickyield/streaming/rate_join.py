@@ -11,7 +11,7 @@ from brickyield.assumptions import STANDARD, Assumptions
 from brickyield.functions.finance import loan_payment, rate_or_default
 from brickyield.functions.times import hour_start
 from brickyield.operators.picks import last_per_key
-from brickyield.operators.sets import union_all
+from brickyield.operators.sets import in_periods_of, union_all
 from brickyield.registry import query
 from brickyield.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
 from brickyield.sources import topics
@@ -41,11 +41,11 @@ def join_hourly_rates(
     def handle(increment: DataFrame, number: int) -> None:
         is_rate = F.col("taux_nominal_20ans").isNotNull()
         new_rates = increment.where(is_rate).select(*_RATE.names)
-        hours = new_rates.select("hour_start")
-        contenders = new_rates.unionByName(hourly_rates.read(number - 1, matching=hours))
+        rerated = in_periods_of(new_rates, "hour_start")
+        contenders = new_rates.unionByName(hourly_rates.read(number - 1, where=rerated))
         hourly_rates.commit(last_per_key(contenders, ["hour_start"], topics.MESSAGE_ORDER), number)
 
-        due = union_all([increment.where(~is_rate), financed.read(number - 1, matching=hours)])
+        due = union_all([increment.where(~is_rate), financed.read(number - 1, where=rerated)])
         financed.commit(_finance(due.select(*_LISTING.names), hourly_rates.read(), terms), number)
 
     listings = topics.LISTINGS.decode(listing_messages, "id", "price").where(F.col("price") > 0)

@@ -34,7 +34,7 @@ def merge_delivery(table: VersionedTable, listings: DataFrame, version: int | No
         {"last_seq": F.col("seq"), "first_seen": F.col("run_ts"), "last_seen": F.col("run_ts")}
     )
     state = F.struct(*_STATE.names)
-    stored = table.read(matching=delivered.select("listing_id")).withColumn("stored", state)
+    stored = table.read(keys_of=delivered).withColumn("stored", state)
     merged = (
         union_all([delivered.select(*table.schema.names), stored])
         .groupBy("listing_id")

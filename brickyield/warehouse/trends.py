@@ -7,6 +7,7 @@ from brickyield.functions.listing import price_per_m2
 from brickyield.functions.times import strict_date
 from brickyield.registry import query
 from brickyield.selections import valid_listings
+from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table
 from brickyield.warehouse.tables import TABLE_KEYS, scratch_warehouse
 
@@ -35,9 +36,14 @@ def merge_trends(partial_trends: DataFrame) -> DataFrame:
     )
 
 
+def rebuild_trends(trends: ParquetTable, listings: DataFrame) -> None:
+    """Make the table the summary of all the listings; doing so again changes nothing."""
+    trends.replace(daily_trends(trend_rows(listings)))
+
+
 @query
 def market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the market-trend table; a late listing counts for the day it was collected."""
     trends = scratch_warehouse(spark).table("agg_market_trends")
-    trends.replace(daily_trends(trend_rows(read_table(spark, data_dir, "listings"))))
+    rebuild_trends(trends, read_table(spark, data_dir, "listings"))
     return trends.read()
