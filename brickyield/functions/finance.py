@@ -3,14 +3,11 @@
 The order of operands is deliberate: rearranging it moves some results by a cent.
 """
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brickyield.assumptions import STANDARD, Assumptions
 from brickyield.functions.numbers import cents_half_up
-from brickyield.functions.roots import find_root
 
 SELF_FINANCING_SCORE = 8.0
 GOOD_YIELD_SCORE = 6.0
@@ -88,53 +85,3 @@ def investment_score(cashflow: Column, yield_pct: Column, terms: Assumptions = S
         .when(F.nanvl(yield_pct, zero) > terms.good_yield_pct, GOOD_YIELD_SCORE)
         .otherwise(BASE_SCORE)
     )
-
-
-def implied_rate_pct(price: Column, payment: Column, terms: Assumptions = STANDARD) -> Column:
-    """The yearly loan rate at which `price` costs `payment` a month; null if none is positive."""
-    months = terms.loan_months
-    factor = payment / price
-
-    def excess(rate: Column) -> Column:
-        return F.try_divide(rate, -F.expm1(-months * F.log1p(rate))) / factor - 1
-
-    # The annuity factor is convex in the rate, so its tangent at zero bounds the root from above.
-    upper = (payment * months - price) / price * 2 / (months + 1)
-    return F.when(payment * months > price, 1200 * find_root(excess, upper * 2, upper, 1e-15))
-
-
-def annual_return_factor(price: Column, cashflow: Column, terms: Assumptions = STANDARD) -> Column:
-    """One plus the yearly internal rate of return of buying on credit, letting and selling.
-
-    The investor pays the purchase costs, then receives `cashflow` every month of the loan and
-    the price at its end. Requires `price > 0` and `price + cashflow > 0`. The equation is
-    solved for the logarithm of the monthly factor, on logarithms of present values, where it
-    is almost linear and cannot overflow.
-    """
-    months = terms.loan_months
-    log_outlay = F.lit(math.log(terms.purchase_cost_share))
-    log_last_month = F.log((price + cashflow) / price)
-    log_cashflow = F.log(F.abs(cashflow) / price)
-
-    def log_inflow_over_outflow(growth: Column) -> Column:
-        sale = log_last_month - months * growth
-        letting = log_cashflow + _log_annuity_value(growth, months - 1)
-        return (
-            F.when(cashflow > 0, _log_add(sale, letting) - log_outlay)
-            .when(cashflow < 0, sale - _log_add(log_outlay, letting))
-            .otherwise(sale - log_outlay)
-        )
-
-    return F.exp(12 * find_root(log_inflow_over_outflow, F.lit(0.004), F.lit(0.005), 1e-13))
-
-
-def _log_annuity_value(growth: Column, months: int) -> Column:
-    """The logarithm of the sum of `exp(-growth * t)` for t from 1 to `months`."""
-    decay = -F.abs(growth)
-    series = F.coalesce(F.try_divide(F.expm1(decay * months), F.expm1(decay)), F.lit(months))
-    return F.log(series) - F.least(growth, growth * months)
-
-
-def _log_add(left: Column, right: Column) -> Column:
-    """The logarithm of `exp(left) + exp(right)`."""
-    return F.greatest(left, right) + F.log1p(F.exp(-F.abs(left - right)))

@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -101,7 +101,7 @@ class PriceModel:
 
         premium = clamp(log_price_per_m2() - F.col("level"), -_MAX_LOG_PREMIUM, _MAX_LOG_PREMIUM)
         examples = levels.attach(on_all_cores(listings)).select(_tokens(), premium.alias("label"))
-        ridge = LinearRegression(predictionCol="premium", regParam=_RIDGE_PENALTY, solver="normal")
+        ridge = GeneralizedLinearRegression(predictionCol="premium", regParam=_RIDGE_PENALTY)
         stages = [features.token_vectorizer(), ridge]
         return cls(levels, Pipeline(stages=stages).fit(materialize(examples)))
 

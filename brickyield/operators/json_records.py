@@ -8,48 +8,40 @@ is null.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from brickyield.schemas import record
+from brickyield.schemas import TEXT, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def decode_json(rows: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
+def decode_json(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Add the schema's fields, decoded from `text`, and the flag `is_record`.
 
     A field of variant type accepts any JSON value. Works on streams too.
     """
-    members = record(**{name: T.VariantType() for name in schema.names})
+    # The reader already nulls mistyped numbers and flags. Text is read as a variant, which
+    # remembers whether it really was a JSON string.
+    texts = [field.name for field in schema if field.dataType == TEXT]
+    members = {field.name: field.dataType for field in schema} | dict.fromkeys(texts, VariantType())
     # As the first of two array elements, a text has to parse right up to its end.
     framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(framed, T.ArrayType(members), _STANDARD_JSON)
+    elements = F.from_json(framed, ArrayType(record(**members)), _STANDARD_JSON)
     # Unlike a projection, a generator is not copied into later filters, so texts parse once.
-    parsed = rows.withColumn("_elements", F.explode(F.array(elements)))
+    parsed = rows.withColumn("_record", F.explode(F.transform(F.array(elements), _only_object)))
 
-    first, second = F.get("_elements", 0), F.get("_elements", 1)
-    is_record = first.isNotNull() & second.isNull() & (F.array_size("_elements") == 2)
-    fields = {
-        field.name: F.when(is_record, _typed(first[field.name], field.dataType)) for field in schema
-    }
-    return parsed.withColumns({**fields, "is_record": is_record}).drop("_elements")
+    fields = {name: F.col(f"_record.{name}") for name in schema.names}
+    for name in texts:
+        is_string = F.schema_of_variant(fields[name]) == "STRING"
+        fields[name] = F.when(is_string, fields[name].cast("string"))
+    return parsed.withColumns({**fields, "is_record": F.col("_record").isNotNull()}).drop("_record")
 
 
-def json_records(rows: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
+def json_records(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     """Decode `text` and keep only the rows where it is a record."""
     return decode_json(rows, text, schema).where("is_record").drop("is_record")
 
 
-def _typed(member: Column, kind: T.DataType) -> Column:
-    if isinstance(kind, T.VariantType):
-        return member
-    json_type = F.schema_of_variant(member)
-    if isinstance(kind, T.DoubleType):
-        fits = F.substring_index(json_type, "(", 1).isin("BIGINT", "DECIMAL", "DOUBLE")
-    elif isinstance(kind, T.IntegralType):
-        fits = json_type == "BIGINT"
-    elif isinstance(kind, T.BooleanType):
-        fits = json_type == "BOOLEAN"
-    else:
-        fits = json_type == "STRING"
-    return F.when(fits, member.try_cast(kind))
+def _only_object(elements: Column) -> Column:
+    is_complete = (F.array_size(elements) == 2) & F.get(elements, 1).isNull()
+    return F.when(is_complete, F.get(elements, 0))

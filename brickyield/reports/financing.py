@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from brickyield.assumptions import STANDARD, Assumptions
 from brickyield.functions import finance
+from brickyield.functions.implied_rates import annual_return_factor, implied_rate_pct
 from brickyield.functions.numbers import is_finite, is_positive
 from brickyield.functions.times import day_of
 from brickyield.operators.joins import as_of_join
@@ -114,7 +115,7 @@ def yearly_schedules(
 def break_even_rates(facts: DataFrame, terms: Assumptions = STANDARD) -> DataFrame:
     """The loan rate at which each fact's cashflow is zero; null if no positive rate will do."""
     payment = F.col("loyer_estime") - terms.monthly_charges
-    rate_pct = finance.implied_rate_pct(F.col("prix_acquisition"), payment, terms)
+    rate_pct = implied_rate_pct(F.col("prix_acquisition"), payment, terms)
     return facts.where(has_price_and_rent()).select(
         "listing_id", payment.alias("affordable_payment"), rate_pct.alias("break_even_pct")
     )
@@ -126,7 +127,7 @@ def returns_on_outlay(facts: DataFrame, terms: Assumptions = STANDARD) -> DataFr
     return facts.where(is_positive(price) & is_finite(cashflow) & (price + cashflow > 0)).select(
         "listing_id",
         (price * terms.purchase_cost_share).alias("outlay"),
-        finance.annual_return_factor(price, cashflow, terms).alias("annual_factor"),
+        annual_return_factor(price, cashflow, terms).alias("annual_factor"),
     )
 
 
