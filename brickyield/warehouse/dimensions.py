@@ -11,22 +11,17 @@ from brickyield.selections import advert_rows
 from brickyield.sources.scratch import materialize
 from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table
-from brickyield.warehouse.tables import working_copy
+from brickyield.warehouse.tables import add_rate_days, working_copy
 
 MAX_DPE_CLASS_LENGTH = 2
 
 
 def append_new_rate_days(history: ParquetTable, rate_feed: DataFrame) -> None:
     """Append the last record received for each day that is not stored, numbered by date."""
-    stored = history.read()
-    daily = last_per_key(rate_feed.dropna(subset="date_valeur"), ["date_valeur"], ["seq"])
-    highest_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    latest = last_per_key(rate_feed.dropna(subset="date_valeur"), ["date_valeur"], ["seq"])
+    daily = latest.withColumnRenamed("taux_nominal_20ans", "taux_interet_moyen")
     # The window holds one row per calendar day.
-    serial = highest_id + F.row_number().over(Window.orderBy("date_valeur"))
-    new_days = daily.join(stored, "date_valeur", "left_anti")
-    history.append(
-        new_days.withColumns({"id": serial, "taux_interet_moyen": F.col("taux_nominal_20ans")})
-    )
+    add_rate_days(history, daily, serial=F.row_number().over(Window.orderBy("date_valeur")))
 
 
 def add_new_properties(properties: ParquetTable, listings: DataFrame) -> None:

@@ -4,7 +4,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.operators.picks import first_per_key
@@ -80,9 +80,16 @@ class Warehouse:
         """Insert the communes that are not stored yet, and one rate for each day that is not."""
         self.table("dim_location").insert_new(locations)
         self.table("ref_georisques").insert_new(risks)
-        history = self.table("ref_taux")
         daily = first_per_key(rates.dropna(subset="date_valeur"), ["date_valeur"], ["id"])
-        history.insert_new(daily.join(history.read(), "date_valeur", "left_anti"))
+        add_rate_days(self.table("ref_taux"), daily, serial=F.col("id"))
+
+
+def add_rate_days(history: ParquetTable, daily_rates: DataFrame, serial: Column) -> None:
+    """Append the days that are not stored, with ids `serial` past the highest stored one."""
+    stored = history.read()
+    highest_id = stored.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
+    new_days = daily_rates.join(stored, "date_valeur", "left_anti")
+    history.append(new_days.withColumn("id", highest_id + serial))
 
 
 def starter_rows(spark: SparkSession, today: date) -> list[DataFrame]:
