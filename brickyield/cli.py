@@ -85,11 +85,12 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
     """Bring the rate history, the homes, the risks and the market trends up to date."""
-    feeds, table = Feeds.read(spark, args.data_dir), _warehouse(spark, args).table
-    dimensions.append_new_rate_days(table("ref_taux"), feeds.rates)
-    dimensions.add_new_properties(table("dim_properties"), feeds.listings)
-    dimensions.merge_latest_risks(table("ref_georisques"), feeds.risks)
-    rebuild_trends(table("agg_market_trends"), feeds.listings)
+    feeds, warehouse = Feeds.read(spark, args.data_dir), _warehouse(spark, args)
+    dimensions.append_new_rate_days(warehouse.table("ref_taux"), feeds.rates)
+    dimensions.add_new_properties(warehouse.table("dim_properties"), feeds.listings)
+    dimensions.merge_latest_risks(warehouse.table("ref_georisques"), feeds.risks)
+    rebuild_trends(warehouse.table("agg_market_trends"), feeds.listings)
+    warehouse.create(args.database)
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -160,7 +161,6 @@ def _parser() -> ArgumentParser:
         return subparser
 
     init = add("init", _init, "root")
-    init.add_argument("--database", default="brickyield", help="catalog database for SQL users")
     init.add_argument("--seed-from", metavar="DATA_DIR", help="instead of the built-in rows")
 
     hourly = add("hourly", _hourly, "data_dir", "root")
@@ -172,7 +172,9 @@ def _parser() -> ArgumentParser:
     enrich.add_argument("--multiline-rates", action="store_true", help="one rate object per file")
 
     add("load", _load, "root").add_argument("--batch", default="", help="only this batch id")
-    add("refresh", _refresh, "data_dir", "root")
+    refresh = add("refresh", _refresh, "data_dir", "root")
+    for upkeep in (init, refresh):
+        upkeep.add_argument("--database", default="brickyield", help="name in Spark's catalog")
 
     deliver = add("deliver", _deliver, "root", "jdbc_url")
     deliver.add_argument("--table", default="fact_listings")

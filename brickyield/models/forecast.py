@@ -6,6 +6,7 @@ learned nationally and shared out by each department's recent part of the market
 
 import logging
 from datetime import date, timedelta
+from statistics import median
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,18 +38,27 @@ def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
     departments = past.groupBy("departement").agg(F.sum(weight).alias("weight"))
     share = F.try_divide("weight", past.agg(F.sum(weight)).scalar())
 
-    # The median over a few weeks keeps a day with an outage from dragging its weekday down.
-    weekday = F.weekday("date_jour").alias("weekday")
-    recent = past.where(F.col("age") <= 7 * PATTERN_WEEKS)
-    national = recent.groupBy("date_jour").agg(F.sum("n").alias("n"))
-    pattern = national.groupBy(weekday).agg(F.median("n").alias("usual"))
-    volume = F.coalesce("usual", national.agg(F.avg("n")).scalar())
-
     week = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=6)))
-    days = departments.withColumn("date_jour", F.explode(week)).select("*", weekday)
-    return days.join(pattern, "weekday", "left").select(
-        "departement", "date_jour", F.coalesce(share * volume, F.lit(0.0)).alias("forecast_count")
-    )
+    days = departments.withColumn("date_jour", F.explode(week))
+    volume = F.get(F.lit(_national_volumes(past)), F.weekday("date_jour"))
+    expected = F.coalesce(share * volume, F.lit(0.0))
+    return days.select("departement", "date_jour", expected.alias("forecast_count"))
+
+
+def _national_volumes(past: DataFrame) -> list[float]:
+    """The counts to expect from Monday to Sunday: the usual pattern at last week's level.
+
+    Medians keep a day with an outage from dragging either down.
+    """
+    recent = past.where(F.col("age") <= 7 * PATTERN_WEEKS)
+    totals = recent.groupBy("age", F.weekday("date_jour")).agg(F.sum("n"))
+    days = [(weekday, count) for _, weekday, count in sorted(totals.collect())]
+    if not days:
+        return [0.0] * 7
+    everyday = [count for _, count in days]
+    usual = [median([n for day, n in days if day == weekday] or everyday) for weekday in range(7)]
+    level = median(count / usual[weekday] for weekday, count in days[:7])
+    return [level * count for count in usual]
 
 
 def backtest(counts: DataFrame, first_day: date) -> tuple[DataFrame, dict[str, float | None]]:

@@ -62,7 +62,9 @@ class MarketLevels:
     def fit(cls, listings: DataFrame, communes: DataFrame) -> "MarketLevels":
         """Learn from valid listings. Prices that are off by a large factor count only in part."""
         log_price, reach = log_price_per_m2(), _MAX_LOG_DISTANCE_FROM_MEDIAN
-        count, median = listings.agg(F.count("*"), F.percentile_approx(log_price, 0.5)).first()
+        # Rounding keeps the sketch's answer from depending on how the input is split.
+        steady_median = F.round(F.percentile_approx(log_price, 0.5), 2)
+        count, median = listings.agg(F.count("*"), steady_median).first()
         national = median if count else math.log(UNTRAINED_PRICE_PER_M2)
         tamed = clamp(log_price, national - reach, national + reach)
         observed = (

@@ -6,7 +6,7 @@ instead of assuming one, a commune's last risk record wins, and figures are roun
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.assumptions import STANDARD, Assumptions
@@ -46,13 +46,8 @@ def check_runs(feeds: Feeds, strict: bool = False) -> DataFrame:
         F.count("is_risk").alias("n_risks"),
         F.max("taux_nominal_20ans").alias("taux_nominal_20ans"),
     )
-    verdict = (
-        F.when(F.col("n_listings") == 0, "no_listings")
-        .when(F.col("taux_nominal_20ans").isNull(), "no_rate")
-        .when(F.col("n_priced") == 0, "no_surviving_rows")
-        .otherwise("ok")
-    )
-    runs = counts.withColumn("verdict", verdict)
+    failures = (F.when(applies, failure) for failure, applies in _failures().items())
+    runs = counts.withColumn("verdict", F.coalesce(*failures, F.lit("ok")))
     if strict and (run := runs.where(F.col("verdict") != "ok").orderBy("run_ts").first()):
         raise DataQualityError(f"The run of {run.run_ts} cannot be enriched: {run.verdict}")
     return runs
@@ -94,7 +89,7 @@ def enrich_runs(
     is_ok = F.col("verdict") == "ok"
     counts = tally(
         report,
-        failed_runs=~is_ok,
+        **{f"runs_with_{failure}": F.col("verdict") == failure for failure in _failures()},
         enriched=F.when(is_ok, F.col("n_enriched")),
         without_risks=F.when(is_ok, F.col("n_without_risks")),
     )
@@ -109,6 +104,15 @@ def enrich_runs(
     return enriched.withColumn("batch_date", day_of(F.col("run_ts"))), report
 
 
+def _failures() -> dict[str, Column]:
+    """The ways in which a run fails, in order of precedence. Missing risks are not among them."""
+    return {
+        "no_listings": F.col("n_listings") == 0,
+        "no_rate": F.col("taux_nominal_20ans").isNull(),
+        "no_surviving_rows": F.col("n_priced") == 0,
+    }
+
+
 @query
 def run_input_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each run has listings, a rate and at least one usable price."""

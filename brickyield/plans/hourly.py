@@ -93,7 +93,7 @@ class HourlyJob:
 
         self._set_aside(listings, runs)
         publish(feeds, self.broker)
-        load = Load.prepare(self._stage_and_enrich(feeds), self.facts.read())
+        load = Load.prepare(self._stage_and_enrich(feeds), self.facts.read(), F.col("run_ts"))
         self.facts.append(load.new_facts)
 
         batch_id = batch_id_of(F.col("run_ts")).alias("batch_id")
@@ -119,10 +119,10 @@ class HourlyJob:
         risks = feeds.risks.join(rates, "run_ts", "left_semi")
         rate_pct, keys = F.col("taux_nominal_20ans"), ["run_ts", "code_insee"]
         enriched = enrich(in_batches(listings), feeds.risks, rate_pct, keys, terms=self.terms)
-        results = materialize(result_records(enriched))
+        results = materialize(enriched)
 
         inputs = staged_records(Feeds(listings, risks, feeds.rates))
-        self.folders.write({**inputs, ENRICHED: results}, batch_ids(rates))
+        self.folders.write({**inputs, ENRICHED: result_records(results)}, batch_ids(rates))
         return results
 
 

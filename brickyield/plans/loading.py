@@ -52,17 +52,25 @@ class Load:
     new_facts: DataFrame
 
     @classmethod
-    def prepare(cls, results: DataFrame, stored: DataFrame) -> "Load":
+    def prepare(
+        cls, results: DataFrame, stored: DataFrame, run_time: Column | None = None
+    ) -> "Load":
         """Work out a load without writing to the warehouse.
 
-        `results` are enriched listings with a `batch_id` and a `position`; the first usable row
-        of an id wins. The outcome is materialized, so it stays the same once `stored` has grown.
+        The outcome is materialized, so it stays the same once `stored` has grown.
+
+        Args:
+            results: Enriched listings with a `batch_id` and a `position`. The first usable row
+                of an id wins.
+            run_time: The facts' `date_creation`; by default the time in their batch id.
         """
-        rows = results.select("batch_id", "position", *LOADED_FIELDS)
-        checked = materialize(rows.withColumn("reason", load_failure()))
-        usable = as_facts(checked.where(F.col("reason").isNull()), batch_time(F.col("batch_id")))
-        candidates = usable.select("batch_id", "position", *schemas.LOADED_FACT.names)
-        firsts = first_per_key(candidates, ["listing_id"], ["batch_id", "position"])
+        run_time = batch_time(F.col("batch_id")) if run_time is None else run_time
+        order = ("run_ts", "batch_id", "position")
+        marked = results.withColumns({"run_ts": run_time, "reason": load_failure()})
+        checked = materialize(marked.select(*order, *LOADED_FIELDS, "reason"))
+        usable = as_facts(checked.where(F.col("reason").isNull()), F.col("run_ts"))
+        candidates = usable.select(*order, *schemas.LOADED_FACT.names)
+        firsts = first_per_key(candidates, ["listing_id"], order)
         return cls(checked, materialize(absent_from(firsts, stored, ["listing_id"])))
 
     def failed(self) -> DataFrame:

@@ -4,8 +4,11 @@ WITH fed AS (
 SELECT
     l.seq,
     l.code_insee,
-    CASE WHEN f.seq IS NOT NULL THEN 'feed' WHEN s.code_insee IS NULL THEN 'none' ELSE 'reference' END
-        AS origin,
+    CASE
+        WHEN f.seq IS NOT NULL THEN 'feed'
+        WHEN s.code_insee IS NOT NULL THEN 'reference'
+        ELSE 'none'
+    END AS origin,
     f.run_ts AS known_at,
     coalesce(if(origin = 'feed', f.risque_inondation, s.risque_inondation), false)
         AS risque_inondation,

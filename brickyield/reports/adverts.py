@@ -70,16 +70,14 @@ def property_groups(listings: DataFrame) -> DataFrame:
 
     components = connected_components(_links(sightings)).withColumnRenamed("node", "listing_id")
     members = materialize(adverts.join(components, "listing_id", "left"))
-    properties = (
-        members.dropna(subset="component")
-        .groupBy("component")
-        .agg(F.min_by("listing_id", "seq").alias("first_advert"), F.count("*").alias("size"))
-    )
-    return lookup_join(members, properties, ["component"]).select(
-        "listing_id",
-        F.coalesce("first_advert", "listing_id").alias("property_id"),
-        F.coalesce("size", F.lit(1)).alias("n_adverts"),
+    linked, alone = members.dropna(subset="component"), members.where(F.col("component").isNull())
+    properties = linked.groupBy("component").agg(
+        F.min_by("listing_id", "seq").alias("property_id"), F.count("*").alias("n_adverts")
     )
+    own_property = {"property_id": F.col("listing_id"), "n_adverts": F.lit(1)}
+    grouped = lookup_join(linked, properties, ["component"], "inner")
+    everyone = grouped.unionByName(alone.withColumns(own_property))
+    return everyone.select("listing_id", "property_id", "n_adverts")
 
 
 def _links(sightings: DataFrame) -> DataFrame:

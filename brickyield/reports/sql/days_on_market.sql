@@ -9,7 +9,8 @@ WITH marked AS (
 SELECT
     listing_id, number::INT AS spell_no,
     min(run_ts) AS first_seen, max(run_ts) AS last_seen,
-    first(price ORDER BY run_ts, seq) AS first_price, last(price ORDER BY run_ts, seq) AS last_price,
+    first(price ORDER BY run_ts, seq) AS first_price,
+    last(price ORDER BY run_ts, seq) AS last_price,
     count(DISTINCT run_ts) AS n_runs,
     (epoch_us(last_seen) - epoch_us(first_seen)) / 86400e6 AS days_listed
 FROM numbered

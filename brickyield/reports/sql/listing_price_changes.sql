@@ -1,5 +1,7 @@
 WITH compared AS (
-    SELECT *, lag(price) OVER advert AS previous_price, first_value(price) OVER advert AS first_price
+    SELECT *,
+        lag(price) OVER advert AS previous_price,
+        first_value(price) OVER advert AS first_price
     FROM advert_rows
     WINDOW advert AS (PARTITION BY listing_id ORDER BY seq)
 )

@@ -17,4 +17,5 @@ WITH calendar AS (
 )
 SELECT s.*, s.prix_m2_7d / earlier.prix_m2_7d AS week_ratio
 FROM series s
-LEFT JOIN series earlier ON earlier.code_insee = s.code_insee AND earlier.date_jour = s.date_jour - 7
+LEFT JOIN series earlier
+    ON earlier.code_insee = s.code_insee AND earlier.date_jour = s.date_jour - 7

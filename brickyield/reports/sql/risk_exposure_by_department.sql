@@ -1,7 +1,8 @@
 WITH assessed AS (
     SELECT *,
         g.code_insee IS NOT NULL AS is_covered,
-        coalesce(risque_inondation OR risque_industriel OR risque_sismique >= 3, false) AS is_exposed
+        coalesce(risque_inondation OR risque_industriel OR risque_sismique >= 3, false)
+            AS is_exposed
     FROM fact_listings
     LEFT JOIN dim_location USING (code_insee)
     LEFT JOIN ref_georisques g USING (code_insee)

@@ -1,5 +1,6 @@
 WITH rates AS (
-    SELECT date_trunc('hour', sent_at) AS hour, msg_offset AS rate_offset, taux_nominal_20ans AS rate
+    SELECT
+        date_trunc('hour', sent_at) AS hour, msg_offset AS rate_offset, taux_nominal_20ans AS rate
     FROM message_records
     WHERE topic = 'rates' AND taux_nominal_20ans IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY hour ORDER BY msg_offset DESC, msg_partition DESC) = 1

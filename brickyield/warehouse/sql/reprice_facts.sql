@@ -1,6 +1,7 @@
 WITH financed AS (
     SELECT *,
-        (SELECT coalesce(arg_max_null(taux_nominal_20ans, seq), 4.5) FROM rate_feed) / 100 / 12 AS r,
+        (SELECT coalesce(arg_max_null(taux_nominal_20ans, seq), 4.5) FROM rate_feed)
+            / 100 / 12 AS r,
         coalesce(prix_acquisition > 0 AND isfinite(prix_acquisition + loyer_estime), false)
             AS repriced,
         if(repriced, prix_acquisition, NULL) AS price

@@ -11,7 +11,7 @@ from brickyield.operators.picks import first_per_key
 from brickyield.operators.sets import union_all
 from brickyield.registry import query
 from brickyield.schemas import HAZARD_DEFAULTS, TABLES
-from brickyield.sources.scratch import scratch_folder
+from brickyield.sources.scratch import materialize, scratch_folder
 from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table, read_tables
 
@@ -61,20 +61,18 @@ class Warehouse:
     def create(self, database: str) -> None:
         """Create the absent tables and expose all six to SQL users in a catalog database.
 
-        Existing tables keep their rows. Call it again after a table was rewritten, to point
-        the catalog at the new files.
+        Existing tables keep their rows, as they do if the database is dropped. Call this again
+        after a table was rewritten, to point the catalog at the new files.
         """
-        self.spark.sql(
-            f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION {_quoted(self.root)}",
-            {"name": database},
-        )
+        home = f"LOCATION {_quoted(f'{self.root}/_catalog')}"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {home}", [database])
         for name in TABLE_KEYS:
             table = self.table(name)
             location = f"LOCATION {_quoted(table.location())}"
             definition = f"({_column_definitions(table)}) USING parquet {location}"
-            target = {"name": f"{database}.{name}"}
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) {definition}", target)
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(:name) SET {location}", target)
+            target = [f"{database}.{name}"]
+            self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {definition}", target)
+            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) SET {location}", target)
 
     def seed(self, locations: DataFrame, risks: DataFrame, rates: DataFrame) -> None:
         """Insert the communes that are not stored yet, and one rate for each day that is not."""
@@ -135,7 +133,11 @@ def init_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create and seed a warehouse twice over, then list its tables' columns and sizes."""
     warehouse = scratch_warehouse(spark)
     database = f"brickyield_{uuid.uuid4().hex}"
-    for _ in range(2):
-        warehouse.create(database)
-        warehouse.seed(*read_tables(spark, data_dir, *SEEDED_TABLES))
-    return union_all(_describe(name, spark.table(f"{database}.{name}")) for name in TABLE_KEYS)
+    try:
+        for _ in range(2):
+            warehouse.create(database)
+            warehouse.seed(*read_tables(spark, data_dir, *SEEDED_TABLES))
+        tables = (_describe(name, spark.table(f"{database}.{name}")) for name in TABLE_KEYS)
+        return materialize(union_all(tables))
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

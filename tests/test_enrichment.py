@@ -59,8 +59,9 @@ def test_other_assumptions_reach_the_top_score(tables):
 
 
 def test_staging_again_replaces_a_batch_and_spares_the_others(spark, tables, tmp_path):
-    folders, text = BatchFolders(spark, str(tmp_path)), 'two\nlines\r "é"   🏡'
-    listings = tables("listings", listing(1), listing(2), listing(3, run_ts=at(2), description=text))
+    folders, text = BatchFolders(spark, str(tmp_path)), 'two\nlines\r "é" \u2028 🏡'
+    later = listing(3, run_ts=at(2), description=text)
+    listings = tables("listings", listing(1), listing(2), later)
     rates = tables("rate_feed", {"taux_nominal_20ans": 3.0}, {"taux_nominal_20ans": 4.0})
     stage(Feeds(listings, tables("risk_feed", risk(1), {}), rates), folders)
     totals = ("batch_id", "n_listings", "n_risks", "taux_nominal_20ans")

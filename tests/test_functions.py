@@ -104,7 +104,8 @@ def test_words_keep_accents_and_come_from_the_whole_text(tables):
 
 
 def test_fingerprints_tell_null_from_empty_and_one_field_from_another(tables):
-    rows = tables.of("a string, b string", ("x", None), (None, "x"), ("x", ""), ("", "x"), ("", "x"))
+    pairs = [("x", None), (None, "x"), ("x", ""), ("", "x"), ("", "x")]
+    rows = tables.of("a string, b string", *pairs)
     assert rows.select(listing.fingerprint("a", "b")).distinct().count() == 4
 
 

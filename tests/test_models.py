@@ -79,8 +79,8 @@ def test_segments_are_compact(spark, data_dir):
 
 def test_identical_communes_share_one_segment(tables):
     rows = [listing(n, code_insee=code) for code in "ab" for n in range(5)] + [listing(9)]
-    profiles = segments.commune_profiles(tables("listings", *rows))
-    assert rows_of(segments.with_segments(profiles), "code_insee", "segment") == [("a", 0), ("b", 0)]
+    communes = segments.with_segments(segments.commune_profiles(tables("listings", *rows)))
+    assert rows_of(communes, "code_insee", "segment") == [("a", 0), ("b", 0)]
 
 
 def test_forecast(listings, locations):

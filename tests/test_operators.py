@@ -38,7 +38,8 @@ def skewed(tables):
     return tables.of("key string, run int, seq long, value long", *rows).repartition(4)
 
 
-@pytest.mark.parametrize("keys, order", [(["key"], ["seq"]), (["key"], ["run", "seq"]), ([], ["seq"])])
+@pytest.mark.parametrize("keys", [["key"], []])
+@pytest.mark.parametrize("order", [["seq"], ["run", "seq"]])
 def test_ordered_groups_equal_plain_windows(skewed, keys, order):
     value = F.col("value")
     actual = OrderedGroups.measure(skewed, keys, order).annotate(

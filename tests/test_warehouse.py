@@ -68,9 +68,9 @@ def test_new_rate_days_are_numbered_once(warehouse, tables):
 
 def test_a_home_is_added_once_from_its_first_row(warehouse, tables):
     homes = warehouse.table("dim_properties")
-    listings = tables("listings", listing(1, dpe="vierge"), listing(1, dpe="A"), listing(2, dpe="e "))
+    rows = listing(1, dpe="vierge"), listing(1, dpe="A"), listing(2, dpe="e ")
     for _ in range(2):
-        dimensions.add_new_properties(homes, listings)
+        dimensions.add_new_properties(homes, tables("listings", *rows))
     assert rows_of(homes.read(), "property_id", "dpe_class") == [(uuid(1), None), (uuid(2), "e ")]
 
 
@@ -82,7 +82,8 @@ def test_merging_risks_again_changes_nothing(warehouse, tables):
     outcomes = dict(rows_of(first, "code_insee", "outcome"))
     assert outcomes == {"": "inserted", "a": "unchanged", "b": "updated"}
     assert rows_of(second, "outcome") == ["unchanged"] * 3
-    assert rows_of(risks.read(), "code_insee", "risque_sismique") == [("", 0), ("a", None), ("b", 0)]
+    levels = dict(rows_of(risks.read(), "code_insee", "risque_sismique"))
+    assert levels == {"": 0, "a": None, "b": 0}
 
 
 def test_repricing_touches_only_cashflow_and_score(warehouse, tables):

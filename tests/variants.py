@@ -3,6 +3,7 @@
 import math
 import random
 from collections.abc import Callable
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.parquet as pq
 from brickyield.schemas import TABLES
 
 HOT_ID = "00000000-0000-4000-8000-0000000000ff"
+HOT_RUN = datetime(2025, 3, 30, 2, 30, 15, 250_000)
 _FILES_PER_TABLE = 3
 
 Rows = list[dict]
@@ -34,7 +36,7 @@ def write_awkward_copy(source: Path, target: Path) -> None:
                 row["code_insee"] = hot_code
         if name in ("listings", "risk_feed", "rate_feed", "rate_pages"):
             for row in chance.sample(rows, third):
-                row["run_ts"] = first["run_ts"]
+                row["run_ts"] = HOT_RUN
         if name == "listings":
             for row in chance.sample(rows, third):
                 row["id"] = chance.choice([HOT_ID, HOT_ID.upper()])
