@@ -1,7 +1,7 @@
 """The command line.
 
 Commands that take a ROOT share one layout under it: `warehouse`, `batches`, `topics`,
-`set_aside` and `streams`.
+`set_aside`, `current_listings` and `streams`.
 """
 
 import inspect
@@ -10,7 +10,6 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import SparkSession
@@ -19,31 +18,23 @@ from brickyield.plans.feeds import Feeds
 from brickyield.plans.file_enrichment import enrich_files
 from brickyield.plans.hourly import RAW_TABLES, HourlyJob
 from brickyield.plans.loading import load_results, results_or_fallback
+from brickyield.plans.rates import latest_rate
 from brickyield.registry import all_queries
 from brickyield.session import build_session
-from brickyield.sources import topics
 from brickyield.sources.batch_folders import ENRICHED, LISTINGS, RATES, BatchFolders
 from brickyield.sources.brokers import Broker, FolderBroker, KafkaBroker, Subscription
 from brickyield.sources.database import FactDatabase
 from brickyield.sources.tables import read_table, read_tables
-from brickyield.streaming.consumers import divert_dead_letters
-from brickyield.streaming.landing import land
-from brickyield.streaming.live_tables import keep_hourly_counts, keep_latest_risks
-from brickyield.streaming.loading import StreamLoader
 from brickyield.streaming.runner import StreamJob
+from brickyield.streaming.services import SERVICES, LiveInputs
 from brickyield.warehouse import dimensions
+from brickyield.warehouse.current_listings import current_listings_table, merge_delivery
+from brickyield.warehouse.facts import reprice
 from brickyield.warehouse.tables import SEEDED_TABLES, Warehouse, starter_rows
 from brickyield.warehouse.trends import rebuild_trends
 
 Command = Callable[[SparkSession, Namespace], None]
 
-_CONSUMERS = {
-    "land": (land, topics.FEED_TOPIC_NAMES),
-    "dead-letters": (divert_dead_letters, None),
-    "hourly-counts": (keep_hourly_counts, [topics.LISTINGS.name]),
-    "latest-risks": (keep_latest_risks, [topics.RISKS.name]),
-}
-
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Wrong arguments end the process before Spark starts."""
@@ -84,13 +75,24 @@ def _load(spark: SparkSession, args: Namespace) -> None:
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring the rate history, the homes, the risks and the market trends up to date."""
+    """Bring rates, homes, risks, market trends and current adverts up to date."""
     feeds, warehouse = Feeds.read(spark, args.data_dir), _warehouse(spark, args)
     dimensions.append_new_rate_days(warehouse.table("ref_taux"), feeds.rates)
     dimensions.add_new_properties(warehouse.table("dim_properties"), feeds.listings)
     dimensions.merge_latest_risks(warehouse.table("ref_georisques"), feeds.risks)
     rebuild_trends(warehouse.table("agg_market_trends"), feeds.listings)
+    adverts = current_listings_table(spark, f"{args.root}/current_listings")
+    merge_delivery(adverts, feeds.listings)
+    warehouse.create(args.database)
+
+
+def _reprice(spark: SparkSession, args: Namespace) -> None:
+    """Recompute the stored cashflows and scores at the loan rate received last."""
+    warehouse = _warehouse(spark, args)
+    rate_pct = latest_rate(read_table(spark, args.data_dir, "rate_feed"))
+    scores = reprice(warehouse.table("fact_listings"), rate_pct)
     warehouse.create(args.database)
+    scores.groupBy("previous_score", "score_investissement").count().show()
 
 
 def _deliver(spark: SparkSession, args: Namespace) -> None:
@@ -101,19 +103,13 @@ def _deliver(spark: SparkSession, args: Namespace) -> None:
     print(f"Inserted {inserted} facts into {database.table}")
 
 
-def _consume(spark: SparkSession, args: Namespace) -> None:
-    """Run a consumer of the topics from where its group stopped."""
-    consumer, names = _CONSUMERS[args.consumer]
-    messages = _broker(spark, args).subscribe(_subscription(names, args))
-    consumer(messages, _stream_job(spark, args.consumer, args))
-
-
-def _stream_load(spark: SparkSession, args: Namespace) -> None:
-    """Validate, enrich and load the listings topic from where the group stopped."""
-    facts = _warehouse(spark, args).table("fact_listings")
-    messages = _broker(spark, args).subscribe(_subscription([topics.LISTINGS.name], args))
-    loader = StreamLoader(_stream_job(spark, "load", args), facts)
-    loader.run(messages, partial(read_table, spark, args.data_dir))
+def _stream(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job from where its consumer group stopped."""
+    subscription = Subscription(group=args.group, start=args.start, limit=args.limit)
+    live = LiveInputs(_broker(spark, args), subscription, args.data_dir, _warehouse(spark, args))
+    folder = f"{args.root}/streams/{args.job}/{args.group}"
+    SERVICES[args.job](live, StreamJob(spark, folder, args.interval))
+    print(f"Caught up; progress and output are in {folder}")
 
 
 def _query(spark: SparkSession, args: Namespace) -> None:
@@ -135,14 +131,6 @@ def _broker(spark: SparkSession, args: Namespace) -> Broker:
     return FolderBroker(spark, f"{args.root}/topics")
 
 
-def _subscription(names: Sequence[str] | None, args: Namespace) -> Subscription:
-    return Subscription(names, args.group, args.start, args.limit)
-
-
-def _stream_job(spark: SparkSession, name: str, args: Namespace) -> StreamJob:
-    return StreamJob(spark, f"{args.root}/streams/{name}/{args.group}", args.interval)
-
-
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -173,22 +161,20 @@ def _parser() -> ArgumentParser:
 
     add("load", _load, "root").add_argument("--batch", default="", help="only this batch id")
     refresh = add("refresh", _refresh, "data_dir", "root")
-    for upkeep in (init, refresh):
+    for upkeep in (init, refresh, add("reprice", _reprice, "data_dir", "root")):
         upkeep.add_argument("--database", default="brickyield", help="name in Spark's catalog")
 
     deliver = add("deliver", _deliver, "root", "jdbc_url")
     deliver.add_argument("--table", default="fact_listings")
     deliver.add_argument("--properties", type=Path, help="JSON file of connection properties")
 
-    consume = add("consume", _consume, "root")
-    consume.add_argument("consumer", choices=_CONSUMERS)
-    stream_load = add("stream-load", _stream_load, "data_dir", "root")
-    for streaming in (consume, stream_load):
-        streaming.add_argument("--group", default="default", help="a new group starts afresh")
-        streaming.add_argument("--start", choices=("earliest", "latest"), default="earliest")
-        streaming.add_argument("--limit", type=int, help="messages or files per increment")
-        streaming.add_argument("--interval", help="keep running at this pace, such as '1 hour'")
-    for messaging in (hourly, consume, stream_load):
+    stream = add("stream", _stream, "data_dir", "root")
+    stream.add_argument("job", choices=SERVICES, metavar="JOB", help="one of %(choices)s")
+    stream.add_argument("--group", default="default", help="a new group starts afresh")
+    stream.add_argument("--start", choices=("earliest", "latest"), default="earliest")
+    stream.add_argument("--limit", type=int, help="most messages or files per increment")
+    stream.add_argument("--interval", help="keep running at this pace, such as '1 hour'")
+    for messaging in (hourly, stream):
         messaging.add_argument("--kafka", metavar="SERVERS", help="instead of ROOT/topics")
 
     query = add("query", _query, "data_dir")

@@ -52,7 +52,8 @@ class BatchFolders:
 
     def read(self, *feeds: str, batch_id: str = "") -> list[DataFrame]:
         """The lines of each of the feeds, in one batch or in all, from one listing of the files."""
-        files = _text_files(self.spark, f"{self.root}/batch_*{batch_id}")
+        scope = Folder(self.spark, f"{self.root}/batch_*{batch_id}" if batch_id else self.root)
+        files = _text_files(self.spark, scope.matches())
         return [_lines(files.where(_is_file_of(feed))) for feed in feeds]
 
     def write(self, feeds: Mapping[str, DataFrame], batches: DataFrame | None = None) -> None:
@@ -91,7 +92,8 @@ def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
     The batch is taken from each file's path and is `NO_BATCH` outside batch folders. A plain
     path must exist, while a pattern may match nothing.
     """
-    return _lines(_text_files(spark, path, whole_files))
+    paths = Folder(spark, path).matches() if "*" in path else [path]
+    return _lines(_text_files(spark, paths, whole_files))
 
 
 def batches_of(*lines: DataFrame) -> DataFrame:
@@ -113,8 +115,7 @@ def line_records(lines: DataFrame, schema: StructType) -> DataFrame:
     return json_records(lines, F.col("line_text"), schema).drop("line_text")
 
 
-def _text_files(spark: SparkSession, path: str, whole_files: bool = False) -> DataFrame:
-    paths = [] if "*" in path and not Folder(spark, path).exists() else [path]
+def _text_files(spark: SparkSession, paths: list[str], whole_files: bool = False) -> DataFrame:
     return spark.read.text(paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
 
 

@@ -21,6 +21,10 @@ class Folder:
         """Whether the folder is there or, if its path is a pattern, anything matches."""
         return bool(self._files.globStatus(self._at()))
 
+    def matches(self) -> list[str]:
+        """The existing paths that the folder's path stands for, read as a pattern."""
+        return [match.getPath().toString() for match in self._files.globStatus(self._at()) or []]
+
     def create(self) -> None:
         """Make the folder unless it is there."""
         self._files.mkdirs(self._at())

@@ -7,9 +7,14 @@ from pyspark.sql.types import StructType
 from brickyield.schemas import TABLES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as a Parquet file or a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's fixed schema."""
-    return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table of a data folder with its fixed schema."""
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -24,8 +29,10 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
 
 
 def writer_count(rows: DataFrame) -> int:
-    """How many tasks should write these rows: one per core, or per input file if that is more."""
-    return max(rows.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    """How many tasks should write these rows: one per core, and more for many input files."""
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, min(len(rows.inputFiles()), most))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """The commands, chained as an operator would run them."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from brickyield import cli
 from brickyield.sources.batch_folders import LISTINGS, RATES, RISKS, BatchFolders
+from brickyield.sources.brokers import FolderBroker
 from brickyield.sources.database import embedded_database
+from brickyield.sources.tables import read_table
+from brickyield.streaming.services import SERVICES
 from brickyield.warehouse.tables import TABLE_KEYS, Warehouse
 from tests.builders import rows_of
 
@@ -34,10 +38,10 @@ def test_batch_stream_and_file_routes_load_the_same_listings(spark, run, data_ro
 
     streamed.mkdir()
     (streamed / "topics").symlink_to(hourly / "topics")
-    run("stream-load", data, streamed)
+    run("stream", data, streamed, "load")
     assert loaded(streamed) == loaded(hourly)
 
-    run("consume", hourly, "land", "--group", "files")
+    run("stream", data, hourly, "land", "--group", "files")
     landed = BatchFolders(spark, f"{hourly}/streams/land/files/batches")
     run("enrich", *map(landed.path, (LISTINGS, RISKS, RATES)), filed / "batches")
     run("load", filed)
@@ -49,14 +53,25 @@ def test_batch_stream_and_file_routes_load_the_same_listings(spark, run, data_ro
 
 
 @pytest.mark.whole_data
-def test_init_and_refresh_fill_all_tables_but_the_facts(spark, run, data_root, tmp_path):
-    run("init", tmp_path, "--database", "from_the_command_line")
+def test_upkeep_fills_all_tables_but_the_facts(spark, run, data_root, tmp_path):
+    run("init", tmp_path)
     run("refresh", data_root / "sf0.001", tmp_path)
+    run("reprice", data_root / "sf0.001", tmp_path)
     warehouse = Warehouse(spark, f"{tmp_path}/warehouse")
     empty = [name for name in TABLE_KEYS if warehouse.table(name).read().isEmpty()]
     assert empty == ["fact_listings"]
 
 
+@pytest.mark.whole_data
+@pytest.mark.parametrize("job", sorted(set(SERVICES) - {"load", "land"}))
+def test_streaming_jobs_store_their_output(spark, run, data_root, tmp_path, job):
+    data = str(data_root / "sf0.001")
+    FolderBroker(spark, f"{tmp_path}/topics").publish(read_table(spark, data, "topic_messages"))
+    run("stream", data, tmp_path, job)
+    files = (tmp_path / "streams" / job).rglob("*.parquet")
+    assert any(pq.read_metadata(path).num_rows for path in files)
+
+
 @pytest.mark.whole_data
 def test_a_query_is_shown_or_stored(spark, run, data_dir, tmp_path, capsys):
     run("query", data_dir, "headline_kpis")
