@@ -7,7 +7,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from brickyield.assumptions import STANDARD, Assumptions
-from brickyield.functions.numbers import cents_half_up
 
 SELF_FINANCING_SCORE = 8.0
 GOOD_YIELD_SCORE = 6.0
@@ -36,11 +35,13 @@ def loan_payment(price: Column, rate_pct: Column, terms: Assumptions = STANDARD)
     return _payment_with_interest(price, rate_pct, months).otherwise(price / months)
 
 
-def billed_payment(price: Column, rate_pct: Column, terms: Assumptions = STANDARD) -> Column:
-    """The monthly payment in whole cents, rounded half up."""
+def factored_payment(price: Column, rate_pct: Column, terms: Assumptions = STANDARD) -> Column:
+    """Like `loan_payment`, but without interest it multiplies by the monthly share.
+
+    That can differ from dividing in the last bit, which decides the rounding of half a cent.
+    """
     months = terms.loan_months
-    payment = _payment_with_interest(price, rate_pct, months).otherwise(price * (1 / months))
-    return cents_half_up(payment)
+    return _payment_with_interest(price, rate_pct, months).otherwise(price * (1 / months))
 
 
 def annuity_factor(rate_pct: Column, months: Column | int) -> Column:

@@ -1,11 +1,15 @@
-"""Tests on doubles, and the two ways of rounding them to cents."""
+"""Tests on doubles, and the two ways of rounding them to cents.
+
+The roundings refer to their argument several times, so give them a column, not a formula.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _INFINITY = float("inf")
 _VELTKAMP_SPLITTER = float(2**27 + 1)
-_WHOLE_NUMBERS_FROM = float(2**52)
+_LARGEST_EXACT_INTEGER = float(2**53)
+_HALF_CENTS_PRINT_EXACTLY_BELOW = 1e12
 
 
 def is_finite(value: Column) -> Column:
@@ -25,8 +29,17 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
 
 
 def cents_half_up(value: Column) -> Column:
-    """Round the number as it is printed: 2.675 becomes 2.68."""
-    return F.round(value, 2)
+    """Round the number as it is printed, halves away from zero: 2.675 becomes 2.68.
+
+    This equals `F.round(value, 2)` at a fraction of its cost, by not printing anything: a
+    number prints at or above a half exactly when it is at least the double nearest to it.
+    """
+    size = F.abs(value)
+    below = F.rint(size * 100 - 0.5)
+    cents = below + (size >= (below + 0.5) / 100).cast("int")
+    # Adding zero turns -0.0 into 0.0.
+    rounded = F.signum(value) * cents / 100 + 0.0
+    return F.when(size < _HALF_CENTS_PRINT_EXACTLY_BELOW, rounded).otherwise(F.round(value, 2))
 
 
 def cents_nearest(value: Column) -> Column:
@@ -42,4 +55,4 @@ def cents_nearest(value: Column) -> Column:
     error = (high * 100 - scaled) + (value - high) * 100
     is_half = F.abs(scaled - F.rint(scaled)) == 0.5
     cents = F.rint(F.when(is_half, scaled + F.signum(error) / 2).otherwise(scaled))
-    return F.when(F.abs(scaled) < 2 * _WHOLE_NUMBERS_FROM, cents / 100).otherwise(value)
+    return F.when(F.abs(scaled) < _LARGEST_EXACT_INTEGER, cents / 100).otherwise(value)

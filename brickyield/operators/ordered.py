@@ -118,7 +118,7 @@ class OrderedGroups:
         )
 
     def _stand_ins(self, hot_rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
-        """Two rows per block, which sort around its own and carry the rest of the group."""
+        """The rows that sort around a block's own and carry the rest of its group."""
         folds = {name: running.fold(F.col(name)) for name, running in aggregates.items()}
         blocks = hot_rows.groupBy(*self.keys, "_block").agg(
             *(fold.alias(name) for name, fold in folds.items())
@@ -129,8 +129,11 @@ class OrderedGroups:
             carried = (fold.over(others).alias(name) for name, fold in folds.items())
             return F.struct(F.lit(number).alias("_side"), *carried)
 
-        sides = F.array(side(-1, Scope.BEFORE), side(1, Scope.AFTER))
-        return blocks.withColumn("_sides", sides).select(*self.keys, "_block", F.inline("_sides"))
+        sides = [side(-1, Scope.BEFORE)]
+        if any(running.scope is not Scope.BEFORE for running in aggregates.values()):
+            sides.append(side(1, Scope.AFTER))
+        paired = blocks.withColumn("_sides", F.array(*sides))
+        return paired.select(*self.keys, "_block", F.inline("_sides"))
 
 
 def _sketch(rows: DataFrame) -> tuple[list[int], list[float]]:

@@ -44,31 +44,27 @@ def with_figures(
 ) -> DataFrame:
     """Add the loan payment, rent, cashflow, gross yield and score that follow from `price`."""
     price, rent = F.col("price"), F.col("loyer_estime")
+    is_stepwise = rounding is Rounding.EACH_STEP
+    payment = finance.factored_payment if is_stepwise else finance.loan_payment
+    basics = {
+        "mensualite": payment(price, F.col("_rate_pct"), terms),
+        "loyer_estime": finance.estimated_rent(price, terms),
+    }
     derived = {
         "cashflow": finance.monthly_cashflow(rent, F.col("mensualite"), terms),
         "rentabilite_brute": finance.gross_yield(rent, price),
     }
-    if rounding is Rounding.EACH_STEP:
-        basics = {
-            "mensualite": finance.billed_payment(price, rate_pct, terms),
-            "loyer_estime": cents_half_up(finance.estimated_rent(price, terms)),
-        }
-        derived = {name: cents_half_up(figure) for name, figure in derived.items()}
-        unrounded = []
-    else:
-        basics = {
-            "mensualite": finance.loan_payment(price, rate_pct, terms),
-            "loyer_estime": finance.estimated_rent(price, terms),
-        }
-        unrounded = [*basics, *derived]
 
+    rows = listings.withColumn("_rate_pct", rate_pct)
+    for figures in (basics, derived):
+        rows = rows.withColumns(figures)
+        if is_stepwise:
+            rows = rows.withColumns({name: cents_half_up(F.col(name)) for name in figures})
     score = finance.investment_score(F.col("cashflow"), F.col("rentabilite_brute"), terms)
-    final = {name: cents_nearest(F.col(name)) for name in unrounded}
-    return (
-        listings.withColumns(basics)
-        .withColumns(derived)
-        .withColumns({"score_investissement": score, **final})
-    )
+    rows = rows.withColumn("score_investissement", score).drop("_rate_pct")
+    if is_stepwise:
+        return rows
+    return rows.withColumns({name: cents_nearest(F.col(name)) for name in basics | derived})
 
 
 def enrich(

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.assumptions import STANDARD, Assumptions
-from brickyield.functions.finance import billed_payment, investment_score, monthly_cashflow
+from brickyield.functions.finance import factored_payment, investment_score, monthly_cashflow
 from brickyield.functions.numbers import cents_half_up, is_finite, is_positive
 from brickyield.plans.rates import latest_rate
 from brickyield.registry import query
@@ -29,12 +29,21 @@ def has_price_and_rent() -> Column:
 
 def at_rate(facts: DataFrame, rate_pct: Column, terms: Assumptions = STANDARD) -> DataFrame:
     """Recompute cashflow and score at a loan rate; facts without price or rent keep theirs."""
-    payment = billed_payment(F.col("prix_acquisition"), rate_pct, terms)
-    cashflow = cents_half_up(monthly_cashflow(F.col("loyer_estime"), payment, terms))
+
+    def where_possible(name: str, value: Column) -> dict[str, Column]:
+        return {name: F.when(has_price_and_rent(), value).otherwise(F.col(name))}
+
+    payment = factored_payment(F.col("prix_acquisition"), F.col("_rate_pct"), terms)
+    balance = monthly_cashflow(F.col("loyer_estime"), cents_half_up(F.col("_payment")), terms)
     score = investment_score(F.col("cashflow"), F.col("rentabilite_brute"), terms)
-    for name, value in (("cashflow", cashflow), ("score_investissement", score)):
-        facts = facts.withColumn(name, F.when(has_price_and_rent(), value).otherwise(F.col(name)))
-    return facts
+    return (
+        facts.withColumn("_rate_pct", rate_pct)
+        .withColumn("_payment", payment)
+        .withColumn("_balance", balance)
+        .withColumns(where_possible("cashflow", cents_half_up(F.col("_balance"))))
+        .withColumns(where_possible("score_investissement", score))
+        .drop("_rate_pct", "_payment", "_balance")
+    )
 
 
 def reprice(facts: ParquetTable, rate_pct: Column, terms: Assumptions = STANDARD) -> DataFrame:

@@ -42,12 +42,20 @@ def test_nearest_cents_match_python(evaluate, amounts):
 
 
 @given(AMOUNTS)
+@example([0.0, 0.005, -0.001, 1.005, -2.675, 999_999_999_999.995, 1e12 + 0.125, 1e20])
 @settings(max_examples=15, deadline=None, database=None)
 def test_half_up_cents_follow_the_printed_number(evaluate, amounts):
     expected = [float(Decimal(repr(x)).quantize(Decimal("0.01"), ROUND_HALF_UP)) for x in amounts]
     assert evaluate(numbers.cents_half_up, "double", amounts) == expected
 
 
+def test_half_up_cents_equal_the_built_in_rounding_around_every_half(spark):
+    halves = spark.range(-200_000, 200_000).select((F.col("id") * 1001 / 200).alias("half"))
+    nudges = F.array(*(F.col("half") * factor for factor in (1, 1 - 2**-53, 1 + 2**-52)))
+    amounts = halves.select(F.explode(nudges).alias("x"))
+    assert amounts.where(numbers.cents_half_up(F.col("x")) != F.round("x", 2)).isEmpty()
+
+
 def test_null_nan_and_infinity_are_neither_finite_nor_positive(evaluate):
     values = [None, math.nan, math.inf, -math.inf, 0.0, 1.0]
     assert evaluate(numbers.is_finite, "double", values) == [False] * 4 + [True, True]
