@@ -12,7 +12,7 @@ from brickyield.functions.listing import energy_class
 from brickyield.models import features
 from brickyield.registry import query
 from brickyield.selections import valid_listings
-from brickyield.sources.scratch import materialize
+from brickyield.sources.scratch import materialize, materialized
 from brickyield.sources.tables import on_all_cores, read_table
 
 log = logging.getLogger(__name__)
@@ -32,14 +32,13 @@ def predict_energy_classes(
     known = F.col("known_class")
     is_training = known.isNotNull() & features.is_collected_before(holdout_start)
     valid = on_all_cores(valid_listings(listings)).withColumn("known_class", energy_class())
-    homes = materialize(
-        valid.select("seq", "run_ts", known, features.listing_tokens().alias("tokens"))
-    )
-    class_sizes = homes.where(is_training).groupBy(known).count().collect()
-    letters = [letter for letter, _ in sorted(class_sizes, key=lambda row: (-row[1], row[0]))]
+    tokenized = valid.select("seq", "run_ts", known, features.listing_tokens().alias("tokens"))
+    with materialized(tokenized) as homes:
+        class_sizes = homes.where(is_training).groupBy(known).count().collect()
+        letters = [letter for letter, _ in sorted(class_sizes, key=lambda row: (-row[1], row[0]))]
+        classified = _classify(homes.where(~is_training), homes.where(is_training), letters)
+        predictions = materialize(classified.select("seq", known, "predicted_class"))
 
-    classified = _classify(homes.where(~is_training), homes.where(is_training), letters)
-    predictions = materialize(classified.select("seq", known, "predicted_class"))
     guesses = {"model": F.col("predicted_class"), "baseline": F.get(F.lit(letters), 0)}
     hits = (F.avg((guess == known).cast("int")).alias(name) for name, guess in guesses.items())
     return predictions, predictions.agg(*hits).first().asDict()

@@ -22,7 +22,7 @@ from brickyield.models import features
 from brickyield.registry import query
 from brickyield.schemas import HAZARDS
 from brickyield.selections import valid_listings
-from brickyield.sources.scratch import materialize
+from brickyield.sources.scratch import materialize, materialized
 from brickyield.sources.tables import on_all_cores, read_tables
 
 log = logging.getLogger(__name__)
@@ -104,8 +104,8 @@ class PriceModel:
         premium = clamp(log_price_per_m2() - F.col("level"), -_MAX_LOG_PREMIUM, _MAX_LOG_PREMIUM)
         examples = levels.attach(on_all_cores(listings)).select(_tokens(), premium.alias("label"))
         ridge = GeneralizedLinearRegression(predictionCol="premium", regParam=_RIDGE_PENALTY)
-        stages = [features.token_vectorizer(), ridge]
-        return cls(levels, Pipeline(stages=stages).fit(materialize(examples)))
+        with materialized(examples) as tokenized:
+            return cls(levels, Pipeline(stages=[features.token_vectorizer(), ridge]).fit(tokenized))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "PriceModel":

@@ -21,7 +21,7 @@ from brickyield.sources.batch_folders import (
     line_records,
     read_lines,
 )
-from brickyield.sources.scratch import materialize, scratch_folder
+from brickyield.sources.scratch import materialize, materialized, scratch_folder
 from brickyield.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -78,11 +78,10 @@ def enrich_files(
     listings, risks, rates = map(line_records, inputs, record_schemas)
     intake = Observation()
     counted = listings.observe(intake, F.count("*").alias("input"))
-    enriched = materialize(enrich_batches(counted, risks, rates, terms))
-
-    BatchFolders(spark, output_path).write({ENRICHED: enriched}, batches_of(*inputs))
-    preview(enriched).show(truncate=False)
-    counts = {**intake.get, "output": enriched.count()}
+    with materialized(enrich_batches(counted, risks, rates, terms)) as enriched:
+        BatchFolders(spark, output_path).write({ENRICHED: enriched}, batches_of(*inputs))
+        preview(enriched).show(truncate=False)
+        counts = {**intake.get, "output": enriched.count()}
     log.info("Enriched staged listings: %s", counts)
     return counts
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from brickyield import schemas
 from brickyield.assumptions import STANDARD, Assumptions
 from brickyield.functions import listing
-from brickyield.functions.times import batch_time
+from brickyield.functions.times import batch_time, utc_wall_time
 from brickyield.operators.joins import absent_from, lookup_join
 from brickyield.operators.picks import first_per_key
 from brickyield.operators.sets import tally, union_all
@@ -20,6 +20,7 @@ from brickyield.sources.batch_folders import (
     ENRICHED,
     FAILED,
     LISTINGS,
+    NO_BATCH,
     RATES,
     BatchFolders,
     archived_lines,
@@ -64,7 +65,7 @@ class Load:
                 of an id wins.
             run_time: The facts' `date_creation`; by default the time in their batch id.
         """
-        run_time = batch_time(F.col("batch_id")) if run_time is None else run_time
+        run_time = _time_of_batch() if run_time is None else run_time
         order = ("run_ts", "batch_id", "position")
         marked = results.withColumns({"run_ts": run_time, "reason": load_failure()})
         checked = materialize(marked.select(*order, *LOADED_FIELDS, "reason"))
@@ -116,7 +117,7 @@ def load_results(results: DataFrame, facts: ParquetTable, folders: BatchFolders)
     Repeating the call, also after a stop, inserts exactly the rows that are still missing.
     """
     load = Load.prepare(results, facts.read())
-    folders.write({FAILED: load.failed()})
+    folders.write({FAILED: load.failed()}, load.checked.select("batch_id").distinct())
     facts.append(load.new_facts)
     counts = tally(load.report(), **{name: F.col(name) for name in OUTCOME_COUNTS})
     log.info("Loaded facts: %s", counts)
@@ -146,6 +147,12 @@ def results_or_fallback(
     )
 
 
+def _time_of_batch() -> Column:
+    """Results that belong to no batch are dated at the time of the load."""
+    batch_id, now = F.col("batch_id"), utc_wall_time(F.current_timestamp())
+    return F.when(batch_id == NO_BATCH, now).otherwise(batch_time(batch_id))
+
+
 def _archived_results(archive: DataFrame) -> DataFrame:
     return line_records(archived_lines(archive, ENRICHED), _LOADED_RECORD)
 

@@ -2,8 +2,10 @@
 
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 _COMMIT_MARKER = "_COMMITTED"
@@ -29,13 +31,21 @@ class Folder:
         """Make the folder unless it is there."""
         self._files.mkdirs(self._at())
 
-    def temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self, prefix: str) -> str:
         """Make a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid.uuid4().hex}"
-        self._files.mkdirs(self._at(name))
+        name = self._new_child(prefix)
         self._files.deleteOnExit(self._at(name))
         return f"{self.path}/{name}"
 
+    @contextmanager
+    def temporary_child(self, prefix: str) -> Iterator[str]:
+        """Make a uniquely named subfolder, give its name and remove it when the block ends."""
+        name = self._new_child(prefix)
+        try:
+            yield name
+        finally:
+            self._files.delete(self._at(name), True)
+
     def commit(self, number: int, write: Callable[[str], None]) -> str:
         """Have `write` fill a new numbered subfolder, mark it complete and return its path.
 
@@ -60,19 +70,27 @@ class Folder:
         files arrive in part order with rising modification times, which is the order in which
         a file stream reads them.
         """
-        incoming = f"_incoming-{uuid.uuid4().hex}"
-        write(f"{self.path}/{incoming}")
-        parts = sorted(self._part_files(incoming), key=_part_number)
-        first_stamp = time.time_ns() // 1_000_000
-        for index, part in enumerate(parts):
-            source, target = self._at(part), self._at(part.removeprefix(f"{incoming}/"))
-            self._files.setTimes(source, first_stamp + index, -1)
-            self._files.mkdirs(target.getParent())
-            if not self._files.rename(source, target):
-                raise OSError(f"Could not move {part} into {self.path}")
-        self._files.delete(self._at(incoming), True)
+        with self.temporary_child("_incoming") as holder:
+            incoming = f"{holder}/rows"
+            write(f"{self.path}/{incoming}")
+            parts = sorted(self._part_files(incoming), key=_part_number)
+            first_stamp = time.time_ns() // 1_000_000
+            for index, part in enumerate(parts):
+                self._move(part, part.removeprefix(f"{incoming}/"), first_stamp + index)
         return len(parts)
 
+    def _new_child(self, prefix: str) -> str:
+        name = f"{prefix}-{uuid.uuid4().hex}"
+        self._files.mkdirs(self._at(name))
+        return name
+
+    def _move(self, old_name: str, new_name: str, stamp_millis: int) -> None:
+        source, target = self._at(old_name), self._at(new_name)
+        self._files.setTimes(source, stamp_millis, -1)
+        self._files.mkdirs(target.getParent())
+        if not self._files.rename(source, target):
+            raise OSError(f"Could not move {old_name} into {self.path}")
+
     def _part_files(self, subfolder: str) -> list[str]:
         parts = []
         for entry in self._files.listStatus(self._at(subfolder)):
@@ -83,7 +101,7 @@ class Folder:
                 parts.append(f"{subfolder}/{name}")
         return parts
 
-    def _at(self, relative: str = ""):
+    def _at(self, relative: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{relative}")
 
 

@@ -1,6 +1,8 @@
 """Working space that all executors share and that outlives any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +13,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make an empty folder under `spark.checkpoint.dir` that lasts as long as the application."""
-    return Folder(spark, _shared_root(spark)).temporary_child(f"brickyield-{purpose}")
+    return Folder(spark, _shared_root(spark)).child_until_exit(f"brickyield-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -20,9 +22,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and gives later steps
     column pruning and a true size to plan with.
     """
-    path = f"{scratch_folder(rows.sparkSession, 'step')}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a table that nothing reads after the block, which removes it."""
+    root = Folder(rows.sparkSession, _shared_root(rows.sparkSession))
+    with root.temporary_child("brickyield-step") as name:
+        yield _written(rows, f"{root.path}/{name}")
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -21,7 +21,7 @@ _VERDICT = record(predicted_price=DOUBLE, price_ratio=DOUBLE, is_alert=FLAG, mod
 
 
 class PriceScorer:
-    """Scores each valid listing once, with a model trained only on what came before it.
+    """Scores each valid listing once, with a model of the history and earlier increments.
 
     Models are saved under the number of the first increment they scored, which is the
     `model_version` of their scores, so a restart goes on with the same model.

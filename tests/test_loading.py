@@ -1,6 +1,7 @@
 """Loading facts, alone and as the last step of the hourly job."""
 
 import json
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ from brickyield.plans.file_enrichment import read_results
 from brickyield.plans.hourly import HourlyJob
 from brickyield.plans.loading import LOADED_FIGURES, OUTCOME_COUNTS, load_results
 from brickyield.schemas import ENRICHED, LONG, TEXT, record
-from brickyield.sources.batch_folders import FAILED, BatchFolders, line_records
+from brickyield.sources.batch_folders import FAILED, NO_BATCH, BatchFolders, line_records
 from brickyield.sources.brokers import FolderBroker
 from brickyield.warehouse.tables import Warehouse
 from tests.builders import COMMUNE, at, listing, rate_page, rows_of, uuid
@@ -95,6 +96,18 @@ def test_every_row_is_inserted_failed_or_ignored(load, facts, folders, tables):
     assert rows_of(failed, "reason") == ["code_insee_too_long", "missing_cashflow"]
 
 
+def test_repaired_rows_leave_the_failed_feed(load, folders):
+    load(listing(1, cashflow=None))
+    assert load(listing(1)) == (1, 1, 0, 0)
+    assert line_records(*folders.read(FAILED), record(reason=TEXT)).isEmpty()
+
+
+def test_results_outside_any_batch_are_dated_now(load, facts):
+    load(listing(1, batch_id=NO_BATCH))
+    (created,) = rows_of(facts.read(), "date_creation")
+    assert abs(created.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=10)
+
+
 def test_an_empty_load_inserts_nothing(load):
     assert load() == (0, 0, 0, 0)
 

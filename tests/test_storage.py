@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brickyield.schemas import LOADED_FACT, LONG, TEXT, record
 from brickyield.sources.database import FactDatabase, embedded_database
-from brickyield.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_folder
+from brickyield.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
 from brickyield.sources.stored import ParquetTable, VersionedTable
 from tests.builders import at, rows_of, uuid
 from tests.comparison import assert_same_rows
@@ -42,6 +42,14 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get(CHECKPOINT_SETTING) in path for path in files)
 
 
+def test_a_table_needed_only_in_a_block_is_removed_after_it(spark):
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    with materialized(spark.range(3)) as rows:
+        assert rows.count() == 3
+    assert set(shared.iterdir()) == before
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = Mock()
     cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
