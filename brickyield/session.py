@@ -1,6 +1,7 @@
-"""The Spark session used by the command line."""
+"""The Spark session used by the command line, and short-lived changes to any session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,14 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and partition counts are the deployment's."""
     builder = SparkSession.builder.appName("brickyield")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
+    """Keep a numeric setting at or under a limit during the block, then put it back."""
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), limit))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

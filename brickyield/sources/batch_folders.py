@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from brickyield.operators.json_records import json_records
 from brickyield.operators.sets import union_all
+from brickyield.session import at_most
 from brickyield.sources.files import Folder
 from brickyield.sources.tables import writer_count
 
@@ -36,6 +37,7 @@ _FLAT_FILE_NAMES = {
     ENRICHED: r"enriched/[^/]*\.json",
     FAILED: r"failed\.json",
 }
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _BATCH_FOLDER = r"/batch_(?:id=)?([0-9]{8}_[0-9]{6}[^/]*)/"
 
 
@@ -116,7 +118,9 @@ def line_records(lines: DataFrame, schema: StructType) -> DataFrame:
 
 
 def _text_files(spark: SparkSession, paths: list[str], whole_files: bool = False) -> DataFrame:
-    return spark.read.text(paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
+    # Spark would otherwise start one task for every batch folder just to list it.
+    with at_most(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        return spark.read.text(paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
 
 
 def _is_file_of(feed: str) -> Column:

@@ -4,12 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from brickyield.session import at_most
 from brickyield.sources.scratch import scratch_folder
 from brickyield.sources.stored import VersionedTable
 
+_MAX_STATE_PARTITIONS = 64
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -50,10 +53,14 @@ class StreamJob:
             finally:
                 increment.unpersist()
 
-        self._run(stream.writeStream.foreachBatch(cached))
+        _wait_for(self._start(stream.writeStream.foreachBatch(cached)))
 
     def keep_current(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Upsert the changed rows of a streaming aggregate after each increment; read the table."""
+        """Upsert the changed rows of a streaming aggregate after each increment; read the table.
+
+        Meant for small state, such as a row per hour or commune. Every state partition writes
+        files at every increment, so there are few of them.
+        """
         table = self.table(name, aggregate.schema, key)
 
         def upsert(changed: DataFrame, number: int) -> None:
@@ -63,21 +70,27 @@ class StreamJob:
             else:
                 table.commit(changed, number)
 
-        self._run(aggregate.writeStream.outputMode("update").foreachBatch(upsert))
+        partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
+        with at_most(self.spark, "spark.sql.shuffle.partitions", partitions):
+            running = self._start(aggregate.writeStream.outputMode("update").foreachBatch(upsert))
+        _wait_for(running)
         return table.read()
 
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write every row exactly once through Spark's file sink; read all rows written so far."""
         path = f"{self.folder}/{name}"
         writer = stream.writeStream.format("parquet").option("path", path)
-        self._run(writer.partitionBy(*partition_by))
+        _wait_for(self._start(writer.partitionBy(*partition_by)))
         return self.spark.read.schema(stream.schema).parquet(path)
 
-    def _run(self, writer: DataStreamWriter) -> None:
+    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.folder}/checkpoint"
-        running = writer.option("checkpointLocation", progress).trigger(**pace).start()
-        try:
-            running.awaitTermination()
-        finally:
-            running.stop()
+        return writer.option("checkpointLocation", progress).trigger(**pace).start()
+
+
+def _wait_for(running: StreamingQuery) -> None:
+    try:
+        running.awaitTermination()
+    finally:
+        running.stop()
