@@ -99,7 +99,7 @@ class OrderedGroups:
         return cls(keys, order, key_hash.isin(hot_hashes), F.struct(*coarse, _bisect(cuts, fine)))
 
     def annotate(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
-        """Add one column for each named aggregate."""
+        """Add one column for each named aggregate. The rows of hot keys are computed twice."""
         inputs = {name: running.value for name, running in aggregates.items()}
         layout = {"_block": F.when(self.is_hot, self.block), "_side": F.lit(0)}
         blocked = rows.withColumns({**inputs, **layout})

@@ -6,16 +6,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.operators.ordered import OrderedGroups, before, overall
+from brickyield.sources.scratch import materialize
 
 
 def value_distribution(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """One row per key and distinct value, which must not be null.
+    """One row per key and distinct value, which must not be null, from one scan of the rows.
 
     `n_equal` counts the key's rows with that value, `n_below` those with a smaller one and
     `n_total` all of them. Group the result by the keys to use the aggregates of this module.
     """
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal"))
-    ranked = OrderedGroups.measure(rows, keys, [value]).annotate(
+    counts = materialize(rows.groupBy(*keys, value).agg(F.count("*").alias("n_equal")))
+    ranked = OrderedGroups.measure(counts, keys, [value]).annotate(
         counts, n_below=before(F.sum, F.col("n_equal")), n_total=overall(F.sum, F.col("n_equal"))
     )
     return ranked.fillna({"n_below": 0})

@@ -9,6 +9,7 @@ from brickyield.operators.picks import top_per_key
 from brickyield.registry import query
 from brickyield.schemas import FACT_MEASURES
 from brickyield.selections import with_city_label
+from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import read_table, read_tables
 
 TOP_COUNT = 10
@@ -22,7 +23,7 @@ def cities_by_volume(facts: DataFrame, locations: DataFrame) -> DataFrame:
     # Equally busy communes form a block; n facts allow at most sqrt(2n) different counts.
     busiest_first, code = -F.col("nb_annonces"), F.col("code_insee")
     ranking = OrderedGroups([], [busiest_first, code.isNull(), code], F.lit(True), busiest_first)
-    ranked = ranking.annotate(communes, n_ahead=before(F.sum, F.lit(1)))
+    ranked = ranking.annotate(materialize(communes), n_ahead=before(F.sum, F.lit(1)))
     rank = (F.coalesce("n_ahead", F.lit(0)) + 1).cast("int").alias("rank_no")
     labelled = with_city_label(ranked, locations)
     return labelled.select("code_insee", "ville", "nb_annonces", "prix_moyen", rank).sort("rank_no")

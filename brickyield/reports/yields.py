@@ -86,8 +86,8 @@ def unbeaten_facts(facts: DataFrame, locations: DataFrame) -> DataFrame:
     price, rent = "prix_acquisition", "loyer_estime"
     usable = facts.where(is_positive(F.col(price)) & is_positive(F.col(rent)))
     offers = with_department(usable, locations).dropna(subset="departement")
-    best_at_price = offers.groupBy("departement", price).agg(F.max(rent).alias(rent))
-    by_price = OrderedGroups.measure(offers, ["departement"], [price])
+    best_at_price = materialize(offers.groupBy("departement", price).agg(F.max(rent).alias(rent)))
+    by_price = OrderedGroups.measure(best_at_price, ["departement"], [price])
     swept = by_price.annotate(best_at_price, cheaper_rent=before(F.max, F.col(rent)))
     frontier = swept.where(F.col(rent) > F.coalesce("cheaper_rent", F.lit(0.0)))
     return lookup_join(offers, frontier, ["departement", price, rent], "left_semi")

@@ -99,6 +99,7 @@ def test_planted_oddities_score_highest_and_are_explained(tables):
         usual = {"surface": surface, "price": 4000.0 * surface, "ville": "Ici", "description": text}
         return listing(number, **usual | oddity)
 
+    # The adverts are made up for the test, the fraudulent-looking one too.
     oddities = {
         "price_for_commune": {"price": 2e4},
         "surface_per_room": {"nb_pieces": 30},
