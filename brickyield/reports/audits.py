@@ -28,7 +28,7 @@ def integrity_checks(
             _commune_checks(facts, locations, risks),
             _property_checks(facts, properties),
             _measure_checks(facts),
-            _checks(rate_days, repeated_rate_day=(F.lit(1), F.col("count") > 1)),
+            _count_failures(rate_days, repeated_rate_day=(F.lit(1), F.col("count") > 1)),
         ]
     )
 
@@ -39,7 +39,7 @@ def _commune_checks(facts: DataFrame, locations: DataFrame, risks: DataFrame) ->
         .join(locations.select("code_insee", F.lit(1).alias("location")), "code_insee", "left")
         .join(risks.select("code_insee", F.lit(1).alias("risk")), "code_insee", "left")
     )
-    return _checks(
+    return _count_failures(
         communes,
         unknown_location=(F.col("n_facts"), F.col("location").isNull()),
         unknown_risk=(F.col("n_facts"), F.col("risk").isNull()),
@@ -48,7 +48,7 @@ def _commune_checks(facts: DataFrame, locations: DataFrame, risks: DataFrame) ->
 
 def _property_checks(facts: DataFrame, properties: DataFrame) -> DataFrame:
     stored = properties.select("property_id", F.lit(1).alias("n_stored"))
-    return _checks(
+    return _count_failures(
         _fact_counts(facts, "property_id").join(stored, "property_id", "full"),
         unknown_property=(F.col("n_facts"), F.col("n_stored").isNull()),
         unused_property=(F.col("n_stored"), F.col("n_facts").isNull()),
@@ -61,7 +61,7 @@ def _measure_checks(facts: DataFrame) -> DataFrame:
 
     is_scored = has_all("cashflow", "rentabilite_brute", "score_investissement")
     due_score = investment_score(F.col("cashflow"), F.col("rentabilite_brute"))
-    return _checks(
+    return _count_failures(
         facts,
         missing_measure=(F.lit(1), ~has_all(*FACT_MEASURES)),
         wrong_score=(is_scored.cast("int"), F.col("score_investissement") != due_score),
@@ -72,7 +72,7 @@ def _fact_counts(facts: DataFrame, key: str) -> DataFrame:
     return facts.dropna(subset=key).groupBy(key).agg(F.count("*").alias("n_facts"))
 
 
-def _checks(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
+def _count_failures(rows: DataFrame, **checks: tuple[Column, Column]) -> DataFrame:
     """Run checks in one pass. Each gives how many items a row stands for, and if they fail."""
     results = (
         F.struct(
