@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_QUERY_PACKAGES = ("models", "plans", "reports", "streaming", "warehouse")
 _QUERIES: dict[str, Query] = {}
 
 
@@ -22,9 +23,10 @@ def query(function: Query) -> Query:
 
 
 def all_queries() -> dict[str, Query]:
-    """Return every named query of the library, by name."""
-    for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        importlib.import_module(module.name)
+    """Return every named query on the listing tables, by name."""
+    for name in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE / name)], f"{__package__}.{name}."):
+            importlib.import_module(module.name)
     return dict(sorted(_QUERIES.items()))
 
 

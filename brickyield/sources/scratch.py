@@ -1,6 +1,5 @@
 """Working space that all executors share and that outlives any of them."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -39,9 +38,6 @@ def _written(rows: DataFrame, folder: str) -> DataFrame:
 
 
 def _shared_root(spark: SparkSession) -> str:
+    """The checkpoint folder or, where none is set, a folder in the session's warehouse."""
     root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if root:
-        return root
-    if spark.sparkContext.master.startswith("local"):
-        return f"file://{tempfile.gettempdir()}"
-    raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return root or f"{spark.conf.get('spark.sql.warehouse.dir')}/brickyield-scratch"
