@@ -44,8 +44,8 @@ class SentencePieces:
     def __init__(self, spark: SparkSession, model_path: str) -> None:
         definition = Path(model_path).read_bytes()
         PieceModel(definition).check_supported()
-        self._encoder = PerWorker(spark, _Encoder, definition)
-        self._decoder = PerWorker(spark, _Decoder, definition)
+        self._encoder = PerWorker(spark, PieceEncoder, definition)
+        self._decoder = PerWorker(spark, PieceDecoder, definition)
 
     def encode(self, text: Column | str) -> Column:
         """The ids of a whole text, without begin and end ids; none for a null or empty text."""
@@ -68,7 +68,9 @@ class SentencePieces:
         return F.arrow_udf(decode, "string")(ids)
 
 
-class _Encoder:
+class PieceEncoder:
+    """Encodes texts inside a task."""
+
     def __init__(self, definition: bytes) -> None:
         self._model = PieceModel(definition)
         self._scores = self._model.scores
@@ -82,7 +84,7 @@ class _Encoder:
         step = self._merge_step if self._model.is_bpe else self._unigram_step
         self._step = lru_cache(_CACHED_STEPS)(step)
         self._arrivals = lru_cache(_CACHED_STEPS)(self._pieces_ending)
-        self._memo = WordMemo(self._walk_trie)
+        self._memo = WordMemo(self.walk_trie)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -96,7 +98,8 @@ class _Encoder:
         marks[1:] = self._separable[data[:-1], data[1:]]
         return marks
 
-    def _walk_trie(self, words: list[str]) -> list[list[int]]:
+    def walk_trie(self, words: list[str]) -> list[list[int]]:
+        """The ids of each marked word, from one depth-first pass over all of them."""
         branch: list[_Node] = [("", "", 0.0)]
         found = {}
         for previous, word in pairwise(["", *sorted(words)]):
@@ -154,7 +157,9 @@ class _Encoder:
         return pa.ListArray.from_arrays(offsets_of(kept)[offsets], ids[kept])
 
 
-class _Decoder:
+class PieceDecoder:
+    """Decodes lists of ids inside a task."""
+
     def __init__(self, definition: bytes) -> None:
         self._model = PieceModel(definition)
         self._surfaces = pa.array(self._model.surfaces, pa.binary())

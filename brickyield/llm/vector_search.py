@@ -90,7 +90,7 @@ def is_finite_vector(vector: Column) -> Column:
 
 
 @dataclass(frozen=True)
-class _Summary:
+class CellSummary:
     """Per cell its pivot, radius and largest norm, and as witnesses its most central rows."""
 
     pivots: np.ndarray
@@ -188,7 +188,7 @@ def _summarise(vectors: DataFrame, pivots: np.ndarray, cells: np.ndarray, k: int
     central = top_per_key(vectors, ["cell"], [F.col("distance"), F.col("vec_id")], k + 1)
     ids, embeddings = central.select("vec_id", "embedding").toArrow().columns
     witnesses = _matrix(embeddings, pivots.shape[1])
-    return PerWorker(vectors.sparkSession, _Summary, pivots, *cells, ids.to_numpy(), witnesses, k)
+    return PerWorker(vectors.sparkSession, CellSummary, pivots, *cells, ids.to_numpy(), witnesses, k)
 
 
 def _with_cell_span(rows: DataFrame, sizes: np.ndarray) -> DataFrame:
