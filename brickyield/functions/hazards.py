@@ -22,7 +22,8 @@ def hazards_or_defaults() -> dict[str, Column]:
 
 def lists_hazard(entries: Column, label: str) -> Column:
     """Whether any entry carries exactly this label."""
-    return F.exists(entries, lambda entry: entry["libelle_risque_long"].eqNullSafe(label))
+    labels = entries["libelle_risque_long"]
+    return F.exists(labels, lambda given: given.try_cast("string").eqNullSafe(label))
 
 
 def seismic_level(text: Column) -> Column:

@@ -5,6 +5,7 @@ batches. Pages that cannot hold the index are blanked in the JVM and never reach
 """
 
 import sys
+from collections import Counter
 from contextlib import suppress
 from html.parser import HTMLParser
 
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 CARD_CLASS = "card-body"
 
+# The HTML elements that have no content and no end tag.
+_VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _DECIMAL_NUMBER = r"(?U)\A\s*([+-]?([0-9]+\.?[0-9]*|\.[0-9]+))\s*\z"
 
 # Lets executors run the finder without having the package installed.
@@ -32,10 +35,14 @@ class _IndexCellFinder(HTMLParser):
         super().__init__()
         self.cell_text: list[str] = []
         self._open_tags: list[str] = []
+        self._open_counts: Counter[str] = Counter()
         self._card_depth = self._table_depth = self._cell_depth = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag in _VOID_TAGS:
+            return
         self._open_tags.append(tag)
+        self._open_counts[tag] += 1
         depth = len(self._open_tags)
         if not self._card_depth:
             if tag == "div" and CARD_CLASS in (dict(attrs).get("class") or "").split():
@@ -48,10 +55,13 @@ class _IndexCellFinder(HTMLParser):
             self.cell_text = []
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in self._open_tags:
+        if not self._open_counts[tag]:
             return
-        depth = len(self._open_tags) - 1 - self._open_tags[::-1].index(tag)
-        del self._open_tags[depth:]
+        closed = None
+        while closed != tag:
+            closed = self._open_tags.pop()
+            self._open_counts[closed] -= 1
+        depth = len(self._open_tags)
         if depth < max(self._card_depth, self._table_depth):
             raise _SearchOver
         if depth < self._cell_depth:

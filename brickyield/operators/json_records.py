@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType, VariantType
 
-from brickyield.schemas import TEXT, record
+from brickyield.schemas import LONG, TEXT, record
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -24,11 +24,14 @@ def decode_json(rows: DataFrame, text: Column, schema: StructType) -> DataFrame:
     # remembers whether it really was a JSON string.
     texts = [field.name for field in schema if field.dataType == TEXT]
     members = {field.name: field.dataType for field in schema} | dict.fromkeys(texts, VariantType())
-    # As the first of two array elements, a text has to parse right up to its end.
-    framed = F.concat(F.lit("["), text, F.lit(",null]"))
-    elements = F.from_json(framed, ArrayType(record(**members)), _STANDARD_JSON)
+    # As the first of two array elements, a text has to parse right up to its end. The second is
+    # its own hash, so no text can forge it and close the array early.
+    seal = F.xxhash64(text)
+    framed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
+    elements = F.from_json(framed, ArrayType(record(**members, _seal=LONG)), _STANDARD_JSON)
+    sealed = F.transform(F.array(elements), lambda pair: _only_object(pair, seal))
     # Unlike a projection, a generator is not copied into later filters, so texts parse once.
-    parsed = rows.withColumn("_record", F.explode(F.transform(F.array(elements), _only_object)))
+    parsed = rows.withColumn("_record", F.explode(sealed))
 
     fields = {name: F.col(f"_record.{name}") for name in schema.names}
     for name in texts:
@@ -42,6 +45,6 @@ def json_records(rows: DataFrame, text: Column, schema: StructType) -> DataFrame
     return decode_json(rows, text, schema).where("is_record").drop("is_record")
 
 
-def _only_object(elements: Column) -> Column:
-    is_complete = (F.array_size(elements) == 2) & F.get(elements, 1).isNull()
+def _only_object(elements: Column, seal: Column) -> Column:
+    is_complete = (F.array_size(elements) == 2) & (F.get(elements, 1)["_seal"] == seal)
     return F.when(is_complete, F.get(elements, 0))

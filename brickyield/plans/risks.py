@@ -4,7 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import VariantType
+from pyspark.sql.types import ArrayType, VariantType
 
 from brickyield.functions import hazards
 from brickyield.functions.times import day_of
@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 OUTCOMES_WORST_FIRST = ("error", "no_data", "ok")
 
-_ENTRIES = "array<struct<libelle_risque_long: string, classement_sismique: variant>>"
+_ENTRY = record(libelle_risque_long=VariantType(), classement_sismique=VariantType())
 _RUN_AND_COMMUNE = ("run_ts", "code_insee")
 
 
@@ -32,12 +32,13 @@ def read_responses(responses: DataFrame) -> DataFrame:
     data is absent, null or empty. Everything else is an 'error', and none stops the job.
     """
     body = F.when(F.col("status") == 200, F.col("body"))
-    decoded = decode_json(responses, body, record(data=VariantType()))
-    decoded = decoded.withColumn("entries", F.col("data").try_cast(_ENTRIES))
+    decoded = decode_json(responses, body, record(data=ArrayType(_ENTRY)))
 
-    data, entries = F.col("data"), F.col("entries")
+    entries = F.col("data")
     is_ok = (F.array_size(entries) > 0) & F.forall(entries, lambda entry: entry.isNotNull())
-    is_empty = data.isNull() | F.is_variant_null(data) | (F.array_size(entries) == 0)
+    # Mistyped data decodes to null as well, so only the body can tell that there is none.
+    is_absent = F.get_json_object("body", "$.data").isNull()
+    is_empty = F.coalesce(F.array_size(entries) == 0, is_absent)
     outcome = F.when(is_ok, "ok").when(F.col("is_record") & is_empty, "no_data").otherwise("error")
 
     # A variant forgets whether a number was written 3 or 3.0, so doubtful ones are read again.

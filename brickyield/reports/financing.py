@@ -89,7 +89,7 @@ def yearly_schedules(
 
     Balances have a closed form, so years are computed independently of each other.
     """
-    known = stored_rates.dropna(subset=["date_valeur", "taux_interet_moyen"])
+    known = stored_rates.where(F.isnotnull("date_valeur") & F.isnotnull("taux_interet_moyen"))
     rates = known.groupBy("date_valeur").agg(F.max_by("taux_interet_moyen", "id").alias("rate_pct"))
     price, rate_pct = F.col("prix_acquisition"), finance.rate_or_default(F.col("rate_pct"), terms)
     loans = as_of_join(

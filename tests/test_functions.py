@@ -1,6 +1,7 @@
 """Column expressions: rounding, times, quality rules and page extraction."""
 
 import math
+import time
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -10,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from brickyield.functions import listing, numbers, times
-from brickyield.functions.rate_page import scraped_index
+from brickyield.functions.rate_page import _index_cell_text, scraped_index
 from tests.builders import at, rate_page, uuid
 
 NEAR_TIES = st.integers(-(10**9), 10**9).map(lambda cents: (cents + 0.5) / 100)
@@ -117,6 +118,13 @@ def test_fingerprints_tell_null_from_empty_and_one_field_from_another(tables):
     assert rows.select(listing.fingerprint("a", "b")).distinct().count() == 4
 
 
+@pytest.mark.parametrize("unit", ["<br><b>x</b>", "<p><b>x</b>", "<i>x</u>"])
+def test_a_megabyte_of_unclosed_tags_parses_in_linear_time(unit):
+    start = time.process_time()
+    assert _index_cell_text(unit * (10**6 // len(unit)) + rate_page("2")) == "2"
+    assert time.process_time() - start < 6
+
+
 def test_index_extraction(check):
     # The pages are made up, the broken ones on purpose.
     decoy = rate_page("9")
