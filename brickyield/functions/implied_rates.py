@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from brickyield.assumptions import STANDARD, Assumptions
 
 _MAX_STEPS = 100
+# Rounding can keep a residual from reaching its tolerance, but never this far from it.
+_ACCEPTED_RESIDUAL = 1e-9
 
 # Lets executors run the solvers without having the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -81,6 +83,8 @@ def _secant(
         if not is_open.any():
             break
         old_x, old_y, x = x, y, np.where(is_open, x - y * (x - old_x) / (y - old_y), x)
+    if unsolved := np.count_nonzero(np.abs(residual(x)) > _ACCEPTED_RESIDUAL):
+        raise ArithmeticError(f"The rate of {unsolved} rows did not converge")
     return x
 
 

@@ -1,28 +1,28 @@
 """Scoring listings by how unlike ordinary adverts they are.
 
 Each signal sets one part of an advert against another, such as its price against its commune.
-The histogram of every signal is learned from all listings, and a listing's score adds up how
-rare its bins are: the histogram-based outlier score of Goldstein and Dengel (2012). It needs no
-labels, and the largest term explains the score.
+The histogram of every signal is learned from the valid listings, and a listing's score combines
+how rare its bins are, after the histogram-based outlier score of Goldstein and Dengel (2012). It
+needs no labels, and the largest term explains the score.
 """
 
-from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.functions.listing import description_words, log_price_per_m2
+from brickyield.functions.listing import description_words, is_valid, log_price_per_m2
 from brickyield.functions.numbers import clamp, is_finite
-from brickyield.models.features import VOCABULARY_SIZE
 from brickyield.models.price import MarketLevels, commune_traits
+from brickyield.operators.joins import lookup_join
 from brickyield.registry import query
 from brickyield.selections import valid_listings
-from brickyield.sources.scratch import materialize
+from brickyield.sources.scratch import materialize, materialized
 from brickyield.sources.tables import on_all_cores, read_tables
 
 SUSPECT_SHARE = 0.01
 
 _OUTERMOST_BIN = 30
-_MISSING_BIN = _OUTERMOST_BIN + 1
+# A wrong price misleads an investor more than any other oddity of the same rarity.
+_WEIGHTS = {"price_for_commune": 2.0}
 _MIN_WORD_LENGTH = 4
 _MIN_WORD_SHARE = 0.005
 _STATED_SURFACE = r"([0-9]+)(?:[.,][0-9]+)?\h*m[²2]"
@@ -34,74 +34,82 @@ def anomaly_scores(
 ) -> DataFrame:
     """Score every listing, valid or not.
 
-    `anomaly_score` is 0 for an advert that is typical in every way and grows by 1 each time it
-    is e times rarer. `main_signal` names its rarest trait, and `is_suspect` marks about the
-    `suspect_share` of highest scores.
+    `anomaly_score` is 0 for an advert that is typical in every way. It is the length of the
+    vector of its traits' rarities, so one striking trait outweighs many mild ones, and a missing
+    field counts for nothing. `main_signal` names the largest. `is_suspect` marks about the
+    `suspect_share` of highest scores among valid listings; the quality rules already reject the
+    others, which `is_valid` tells apart.
     """
     levels = MarketLevels.fit(valid_listings(listings), commune_traits(locations))
     names = locations.select("code_insee", F.col("ville").alias("official_name"))
-    worded = _with_rare_words(on_all_cores(listings))
+    worded = on_all_cores(listings).join(_rare_word_shares(listings), "seq", "left")
     placed = levels.attach(worded).join(names, "code_insee", "left")
-    signals = _signals()
-    binned = materialize(placed.withColumns(signals).select(*_SHOWN_FIELDS, *signals))
+    signals, shown = _signals(), [*_SHOWN_FIELDS, "is_valid"]
+    binned = placed.withColumns({**signals, "is_valid": is_valid()}).select(*shown, *signals)
+    binned = materialize(binned)
+    valid = binned.where("is_valid")
 
-    rarities = _rarities(binned, list(signals))
-    score = sum(rarities.values())
+    rarities = _rarities(valid, list(signals))
+    score = F.sqrt(sum(rarity**2 for rarity in rarities.values()))
     named = (F.struct(rarity, F.lit(name).alias("signal")) for name, rarity in rarities.items())
-    (threshold,) = binned.agg(F.percentile_approx(score, 1 - suspect_share)).first()
+    (threshold,) = valid.agg(F.percentile_approx(score, 1 - suspect_share)).first()
     return binned.select(
-        *_SHOWN_FIELDS,
+        *shown,
         score.alias("anomaly_score"),
         F.when(score > 0, F.greatest(*named)["signal"]).alias("main_signal"),
-        (score > F.lit(threshold)).alias("is_suspect"),
+        (F.col("is_valid") & (score > F.lit(threshold))).alias("is_suspect"),
     )
 
 
 def _signals() -> dict[str, Column]:
-    stated = F.regexp_extract("description", _STATED_SURFACE, 1).try_cast("double")
+    def distance(stated: Column) -> Column:
+        return F.abs(F.log(stated.try_cast("double")) - F.log("surface"))
+
+    stated_surfaces = F.regexp_extract_all("description", F.lit(_STATED_SURFACE))
     is_misnamed = F.lower(F.trim("ville")) != F.lower("official_name")
-    rare_share = F.try_divide(F.array_size("rare_words"), F.array_size("words"))
     return {
         "price_for_commune": _bin(log_price_per_m2() - F.col("level"), 0.25),
         "size": _bin(F.log("surface"), 0.5),
         "surface_per_room": _bin(F.log("surface") - F.log("nb_pieces"), 0.35),
-        "surface_in_text": _bin(F.log(stated) - F.log("surface"), 0.25),
+        "surface_in_text": _bin(F.array_min(F.transform(stated_surfaces, distance)), 0.25),
         "commune_name": _bin(is_misnamed.cast("double"), 1.0),
         "text_length": _bin(F.log1p(F.length("description")), 0.5),
-        "wording": _bin(rare_share, 0.2),
+        "wording": _bin(F.col("rare_share"), 0.2),
     }
 
 
 def _bin(value: Column, width: float) -> Column:
     nearest = clamp(F.rint(value / width), -_OUTERMOST_BIN, _OUTERMOST_BIN)
-    return F.when(is_finite(value), nearest).otherwise(_MISSING_BIN).cast("int")
+    return F.when(is_finite(value), nearest).cast("int")
 
 
-def _with_rare_words(listings: DataFrame) -> DataFrame:
-    """Add each description's `words` and, as `rare_words`, those outside the common vocabulary."""
-    words = description_words(_MIN_WORD_LENGTH)
-    usage = listings.select(F.explode(words).alias("word")).groupBy("word").count()
-    most_used = usage.orderBy(F.desc("count"), "word").take(VOCABULARY_SIZE)
-    common = [word for word, count in most_used if count >= _MIN_WORD_SHARE * most_used[0][1]]
-    remover = StopWordsRemover(
-        inputCol="words", outputCol="rare_words", stopWords=common, caseSensitive=True
-    )
-    return remover.transform(listings.withColumn("words", words))
+def _rare_word_shares(listings: DataFrame) -> DataFrame:
+    """For each `seq` with words, the `rare_share` of them that few valid listings use."""
+    words = description_words(_MIN_WORD_LENGTH).alias("words")
+    worded = on_all_cores(listings).select("seq", is_valid().alias("is_valid"), words)
+    with materialized(worded) as texts:
+        uses = texts.withColumn("word", F.explode("words"))
+        usage = uses.where("is_valid").groupBy("word").count()
+        common = usage.where(F.col("count") >= _MIN_WORD_SHARE * usage.agg(F.max("count")).scalar())
+        rare_share = F.avg(F.isnull("count").cast("int")).alias("rare_share")
+        return materialize(lookup_join(uses, common, ["word"]).groupBy("seq").agg(rare_share))
 
 
 def _rarities(binned: DataFrame, signals: list[str]) -> dict[str, Column]:
-    """For each signal, the logarithm of how much rarer a row's bin is than the fullest bin.
+    """For each signal, the weighted logarithm of how much rarer a row's bin is than the fullest.
 
-    A signal has at most 62 bins, so its histogram is small enough to become a literal.
+    A signal has at most 61 bins, so its histogram is small enough to become a literal.
     """
-    counts = binned.unpivot([], signals, "signal", "bin").groupBy("signal", "bin").count()
-    histograms = {name: [1] * (_OUTERMOST_BIN + _MISSING_BIN + 1) for name in signals}
+    counts = binned.unpivot([], signals, "signal", "bin").dropna().groupBy("signal", "bin").count()
+    histograms = {name: [1] * (2 * _OUTERMOST_BIN + 1) for name in signals}
     for signal, number, count in counts.collect():
         histograms[signal][number + _OUTERMOST_BIN] = count
-    return {
-        name: F.log(max(histogram) / F.get(F.lit(histogram), F.col(name) + _OUTERMOST_BIN))
-        for name, histogram in histograms.items()
-    }
+
+    def rarity(name: str, histogram: list[int]) -> Column:
+        own = F.get(F.lit(histogram), F.col(name) + _OUTERMOST_BIN)
+        return _WEIGHTS.get(name, 1.0) * F.coalesce(F.log(max(histogram) / own), F.lit(0.0))
+
+    return {name: rarity(name, histogram) for name, histogram in histograms.items()}
 
 
 @query

@@ -11,8 +11,9 @@ from brickyield.functions.numbers import clamp
 from brickyield.functions.times import time_literal
 
 HOLDOUT_START = date(2025, 3, 24)
-VOCABULARY_SIZE = 1024
 
+# Words are hashed into this many slots, which bounds a model's size without dropping any word.
+_WORD_SLOTS = 1 << 20
 _MIN_WORD_LENGTH = 3
 _MAX_ROOMS = 8
 _SIZE_BANDS_PER_DOUBLING = 2
@@ -30,9 +31,13 @@ def labelled(**attributes: Column) -> Column:
 
 
 def listing_tokens(**attributes: Column) -> Column:
-    """The words of a listing's description, its size band, its rooms and further attributes."""
+    """The hashed words of a listing's description, its size band, rooms and further attributes.
+
+    Attributes are not hashed, so no word can share a feature with one.
+    """
+    words = description_words(_MIN_WORD_LENGTH)
     return F.concat(
-        description_words(_MIN_WORD_LENGTH),
+        F.transform(words, lambda word: F.pmod(F.xxhash64(word), _WORD_SLOTS).cast("string")),
         labelled(
             size=F.floor(F.log2("surface") * _SIZE_BANDS_PER_DOUBLING),
             rooms=clamp(F.col("nb_pieces"), 0, _MAX_ROOMS),
@@ -42,7 +47,6 @@ def listing_tokens(**attributes: Column) -> Column:
 
 
 def token_vectorizer() -> CountVectorizer:
-    """Turns `tokens` into `features`: one indicator for each of the most common tokens."""
-    return CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-    )
+    """Turns `tokens` into `features`: one indicator for every token seen in training."""
+    unlimited = 2**31 - 1
+    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=unlimited, binary=True)

@@ -8,6 +8,7 @@ import logging
 from datetime import date, timedelta
 from statistics import median
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +21,7 @@ from brickyield.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
 
-PATTERN_WEEKS = 8
-SHARE_HALF_LIFE_DAYS = 28
+HALF_LIFE_DAYS = 28
 
 
 def daily_counts(listings: DataFrame, locations: DataFrame) -> DataFrame:
@@ -34,31 +34,48 @@ def daily_counts(listings: DataFrame, locations: DataFrame) -> DataFrame:
 def forecast_week(counts: DataFrame, first_day: date) -> DataFrame:
     """The `forecast_count` of each department for seven days, from the counts before them."""
     past = counts.withColumn("age", F.datediff(F.lit(first_day), "date_jour")).where("age > 0")
-    weight = F.col("n") * F.pow(0.5, F.col("age") / SHARE_HALF_LIFE_DAYS)
+    weight = F.col("n") * F.pow(0.5, F.col("age") / HALF_LIFE_DAYS)
     departments = past.groupBy("departement").agg(F.sum(weight).alias("weight"))
     share = F.try_divide("weight", past.agg(F.sum(weight)).scalar())
 
     week = F.sequence(F.lit(first_day), F.lit(first_day + timedelta(days=6)))
     days = departments.withColumn("date_jour", F.explode(week))
-    volume = F.get(F.lit(_national_volumes(past)), F.weekday("date_jour"))
+    volume = F.get(F.lit(_national_volumes(past)), F.datediff("date_jour", F.lit(first_day)))
     expected = F.coalesce(share * volume, F.lit(0.0))
     return days.select("departement", "date_jour", expected.alias("forecast_count"))
 
 
 def _national_volumes(past: DataFrame) -> list[float]:
-    """The counts to expect from Monday to Sunday: the usual pattern at last week's level.
+    """The counts to expect on each of the next seven days.
 
-    Medians keep a day with an outage from dragging either down.
+    They are the usual pattern, scaled to last week's level if that would have given the better
+    forecast of last week itself.
     """
-    recent = past.where(F.col("age") <= 7 * PATTERN_WEEKS)
-    totals = recent.groupBy("age", F.weekday("date_jour")).agg(F.sum("n"))
-    days = [(weekday, count) for _, weekday, count in sorted(totals.collect())]
-    if not days:
+    totals = dict(past.groupBy("age").agg(F.sum("n")).collect())
+    earlier = {age - 7: count for age, count in totals.items() if age > 7}
+
+    def last_week_s_error(follows_level: bool) -> float:
+        expected = dict(zip(range(7, 0, -1), _next_week(earlier, follows_level)))
+        return sum(abs(expected[age] - count) for age, count in totals.items() if age <= 7)
+
+    return _next_week(totals, min((False, True), key=last_week_s_error))
+
+
+def _next_week(totals: dict[int, int], follows_level: bool) -> list[float]:
+    """Seven days from the counts of all earlier ones, by age. Medians pass over outages."""
+    if not totals:
         return [0.0] * 7
-    everyday = [count for _, count in days]
-    usual = [median([n for day, n in days if day == weekday] or everyday) for weekday in range(7)]
-    level = median(count / usual[weekday] for weekday, count in days[:7])
-    return [level * count for count in usual]
+    weekdays = ({age: n for age, n in totals.items() if -age % 7 == day} for day in range(7))
+    usual = [_recent_median(same_weekday or totals) for same_weekday in weekdays]
+    level = median(totals[age] / usual[-age % 7] for age in sorted(totals)[:7])
+    return [count * (level if follows_level else 1) for count in usual]
+
+
+def _recent_median(totals: dict[int, int]) -> float:
+    """The interpolated median of counts, each weighing less the older it is."""
+    counts, ages = np.array(sorted((count, age) for age, count in totals.items())).T
+    weights = 0.5 ** ((ages - ages.min()) / HALF_LIFE_DAYS)
+    return float(np.interp(weights.sum() / 2, weights.cumsum() - weights / 2, counts))
 
 
 def backtest(counts: DataFrame, first_day: date) -> tuple[DataFrame, dict[str, float | None]]:

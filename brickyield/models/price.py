@@ -12,7 +12,7 @@ from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import GeneralizedLinearRegression
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,8 @@ UNTRAINED_PRICE_PER_M2 = 3000.0
 _PRIOR_LISTINGS = 1.0
 _MAX_LOG_DISTANCE_FROM_MEDIAN = 1.6
 _MAX_LOG_PREMIUM = 0.6
-_RIDGE_PENALTY = 0.001
+# The penalty is fixed rather than per listing, so that a word counts however rare it is.
+_RIDGE_PENALTY = 1.0
 
 
 def commune_traits(locations: DataFrame, risks: DataFrame | None = None) -> DataFrame:
@@ -95,7 +96,7 @@ class PriceModel:
 
     @classmethod
     def fit(cls, listings: DataFrame, communes: DataFrame) -> "PriceModel":
-        """Learn from valid listings and from `commune_traits`, in a fixed number of passes."""
+        """Learn from valid listings and from `commune_traits`."""
         levels = MarketLevels.fit(listings, communes)
         if not levels.n_listings:
             no_premium = SQLTransformer(statement="SELECT *, 0D AS premium FROM __THIS__")
@@ -103,7 +104,12 @@ class PriceModel:
 
         premium = clamp(log_price_per_m2() - F.col("level"), -_MAX_LOG_PREMIUM, _MAX_LOG_PREMIUM)
         examples = levels.attach(on_all_cores(listings)).select(_tokens(), premium.alias("label"))
-        ridge = GeneralizedLinearRegression(predictionCol="premium", regParam=_RIDGE_PENALTY)
+        # Spark solves the normal equations for few features and uses L-BFGS for any more.
+        ridge = LinearRegression(
+            predictionCol="premium",
+            regParam=_RIDGE_PENALTY / levels.n_listings,
+            standardization=False,
+        )
         with materialized(examples) as tokenized:
             return cls(levels, Pipeline(stages=[features.token_vectorizer(), ridge]).fit(tokenized))
 

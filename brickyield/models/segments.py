@@ -1,5 +1,7 @@
 """Market segments of communes, by k-means."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +14,8 @@ from brickyield.selections import located_listings
 from brickyield.sources.scratch import materialize
 from brickyield.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 MIN_LISTINGS = 5
 PROFILE_FEATURES = ("prix_m2_median", "surface_moyenne", "share_f_g")
 
@@ -35,7 +39,11 @@ def commune_profiles(listings: DataFrame) -> DataFrame:
 
 
 def with_segments(profiles: DataFrame, count: int = 5) -> DataFrame:
-    """Add each commune's `segment`. Features weigh the same, and constant ones nothing."""
+    """Add each commune's `segment`. Features weigh the same, and constant ones nothing.
+
+    The share of variance that the segments leave unexplained is logged, as a warning if no start
+    of k-means brought it under 48%.
+    """
     profiles = materialize(profiles)
     n_communes, *spreads = profiles.agg(F.count("*"), *map(F.stddev_pop, PROFILE_FEATURES)).first()
     scaled = {
@@ -48,7 +56,11 @@ def with_segments(profiles: DataFrame, count: int = 5) -> DataFrame:
 
     assembler = VectorAssembler(inputCols=list(scaled), outputCol="features")
     points = assembler.transform(profiles.withColumns(scaled))
-    model = _best_start(points, count, _GOOD_UNEXPLAINED_SHARE * n_communes * len(scaled))
+    variance = n_communes * len(scaled)
+    model = _best_start(points, count, _GOOD_UNEXPLAINED_SHARE * variance)
+    unexplained = model.summary.trainingCost / variance
+    level = logging.INFO if unexplained <= _GOOD_UNEXPLAINED_SHARE else logging.WARNING
+    log.log(level, "Segments leave %.0f%% of the variance unexplained", 100 * unexplained)
     return model.transform(points).select(*profiles.columns, "segment")
 
 

@@ -1,11 +1,14 @@
 """The models beat their baselines on held-out data, and never look at it."""
 
 import math
+from itertools import product
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from brickyield.functions.listing import is_valid
 from brickyield.models import anomalies, energy, features, forecast, price, segments
 from brickyield.sources.tables import read_table
 from tests.builders import COMMUNE, at, listing, rows_of
@@ -64,6 +67,27 @@ def test_energy_model_with_only_some_classes(tables):
     assert rows_of(predictions, "seq", "predicted_class") == [(6, "C"), (7, "G")]
 
 
+def test_a_rare_word_decides_among_thousands_of_common_ones(tables):
+    common = ["".join(letters) for letters in product(ascii_lowercase[:18], repeat=3)]
+    taught = [(" ".join(common[n % 20 :: 20]), "CG"[n // 20 % 2], 2e5) for n in range(240)]
+    taught += [("pompe", "C", 3e5), ("convecteurs", "G", 1.4e5)] * 8
+    rows = [listing(1, run_ts=at(-999), description=t, dpe=d, price=p) for t, d, p in taught]
+    listings = tables("listings", *(listing(2, description=t) for t, *_ in taught[-2:]), *rows)
+    assert len(common) > 5000
+
+    classes, _ = energy.predict_energy_classes(listings)
+    assert rows_of(classes, "seq", "predicted_class") == [(1, "C"), (2, "G")]
+    prices, _ = price.predict_later_prices(listings, price.commune_traits(tables("dim_location")))
+    predicted = dict(rows_of(prices, "seq", "predicted_price"))
+    assert predicted[1] > 2.25e5 and predicted[2] < 1.8e5
+
+
+def test_segments_say_so_when_they_explain_little(tables, caplog):
+    columns = ", ".join(f"{name} double" for name in segments.PROFILE_FEATURES)
+    segments.with_segments(tables.of(columns, *product((0.0, 1.0), repeat=3)).coalesce(1), count=2)
+    assert "% of the variance unexplained" in caplog.text
+
+
 def test_segments_are_compact(spark, data_dir):
     communes = segments.commune_segments(spark, data_dir).toPandas()
     raw = communes[list(segments.PROFILE_FEATURES)]
@@ -92,6 +116,27 @@ def test_forecast(listings, locations):
     assert rows_of(blind, "forecast_count") == pytest.approx(rows_of(compared, "forecast_count"))
 
 
+def test_the_weekly_pattern_draws_on_all_history(tables):
+    # Sundays were last collected more than a year ago.
+    days = [("01", at(-24 * age).date(), 100) for age in range(1, 400) if age % 7]
+    days += [("01", at(-24 * 7 * weeks).date(), 10) for weeks in (55, 56)]
+    counts = tables.of("departement string, date_jour date, n long", *days)
+    week = forecast.forecast_week(counts, at(0).date())
+    assert [n for _, n in rows_of(week, "date_jour", "forecast_count")] == pytest.approx([10] + [100] * 6)
+
+
+def test_tenfold_prices_among_real_adverts_rank_above_nearly_all_others(listings, locations):
+    is_planted = is_valid() & (F.col("seq") % 211 == 0) & (F.col("price") <= 5e5)
+    planted = rows_of(listings.where(is_planted), "seq")
+    dearer = listings.withColumn("price", F.col("price") * F.when(is_planted, 10).otherwise(1))
+    scores = anomalies.anomaly_scores(dearer, locations).toPandas().set_index("seq")
+
+    ordinary = scores[scores.is_valid].drop(planted).anomaly_score
+    assert len(planted) >= 20
+    assert (scores.anomaly_score[planted] > ordinary.quantile(0.97)).mean() >= 0.9
+    assert not scores[~scores.is_valid].is_suspect.any()
+
+
 def test_planted_oddities_score_highest_and_are_explained(tables):
     def advert(number, **oddity):
         surface = 45 + number % 10
@@ -111,6 +156,6 @@ def test_planted_oddities_score_highest_and_are_explained(tables):
     locations = tables("dim_location", {"code_insee": COMMUNE, "ville": "Ici"})
     scores = anomalies.anomaly_scores(tables("listings", *rows, {"price": math.nan}), locations)
 
-    *planted, blank = rows_of(scores.where("is_suspect"), "seq", "main_signal")
-    assert planted == list(enumerate(oddities, start=1))
-    assert blank[0] == scores.count() == len(rows) + 1
+    suspects = rows_of(scores.where("is_suspect"), "seq", "main_signal")
+    assert suspects == list(enumerate(oddities, start=1))
+    assert rows_of(scores.where("NOT is_valid"), "seq") == [scores.count()] == [len(rows) + 1]
