@@ -9,16 +9,19 @@ Keys of normal size stay whole, and every row is shuffled once. The sketch only
 layout; results never depend on it.
 """
 
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _MIN_BLOCKS = 32
 _MAX_BLOCKS = 4096
 _SKETCH_ENTRIES_PER_BLOCK = 16
+_SKETCHES_PER_MERGE = 64
 
 Fold = Callable[[Column], Column]
 
@@ -137,21 +140,40 @@ class OrderedGroups:
 
 
 def _sketch(rows: DataFrame) -> tuple[list[int], list[float]]:
-    """The keys that outgrow a block and the quantiles of `position`; at most 4096 of each."""
+    """The keys that outgrow a block and the quantiles of `position`; at most 4096 of each.
+
+    No task merges more than 64 sketches, and at most 64 results are combined here.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(max(partitions, _MIN_BLOCKS), _MAX_BLOCKS)
     entries = blocks * _SKETCH_ENTRIES_PER_BLOCK
     shares = F.expr(f"array({', '.join(f'{step / blocks!r}D' for step in range(1, blocks))})")
-    total, frequent, cuts = (
+    summaries = (
         rows.coalesce(_MAX_BLOCKS)
+        .withColumn("merger", F.floor(F.spark_partition_id() / _SKETCHES_PER_MERGE))
+        .groupBy("merger")
         .agg(
             F.count("*"),
-            F.expr(f"approx_top_k(key, {blocks}, {entries})"),
+            F.expr(f"approx_top_k(key, {2 * blocks}, {entries})"),
             F.percentile_approx("position", shares, entries),
         )
-        .first()
     )
-    return [key for key, count in frequent if count * blocks > total], sorted(set(cuts or []))
+    total, frequent, weights = 0, Counter(), Counter()
+    for _, count, keys, quantiles in summaries.collect():
+        total += count
+        frequent.update(dict(keys))
+        for position in quantiles or []:
+            weights[position] += count
+    hot_keys = [key for key, count in frequent.items() if count * blocks > total]
+    return hot_keys, _weighted_quantiles(weights, blocks)
+
+
+def _weighted_quantiles(weights: Counter, blocks: int) -> list[float]:
+    if len(weights) < blocks:
+        return sorted(weights)
+    shares = np.arange(1, blocks) / blocks
+    cuts = np.quantile(list(weights), shares, method="inverted_cdf", weights=list(weights.values()))
+    return np.unique(cuts).tolist()
 
 
 def _bisect(cuts: list[float], value: Column) -> Column:

@@ -69,6 +69,12 @@ def test_no_window_holds_more_than_a_small_share_of_the_rows(skewed, order):
     assert max(rows_of(sizes, "count")) < skewed.count() / 25
 
 
+def test_sketches_of_many_tasks_combine_to_the_same_layout(skewed):
+    groups = OrderedGroups.measure(skewed.repartition(140), ["key"], ["seq"])
+    sizes = skewed.groupBy("key", F.when(groups.is_hot, groups.block)).count()
+    assert max(rows_of(sizes, "count")) < skewed.count() / 25
+
+
 def test_order_statistics_are_exact(skewed):
     rows = skewed.dropna(subset="value")
     summary = ranks.value_distribution(rows, ["key"], "value").groupBy("key")
@@ -143,5 +149,6 @@ def test_only_one_well_formed_object_is_a_record(tables):
     # Broken on purpose.
     texts = ['{"i": 1', '{"i": 1} x', '{"i": 1}{}', '{"i": 1},{}', '{"i": 1}]', '{"i": 1,}']
     texts += ["{'i': 1}", '{"d": NaN}', '{"i": "x", "s": "a', '[{"i": 1}]', "null", "5", "", None]
+    texts += ['{"i": 1},null] junk', '{"i": 1},{}] junk', '{"i": 1},{"_seal": 0}] junk']
     decoded = decode_json(tables.of("t string", *((text,) for text in texts)), F.col("t"), RECORD)
     assert decoded.collect() == [(text, None, None, None, None, False) for text in texts]
