@@ -1,19 +1,20 @@
 """The command line.
 
 Commands that take a ROOT share one layout under it: `warehouse`, `batches`, `topics`,
-`set_aside`, `current_listings` and `streams`.
+`published`, `set_aside`, `current_listings` and `streams`.
 """
 
 import inspect
 import json
 import logging
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+from brickyield.errors import DataQualityError
 from brickyield.plans.feeds import Feeds
 from brickyield.plans.file_enrichment import enrich_files
 from brickyield.plans.hourly import RAW_TABLES, HourlyJob
@@ -37,28 +38,33 @@ Command = Callable[[SparkSession, Namespace], None]
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Wrong arguments end the process before Spark starts."""
+    """Run one command. Wrong arguments exit with 2 before Spark starts, refused data with 1."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
-    arguments.command(build_session(), arguments)
+    try:
+        arguments.command(build_session(), arguments)
+    except DataQualityError as error:
+        raise SystemExit(f"brickyield: {error}") from error
 
 
 def _init(spark: SparkSession, args: Namespace) -> None:
     """Create the warehouse tables that are absent and insert their starting rows."""
     warehouse = _warehouse(spark, args)
-    warehouse.create(args.database)
     if args.seed_from:
         warehouse.seed(*read_tables(spark, args.seed_from, *SEEDED_TABLES))
     else:
         warehouse.seed(*starter_rows(spark, date.today()))
+    warehouse.create(args.database)
 
 
 def _hourly(spark: SparkSession, args: Namespace) -> None:
     """Validate, publish, stage, enrich and load one run, a range of runs or all of them."""
     job = HourlyJob(spark, args.root, _broker(spark, args))
     inputs = read_tables(spark, args.data_dir, *RAW_TABLES)
-    job.run(*inputs, args.run or args.first, args.run or args.last).orderBy("run_ts").show()
+    report = job.run(*inputs, args.run or args.first, args.run or args.last, args.strict)
+    report.orderBy("run_ts").show()
+    _warehouse(spark, args).create(args.database)
 
 
 def _enrich(spark: SparkSession, args: Namespace) -> None:
@@ -72,12 +78,14 @@ def _load(spark: SparkSession, args: Namespace) -> None:
     folders = BatchFolders(spark, f"{args.root}/batches")
     rows = results_or_fallback(*folders.read(ENRICHED, LISTINGS, RATES, batch_id=args.batch))
     load_results(rows, _warehouse(spark, args).table("fact_listings"), folders)
+    _warehouse(spark, args).create(args.database)
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> None:
-    """Bring rates, homes, risks, market trends and current adverts up to date."""
+    """Bring rates, communes, homes, risks, market trends and current adverts up to date."""
     feeds, warehouse = Feeds.read(spark, args.data_dir), _warehouse(spark, args)
     dimensions.append_new_rate_days(warehouse.table("ref_taux"), feeds.rates)
+    dimensions.add_new_communes(warehouse.table("dim_location"), feeds.listings)
     dimensions.add_new_properties(warehouse.table("dim_properties"), feeds.listings)
     dimensions.merge_latest_risks(warehouse.table("ref_georisques"), feeds.risks)
     rebuild_trends(warehouse.table("agg_market_trends"), feeds.listings)
@@ -108,7 +116,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     subscription = Subscription(group=args.group, start=args.start, limit=args.limit)
     live = LiveInputs(_broker(spark, args), subscription, args.data_dir, _warehouse(spark, args))
     folder = f"{args.root}/streams/{args.job}/{args.group}"
-    SERVICES[args.job](live, StreamJob(spark, folder, args.interval))
+    SERVICES[args.job](live, StreamJob(spark, folder, args.interval, args.limit, args.any_order))
     print(f"Caught up; progress and output are in {folder}")
 
 
@@ -127,10 +135,23 @@ def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
 
 def _broker(spark: SparkSession, args: Namespace) -> Broker:
     if args.kafka:
-        return KafkaBroker(spark, args.kafka)
+        return KafkaBroker(spark, args.kafka, dict(args.kafka_option))
     return FolderBroker(spark, f"{args.root}/topics")
 
 
+def _kafka_option(text: str) -> tuple[str, str]:
+    name, has_value, value = text.partition("=")
+    if not has_value:
+        raise ArgumentTypeError("expected NAME=VALUE")
+    return f"kafka.{name}", value
+
+
+def _positive(text: str) -> int:
+    if int(text) < 1:
+        raise ArgumentTypeError("expected a number above 0")
+    return int(text)
+
+
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment.astimezone(UTC).replace(tzinfo=None) if moment.tzinfo else moment
@@ -155,13 +176,15 @@ def _parser() -> ArgumentParser:
     hourly.add_argument("--run", type=_utc_time, help="the only run, such as 2025-03-03T14:00")
     hourly.add_argument("--first", type=_utc_time, help="the first run of a range")
     hourly.add_argument("--last", type=_utc_time, help="the last run of a range")
+    hourly.add_argument("--strict", action="store_true", help="fail on inconsistent rates")
 
     enrich = add("enrich", _enrich, "listings", "risks", "rates", "output")
     enrich.add_argument("--multiline-rates", action="store_true", help="one rate object per file")
 
-    add("load", _load, "root").add_argument("--batch", default="", help="only this batch id")
+    load = add("load", _load, "root")
+    load.add_argument("--batch", default="", help="only this batch id")
     refresh = add("refresh", _refresh, "data_dir", "root")
-    for upkeep in (init, refresh, add("reprice", _reprice, "data_dir", "root")):
+    for upkeep in (init, hourly, load, refresh, add("reprice", _reprice, "data_dir", "root")):
         upkeep.add_argument("--database", default="brickyield", help="name in Spark's catalog")
 
     deliver = add("deliver", _deliver, "root", "jdbc_url")
@@ -172,10 +195,19 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=SERVICES, metavar="JOB", help="one of %(choices)s")
     stream.add_argument("--group", default="default", help="a new group starts afresh")
     stream.add_argument("--start", choices=("earliest", "latest"), default="earliest")
-    stream.add_argument("--limit", type=int, help="most messages or files per increment")
+    stream.add_argument("--limit", type=_positive, help="most messages or rows per increment")
+    stream.add_argument("--any-order", action="store_true", help="accept backfilled rows")
     stream.add_argument("--interval", help="keep running at this pace, such as '1 hour'")
     for messaging in (hourly, stream):
         messaging.add_argument("--kafka", metavar="SERVERS", help="instead of ROOT/topics")
+        messaging.add_argument(
+            "--kafka-option",
+            type=_kafka_option,
+            action="append",
+            default=[],
+            metavar="NAME=VALUE",
+            help="a setting of Kafka's client, such as retries=5",
+        )
 
     query = add("query", _query, "data_dir")
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")

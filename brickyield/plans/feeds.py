@@ -2,12 +2,18 @@
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from brickyield.functions.listing import is_valid
 from brickyield.operators.sets import union_all
 from brickyield.selections import valid_listings
+from brickyield.sources.batch_folders import LISTINGS, RATES, RISKS
+from brickyield.sources.scratch import pinned
 from brickyield.sources.tables import read_tables
 
+FEED_NAMES = (LISTINGS, RISKS, RATES)
+
 
 class Feeds(NamedTuple):
     """Listing, risk and rate records, each with its arrival number `seq` and its `run_ts`."""
@@ -25,6 +31,27 @@ class Feeds(NamedTuple):
         """The same feeds without the listings that fail the quality rules."""
         return self._replace(listings=valid_listings(self.listings))
 
+    def sizes(self, **listing_counts: Column) -> DataFrame:
+        """One row per `feed` and `run_ts` that has rows, from which a job plans all its steps.
+
+        `n` counts the records, of listings only the valid ones; they lie from `first_seq` to
+        `last_seq`. The feed's earlier runs hold `n_before` of its `n_total` records. Each of the
+        `listing_counts` is a further condition to count among the listings.
+        """
+        counted = {LISTINGS: {"n": is_valid(), **listing_counts}}
+        rows = union_all(
+            feed.withColumns({"feed": F.lit(name), **counted.get(name, {"n": F.lit(True)})})
+            for name, feed in zip(FEED_NAMES, self)
+        )
+        runs = rows.groupBy("feed", "run_ts").agg(
+            F.min("seq").alias("first_seq"),
+            F.max("seq").alias("last_seq"),
+            *(F.count_if(name).alias(name) for name in counted[LISTINGS]),
+        )
+        feed = Window.partitionBy("feed")
+        before = F.sum("n").over(feed.orderBy("run_ts")) - F.col("n")
+        return pinned(runs.withColumns({"n_before": before, "n_total": F.sum("n").over(feed)}))
+
 
 def distinct_runs(*tables: DataFrame) -> DataFrame:
     """Every `run_ts` that occurs in any of the tables."""

@@ -6,6 +6,7 @@ it finished or was stopped, loses and repeats nothing.
 """
 
 import logging
+from contextlib import ExitStack
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,22 +14,24 @@ from pyspark.sql import functions as F
 
 from brickyield import schemas
 from brickyield.assumptions import STANDARD, Assumptions
+from brickyield.errors import DataQualityError
 from brickyield.functions import listing
-from brickyield.functions.times import batch_id_of, epoch_micros, time_literal
-from brickyield.operators.sets import tally
-from brickyield.plans.enrichment import enrich
+from brickyield.functions.times import epoch_micros, time_literal
+from brickyield.operators.picks import first_per_key
+from brickyield.operators.sets import tally, union_all
+from brickyield.plans.enrichment import enrich, with_figures
 from brickyield.plans.feeds import Feeds, distinct_runs
-from brickyield.plans.file_enrichment import result_records
-from brickyield.plans.loading import OUTCOME_COUNTS, Load
-from brickyield.plans.publishing import publish
+from brickyield.plans.loading import OUTCOME_COUNTS, as_facts
+from brickyield.plans.publishing import PublicationLedger
 from brickyield.plans.rates import run_rates
 from brickyield.plans.risks import best_responses, risk_records
-from brickyield.plans.staging import batch_ids, in_batches, staged_records
+from brickyield.plans.staging import empty_feeds, staged_records, with_file_position
 from brickyield.registry import query
 from brickyield.selections import valid_listings
-from brickyield.sources.batch_folders import ENRICHED, BatchFolders
+from brickyield.session import side_by_side
+from brickyield.sources.batch_folders import ENRICHED, FILE_POSITION, LISTINGS, BatchFolders
 from brickyield.sources.brokers import Broker, FolderBroker
-from brickyield.sources.scratch import materialize, scratch_folder
+from brickyield.sources.scratch import materialized, pinned, scratch_folder
 from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table, read_tables
 from brickyield.warehouse.tables import Warehouse
@@ -47,6 +50,7 @@ class HourlyJob:
         facts: The fact table of the warehouse in `<root>/warehouse`.
         folders: Staged feeds and enriched listings, by batch.
         broker: Where the feeds are published; a folder unless another broker is given.
+        ledger: What each run has published, so that no rerun sends it again.
         set_aside: Listings that were not loaded, whole and with the reason.
     """
 
@@ -60,6 +64,7 @@ class HourlyJob:
         self.facts = Warehouse(spark, f"{root}/warehouse").table("fact_listings")
         self.folders = BatchFolders(spark, f"{root}/batches")
         self.broker = broker or FolderBroker(spark, f"{root}/topics")
+        self.ledger = PublicationLedger(spark, f"{root}/published")
         self.set_aside = ParquetTable(spark, f"{root}/set_aside", _SET_ASIDE, ["seq"])
         self.terms = terms
 
@@ -70,6 +75,7 @@ class HourlyJob:
         pages: DataFrame,
         first_run: datetime | None = None,
         last_run: datetime | None = None,
+        strict: bool = False,
     ) -> DataFrame:
         """Process the runs from `first_run` to `last_run` inclusive; by default all of them.
 
@@ -79,51 +85,77 @@ class HourlyJob:
         Returns:
             One row per run, with `is_consistent` and its input, inserted, failed and ignored
             counts.
+
+        Raises:
+            DataQualityError: In strict mode, before anything is written, for such a run.
         """
         listings, responses, pages = (
             _between(rows, first_run, last_run) for rows in (listings, responses, pages)
         )
-        runs = materialize(run_rates(distinct_runs(listings, responses, pages), pages))
-        risks = materialize(risk_records(best_responses(responses)))
-        feeds = Feeds(
-            valid_listings(listings),
-            risks.withColumnRenamed("response_id", "seq"),
-            runs.where("is_consistent").withColumn("seq", epoch_micros(F.col("run_ts"))),
-        )
-
-        self._set_aside(listings, runs)
-        publish(feeds, self.broker)
-        load = Load.prepare(self._stage_and_enrich(feeds), self.facts.read(), F.col("run_ts"))
-        self.facts.append(load.new_facts)
-
-        batch_id = batch_id_of(F.col("run_ts")).alias("batch_id")
-        batches = runs.select(batch_id, "run_ts", "is_consistent")
-        report = batches.join(load.report(batches), "batch_id")
+        with ExitStack() as scratch:
+            risks, runs = side_by_side(
+                listings.sparkSession,
+                lambda: scratch.enter_context(materialized(_risk_feed(responses))),
+                lambda: pinned(run_rates(distinct_runs(listings, responses, pages), pages)),
+            )
+            if strict and (run := runs.where("NOT is_consistent").orderBy("run_ts").first()):
+                raise DataQualityError(f"Run {run.run_ts} gives a usury rate of {run.taux_usure}%")
+
+            rates = runs.where("is_consistent").withColumn("seq", epoch_micros(F.col("run_ts")))
+            feeds = Feeds(listings, risks, rates)
+            sizes = feeds.sizes(n_failed=listing.is_valid() & listing.key_failure().isNotNull())
+            side_by_side(
+                listings.sparkSession,
+                lambda: self._stage_and_enrich(feeds.validated(), sizes),
+                lambda: self.ledger.publish(feeds.validated(), sizes, self.broker),
+                lambda: self._set_aside(listings, runs, sizes),
+            )
+        report = pinned(_report(runs, sizes, self._load(listings, rates)))
         outcomes = {name: F.col(name) for name in OUTCOME_COUNTS}
         log.info("Hourly job: %s", tally(report, failed_runs=~F.col("is_consistent"), **outcomes))
         return report
 
-    def _set_aside(self, listings: DataFrame, runs: DataFrame) -> None:
+    def _set_aside(self, listings: DataFrame, runs: DataFrame, sizes: DataFrame) -> None:
         reason = F.coalesce(
             listing.rejection_reason(),
             listing.key_failure(),
             F.when(~F.col("is_consistent"), "inconsistent_rate"),
         )
         judged = listings.join(runs.select("run_ts", "is_consistent"), "run_ts")
-        self.set_aside.insert_new(judged.withColumn("reason", reason).dropna(subset="reason"))
+        unloaded = judged.withColumn("reason", reason).dropna(subset="reason")
+        own_range = _of_listings(sizes).agg(F.min("first_seq"), F.max("last_seq")).first()
+        self.set_aside.insert_new(unloaded, among=F.col("seq").between(*map(F.lit, own_range)))
 
-    def _stage_and_enrich(self, feeds: Feeds) -> DataFrame:
-        """Fill the batch folders of the runs that have a rate; return their enriched listings."""
+    def _stage_and_enrich(self, feeds: Feeds, sizes: DataFrame) -> None:
+        """Fill the batch folders of the runs that have a rate, reading their listings once."""
         rates = feeds.rates.select("run_ts", "taux_nominal_20ans")
-        listings = feeds.listings.join(rates, "run_ts")
-        risks = feeds.risks.join(rates, "run_ts", "left_semi")
+        sizes = sizes.join(rates, "run_ts", "left_semi")
+        listings = with_file_position(feeds.listings, LISTINGS, sizes).join(rates, "run_ts")
         rate_pct, keys = F.col("taux_nominal_20ans"), ["run_ts", "code_insee"]
-        enriched = enrich(in_batches(listings), feeds.risks, rate_pct, keys, terms=self.terms)
-        results = materialize(enriched)
+        enriched = enrich(listings, feeds.risks, rate_pct, keys, terms=self.terms)
+
+        # A staged listing is its result without the added fields, since nulls are not written.
+        both_feeds = F.explode(F.array(F.lit(LISTINGS), F.lit(ENRICHED)))
+        added = set(schemas.RESULT.names) - set(schemas.LISTING.names)
+        twins = (
+            enriched.withColumn("spark_processed_at", F.current_timestamp())
+            .withColumn("feed", both_feeds)
+            .withColumns({name: F.when(F.col("feed") == ENRICHED, F.col(name)) for name in added})
+            .select(*FILE_POSITION, *schemas.RESULT.names)
+        )
+        records = staged_records(feeds, sizes) | {LISTINGS: twins}
+        results = _of_listings(sizes).withColumn("feed", F.lit(ENRICHED))
+        empty = empty_feeds(sizes.union(results), [*records, ENRICHED])
+        self.folders.write_records(union_all(records.values()), empty)
 
-        inputs = staged_records(Feeds(listings, risks, feeds.rates))
-        self.folders.write({**inputs, ENRICHED: result_records(results)}, batch_ids(rates))
-        return results
+    def _load(self, listings: DataFrame, rates: DataFrame) -> DataFrame:
+        """Insert each id's first loadable listing unless the id is stored; return the new facts."""
+        loadable = valid_listings(listings).where(listing.key_failure().isNull())
+        candidates = as_facts(loadable, F.col("run_ts")).join(rates.drop("seq"), "run_ts")
+        kept = ("listing_id", "date_creation", "seq", "code_insee", "price", "taux_nominal_20ans")
+        firsts = first_per_key(candidates.select(*kept), ["listing_id"], ["date_creation", "seq"])
+        facts = with_figures(firsts, F.col("taux_nominal_20ans"), terms=self.terms)
+        return self.facts.insert_new(facts.withColumnRenamed("price", "prix_acquisition"))
 
 
 def _between(rows: DataFrame, first_run: datetime | None, last_run: datetime | None) -> DataFrame:
@@ -134,6 +166,33 @@ def _between(rows: DataFrame, first_run: datetime | None, last_run: datetime | N
     return rows
 
 
+def _risk_feed(responses: DataFrame) -> DataFrame:
+    return risk_records(best_responses(responses)).withColumnRenamed("response_id", "seq")
+
+
+def _of_listings(sizes: DataFrame) -> DataFrame:
+    return sizes.where(F.col("feed") == LISTINGS)
+
+
+def _report(runs: DataFrame, sizes: DataFrame, new_facts: DataFrame) -> DataFrame:
+    taken_in = _of_listings(sizes).join(runs.where("is_consistent"), "run_ts", "left_semi")
+    inserted = new_facts.groupBy(F.col("date_creation").alias("run_ts")).count()
+    return (
+        runs.select("run_ts", "is_consistent")
+        .join(taken_in.withColumnRenamed("n", "n_input"), "run_ts", "left")
+        .join(inserted.withColumnRenamed("count", "n_inserted"), "run_ts", "left")
+        .fillna(0)
+        .withColumn("n_ignored", F.col("n_input") - F.col("n_inserted") - F.col("n_failed"))
+        .select("run_ts", "is_consistent", *OUTCOME_COUNTS)
+    )
+
+
+def _run_on_a_copy(spark: SparkSession, data_dir: str) -> tuple[HourlyJob, DataFrame]:
+    job = HourlyJob(spark, scratch_folder(spark, "hourly"))
+    job.facts.replace(read_table(spark, data_dir, "fact_listings"))
+    return job, job.run(*read_tables(spark, data_dir, *RAW_TABLES))
+
+
 @query
 def hourly_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loan rate that the hourly job applies to each run, and the page that it comes from."""
@@ -146,9 +205,12 @@ def hourly_run_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 @query
 def hourly_run_to_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly job for all runs on a copy of the fact table and return the added facts."""
-    stored = read_table(spark, data_dir, "fact_listings")
-    job = HourlyJob(spark, scratch_folder(spark, "hourly"))
-    job.facts.replace(stored)
-    job.run(*read_tables(spark, data_dir, *RAW_TABLES))
-    added = job.facts.read().join(stored, "listing_id", "left_anti")
-    return added.select(*schemas.LOADED_FACT.names)
+    job, _ = _run_on_a_copy(spark, data_dir)
+    return job.facts.appended().select(*schemas.LOADED_FACT.names)
+
+
+@query
+def hourly_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the hourly job on a copy of the fact table and account for each run's listings."""
+    _, report = _run_on_a_copy(spark, data_dir)
+    return report.withColumnRenamed("is_consistent", "rates_consistent")

@@ -2,15 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.operators.sets import tally, union_all
-from brickyield.plans.feeds import Feeds
+from brickyield.plans.feeds import FEED_NAMES, Feeds
 from brickyield.registry import query
-from brickyield.schemas import DOUBLE, INT, TEXT, record
+from brickyield.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
+from brickyield.session import side_by_side
 from brickyield.sources.brokers import Broker, FolderBroker
 from brickyield.sources.scratch import scratch_folder
+from brickyield.sources.stored import VersionedTable
 from brickyield.sources.topics import FEED_TOPIC_NAMES, FEED_TOPICS
 
 log = logging.getLogger(__name__)
@@ -22,13 +24,49 @@ _INSPECTED_FIELDS = record(
 
 def publish(feeds: Feeds, broker: Broker) -> dict[str, int]:
     """Send every record to its feed's topic and return the number of messages per topic."""
-    messages = union_all(topic.encode(feed) for topic, feed in zip(FEED_TOPICS, feeds))
-    broker.publish(messages)
-    counts = tally(messages, **{name: F.col("topic") == name for name in FEED_TOPIC_NAMES})
+    messages = _messages(feeds)
+    _, counts = side_by_side(
+        messages.sparkSession,
+        lambda: broker.publish(messages),
+        lambda: tally(messages, **{name: F.col("topic") == name for name in FEED_TOPIC_NAMES}),
+    )
     log.info("Published messages: %s", counts)
     return counts
 
 
+class PublicationLedger:
+    """Remembers how far each run's feeds were published, whatever the broker."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        schema = record(feed=TEXT, run_ts=TIME, published_seq=LONG)
+        self._table = VersionedTable(spark, path, schema, ["feed", "run_ts"])
+
+    def publish(self, feeds: Feeds, sizes: DataFrame, broker: Broker) -> None:
+        """Send the records that no completed call has sent. `sizes` is that of `Feeds.sizes`.
+
+        A call that is stopped is sent again, which only the folder broker can detect.
+        """
+        marked = sizes.join(self._table.read(), ["feed", "run_ts"], "left")
+        due = marked.where(_is_unpublished("last_seq"))
+        if due.isEmpty():
+            return
+
+        def unsent(rows: DataFrame, feed: str) -> DataFrame:
+            marks = due.where(F.col("feed") == feed).select("run_ts", "published_seq")
+            return rows.join(marks, "run_ts").where(_is_unpublished("seq"))
+
+        broker.publish(_messages(Feeds(*map(unsent, feeds, FEED_NAMES))))
+        self._table.commit(due.withColumn("published_seq", F.col("last_seq")).coalesce(1))
+
+
+def _is_unpublished(seq: str) -> Column:
+    return F.col("published_seq").isNull() | (F.col(seq) > F.col("published_seq"))
+
+
+def _messages(feeds: Feeds) -> DataFrame:
+    return union_all(topic.encode(feed) for topic, feed in zip(FEED_TOPICS, feeds))
+
+
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Show published messages as text, with their number of members and a few decoded ones."""
     value = F.col("msg_value").cast("string")

@@ -11,10 +11,9 @@ from brickyield.functions.finance import rate_or_default
 from brickyield.functions.numbers import cents_nearest
 from brickyield.functions.rate_page import scraped_index
 from brickyield.functions.times import day_of
-from brickyield.operators.joins import lookup_join
 from brickyield.operators.sets import tally
 from brickyield.registry import query
-from brickyield.sources.scratch import materialize, scratch_folder
+from brickyield.sources.scratch import materialize, pinned, scratch_folder
 from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table
 
@@ -51,7 +50,7 @@ def page_rates(pages: DataFrame) -> DataFrame:
 def run_rates(runs: DataFrame, pages: DataFrame) -> DataFrame:
     """One rate record per `run_ts` of `runs`, from its last page; other pages are not parsed."""
     last_ids = pages.groupBy("run_ts").agg(F.max("page_id").alias("page_id"))
-    last_pages = lookup_join(pages, last_ids, ["page_id"], "left_semi")
+    last_pages = pages.join(pinned(last_ids), "page_id", "left_semi")
     return derive_rates(runs.join(_scrape(last_pages), "run_ts", "left"))
 
 
@@ -91,7 +90,7 @@ def last_rate_per_run(rate_feed: DataFrame) -> DataFrame:
 
 def rate_history(rate_feed: DataFrame, since: str) -> DataFrame:
     """The last known loan rate for each value of `since`: `date_valeur` or `run_ts`."""
-    known = rate_feed.dropna(subset=[since, "taux_nominal_20ans"])
+    known = rate_feed.where(F.isnotnull(since) & F.isnotnull("taux_nominal_20ans"))
     last_received = F.max_by("taux_nominal_20ans", "seq")
     return known.groupBy(since).agg(last_received.alias("taux_nominal_20ans"))
 

@@ -1,48 +1,62 @@
 """Staging each run's feeds as files, ready for enrichment."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from brickyield import schemas
 from brickyield.functions.times import batch_id_of
-from brickyield.operators.picks import last_per_key
 from brickyield.operators.sets import union_all
-from brickyield.plans.feeds import Feeds, distinct_runs
+from brickyield.plans.feeds import FEED_NAMES, Feeds
 from brickyield.registry import query
-from brickyield.sources.batch_folders import LISTINGS, RATES, RISKS, BatchFolders
+from brickyield.sources.batch_folders import FILE_POSITION, LISTINGS, RATES, RISKS, BatchFolders
 from brickyield.sources.scratch import scratch_folder
 
 
-def in_batches(feed: DataFrame) -> DataFrame:
-    """Give a feed's rows the `batch_id` of their run and their `position` in it."""
-    return feed.withColumns({"batch_id": batch_id_of(F.col("run_ts")), "position": F.col("seq")})
-
-
-def batch_ids(runs: DataFrame) -> DataFrame:
-    """The `batch_id` of each `run_ts`."""
-    return runs.select(batch_id_of(F.col("run_ts")).alias("batch_id"))
+def with_file_position(rows: DataFrame, feed: str, sizes: DataFrame) -> DataFrame:
+    """A feed's rows of the runs in `Feeds.sizes`, with the columns that place them in files."""
+    located = rows.join(sizes.where(F.col("feed") == feed), "run_ts")
+    seq, first, last = (F.col(name).cast("double") for name in ("seq", "first_seq", "last_seq"))
+    estimated_rank = F.col("n_before") + F.col("n") * (seq - first) / (last - first + 1)
+    return located.withColumns(
+        {
+            "batch_id": batch_id_of(F.col("run_ts")),
+            "position": F.col("seq"),
+            "share": F.try_divide(estimated_rank, "n_total"),
+        }
+    )
 
 
-def staged_records(feeds: Feeds) -> dict[str, DataFrame]:
+def staged_records(feeds: Feeds, sizes: DataFrame) -> dict[str, DataFrame]:
     """What the batch folders hold, by feed: all listings, all risks and each run's last rate."""
-
-    def records(feed: DataFrame, schema: StructType) -> DataFrame:
-        return in_batches(feed).select("batch_id", "position", *schema.names)
-
+    listings, risks, rates = (
+        with_file_position(rows, feed, sizes) for rows, feed in zip(feeds, FEED_NAMES)
+    )
     return {
-        LISTINGS: records(feeds.listings, schemas.LISTING),
-        RISKS: records(feeds.risks, schemas.RISK),
-        RATES: last_per_key(records(feeds.rates, schemas.RATE), ["batch_id"], ["position"]),
+        LISTINGS: listings.select(*FILE_POSITION, *schemas.LISTING.names),
+        RISKS: risks.select(*FILE_POSITION, *schemas.RISK.names),
+        RATES: rates.where("seq = last_seq").select(*FILE_POSITION, *schemas.RATE.names),
     }
 
 
+def empty_feeds(sizes: DataFrame, feeds: Sequence[str]) -> DataFrame:
+    """The `batch_id` and `feed` of those of the feeds for which a run has no record."""
+    filled = F.collect_set(F.when(F.col("n") > 0, F.col("feed"))).alias("filled")
+    batches = sizes.groupBy(batch_id_of(F.col("run_ts")).alias("batch_id")).agg(filled)
+    unfilled = F.array_except(F.lit(list(feeds)), "filled")
+    return batches.select("batch_id", F.explode(unfilled).alias("feed"))
+
+
 def stage(feeds: Feeds, folders: BatchFolders) -> None:
     """Stage the valid listings, risks and rate of every run, replacing all three of its feeds.
 
     A run is staged even if none of its listings is valid.
     """
-    folders.write(staged_records(feeds.validated()), batch_ids(distinct_runs(*feeds)))
+    sizes = feeds.sizes()
+    records = union_all(staged_records(feeds.validated(), sizes).values())
+    folders.write_records(records, empty_feeds(sizes, FEED_NAMES))
 
 
 def staged_totals(folders: BatchFolders) -> DataFrame:

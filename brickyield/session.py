@@ -1,8 +1,10 @@
 """The Spark session used by the command line, and short-lived changes to any session."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
@@ -22,6 +24,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Run independent steps at once, so that one's idle cores serve another; list their results.
+
+    If one fails, the others finish before its error is raised.
+    """
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
+
+
 @contextmanager
 def at_most(spark: SparkSession, setting: str, limit: int) -> Iterator[None]:
     """Keep a numeric setting at or under a limit during the block, then put it back."""

@@ -8,7 +8,6 @@ that holds one row per line of such files.
 Every reader returns lines: `batch_id`, `position` (sorts in reading order) and `line_text`.
 """
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -29,6 +28,7 @@ ENRICHED = "enriched"
 FAILED = "failed"
 
 NO_BATCH = "19700101_000000"
+FILE_POSITION = ("batch_id", "feed", "position", "share")
 
 _FLAT_FILE_NAMES = {
     LISTINGS: r"listings\.json",
@@ -68,13 +68,22 @@ class BatchFolders:
                 By default, nothing is written for such a feed.
         """
         rows = union_all(feed.withColumn("feed", F.lit(name)) for name, feed in feeds.items())
-        is_fresh = self._is_empty()
-        _by_feed(_in_file_order(rows), is_fresh).json(self.root, ignoreNullFields=True)
-
+        empty = None
         if batches is not None:
             expected = batches.select("batch_id", F.explode(F.lit(list(feeds))).alias("feed"))
             empty = expected.subtract(rows.select("batch_id", "feed").distinct())
-            spread = empty.repartition(writer_count(rows), "batch_id")
+        self.write_records(rows, empty)
+
+    def write_records(self, records: DataFrame, empty: DataFrame | None) -> None:
+        """Like `write`, for records that name their `feed` and for a known list of empty feeds.
+
+        Records are scanned only once if they have a `share`: a number from 0 to under 1 that
+        is spread evenly and never falls along the positions of a batch's feed.
+        """
+        is_fresh = self._is_empty()
+        _by_feed(_in_file_order(records), is_fresh).json(self.root, ignoreNullFields=True)
+        if empty is not None:
+            spread = empty.repartition(writer_count(records), "batch_id")
             _by_feed(spread.withColumn("line_text", F.lit("")), is_fresh).text(self.root)
 
     def restore(self, archive: DataFrame, *feeds: str) -> None:
@@ -100,10 +109,8 @@ def read_lines(spark: SparkSession, path: str, whole_files: bool = False) -> Dat
 
 def batches_of(*lines: DataFrame) -> DataFrame:
     """The `batch_id`s of the files behind these lines, empty files included."""
-    matches = (re.search(_BATCH_FOLDER, path) for part in lines for path in part.inputFiles())
-    batch_ids = sorted({match[1] if match else NO_BATCH for match in matches})
-    listed = F.lit(batch_ids).cast("array<string>")
-    return lines[0].sparkSession.tvf.explode(listed).toDF("batch_id")
+    paths = union_all(map(_input_paths, lines))
+    return paths.select(_batch_of(F.col("value"))).distinct()
 
 
 def archived_lines(archive: DataFrame, feed: str) -> DataFrame:
@@ -123,20 +130,32 @@ def _text_files(spark: SparkSession, paths: list[str], whole_files: bool = False
         return spark.read.text(paths, wholetext=whole_files, lineSep="\n", recursiveFileLookup=True)
 
 
+def _input_paths(rows: DataFrame) -> DataFrame:
+    """The listing behind a scan, which unlike the scan has empty files. It stays in the JVM."""
+    spark = rows.sparkSession
+    paths = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(rows._jdf.inputFiles())
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    return DataFrame(spark._jsparkSession.createDataset(paths, as_text).toDF(), spark)
+
+
+def _batch_of(path: Column) -> Column:
+    found = F.nullif(F.regexp_extract(path, _BATCH_FOLDER, 1), F.lit(""))
+    return F.coalesce(found, F.lit(NO_BATCH)).alias("batch_id")
+
+
 def _is_file_of(feed: str) -> Column:
     pattern = rf"{_BATCH_FOLDER}(feed={feed}/[^/]+|{_FLAT_FILE_NAMES[feed]})\z"
     return F.col("_metadata.file_path").rlike(pattern)
 
 
 def _lines(files: DataFrame) -> DataFrame:
-    batch_id = F.regexp_extract("_metadata.file_path", _BATCH_FOLDER, 1)
     position = F.struct(
         "_metadata.file_name",
         "_metadata.file_block_start",
         F.monotonically_increasing_id().alias("line"),
     )
     return files.select(
-        F.coalesce(F.nullif(batch_id, F.lit("")), F.lit(NO_BATCH)).alias("batch_id"),
+        _batch_of(F.col("_metadata.file_path")),
         position.alias("position"),
         F.col("value").alias("line_text"),
     )
@@ -144,9 +163,13 @@ def _lines(files: DataFrame) -> DataFrame:
 
 def _in_file_order(rows: DataFrame) -> DataFrame:
     """Ranges give a small feed a single file and spread a large one over many tasks."""
-    layout = ("batch_id", "feed", "position")
-    ranges = rows.repartitionByRange(writer_count(rows), *layout)
-    return ranges.sortWithinPartitions(*layout).drop("position")
+    layout, tasks = FILE_POSITION[:-1], writer_count(rows)
+    if "share" in rows.columns:
+        task = F.least((F.col("share") * tasks).cast("int"), F.lit(tasks - 1))
+        ranges = rows.repartitionById(tasks, task)
+    else:
+        ranges = rows.repartitionByRange(tasks, *layout)
+    return ranges.sortWithinPartitions(*layout).drop("position", "share")
 
 
 def _by_feed(rows: DataFrame, is_fresh: bool) -> DataFrameWriter:

@@ -3,22 +3,22 @@
 Both take and give rows of `schemas.MESSAGE`, so no job depends on which one is used.
 """
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Literal, Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.functions.times import utc_wall_time
 from brickyield.operators.joins import absent_from
 from brickyield.schemas import MESSAGE, MESSAGE_ADDRESS
-from brickyield.sources.files import Folder
-from brickyield.sources.replay import INCREMENTS, append_in_order, file_stream
-from brickyield.sources.scratch import scratch_folder
-from brickyield.sources.tables import writer_count
-from brickyield.sources.topics import MESSAGE_ORDER
+from brickyield.sources.files import ADDED_SUBFOLDERS, Folder
+from brickyield.sources.tables import file_stream
+from brickyield.sources.topics import RATES
+
+# How Kafka sends by default: wait for all replicas, and retry three times, half a second apart.
+_SENDING = {"kafka.acks": "all", "kafka.retries": "3", "kafka.retry.backoff.ms": "500"}
 
 
 @dataclass(frozen=True)
@@ -29,8 +29,8 @@ class Subscription:
         topics: Topic names; None for all topics.
         group: Name under which progress is saved. A new name starts afresh.
         start: Where a new group begins: at the oldest message, or after the newest.
-        limit: Largest increment, in messages for Kafka and in files for a folder. What does
-            not fit waits for the next increment.
+        limit: Most messages in an increment; the rest wait. Kafka applies it as it fetches. A
+            folder hands over all that is new, which the consuming job then cuts by offset.
     """
 
     topics: Sequence[str] | None = None
@@ -55,23 +55,26 @@ class Broker(Protocol):
 
 @dataclass(frozen=True)
 class FolderBroker:
-    """Topics kept as folders of Parquet files, which streams read in offset order."""
+    """Topics kept as Parquet files. Messages are ordered by their offsets, not by their files."""
 
     spark: SparkSession
     root: str
 
-    def publish(self, messages: DataFrame, segments: int = 1) -> int:
-        """Add the messages whose offsets are not taken yet, and return the number of new files.
+    def publish(self, messages: DataFrame) -> None:
+        """Add the messages whose offsets are not taken yet, so that a retry repeats nothing.
 
-        Publishing again, also after a stop, therefore repeats nothing. More `segments` give
-        smaller files, and so allow consumers smaller increments.
+        Only the messages' own ranges of offsets are looked up; Parquet skips the rest of the log.
         """
-        tasks = segments * writer_count(messages)
         if Folder(self.spark, self._topic_folders()).exists():
-            messages = absent_from(messages, self.read(), MESSAGE_ADDRESS.names)
+            taken = self.read().where(_in_offset_ranges_of(messages))
+            messages = absent_from(messages, taken, MESSAGE_ADDRESS.names)
+        self.append(messages)
+
+    def append(self, messages: DataFrame) -> None:
+        """Add messages that are known to be new. Consumers see them all at once."""
         folder_name = F.regexp_replace("topic", r"[^A-Za-z0-9._-]", "_").alias("name")
-        filed = messages.select(*MESSAGE.names, folder_name)
-        return append_in_order(filed, self.root, MESSAGE_ORDER, tasks, subfolders=["name"])
+        writer = messages.select(*MESSAGE.names, folder_name).write.partitionBy("name")
+        Folder(self.spark, self.root).add_subfolder(writer.parquet)
 
     def read(self) -> DataFrame:
         """All messages published so far."""
@@ -81,7 +84,7 @@ class FolderBroker:
     def subscribe(self, subscription: Subscription) -> DataFrame:
         """Open a stream of the subscribed topics."""
         topics = subscription.topics
-        stream = file_stream(self.spark, self._topic_folders(topics), MESSAGE, subscription.limit)
+        stream = file_stream(self.spark, self._topic_folders(topics), MESSAGE)
         if topics is not None:
             stream = stream.where(F.col("topic").isin(*topics))
         if subscription.start == "earliest":
@@ -92,7 +95,7 @@ class FolderBroker:
         return joined.where(is_later).drop("joined_at")
 
     def _topic_folders(self, topics: Sequence[str] | None = None) -> str:
-        return f"{self.root}/name={{{','.join(topics or ['*'])}}}"
+        return f"{self.root}/{ADDED_SUBFOLDERS}/name={{{','.join(topics or ['*'])}}}"
 
     def _joined_at(self, group: str) -> DataFrame:
         """Each partition's last offset at the time the group first subscribed."""
@@ -117,8 +120,11 @@ class KafkaBroker:
 
     def publish(self, messages: DataFrame) -> None:
         """Send messages, each key's in offset order, and wait for all replicas."""
-        options = {"kafka.acks": "all", "kafka.retries": "3", **self._connection()}
-        to_kafka_rows(messages).write.format("kafka").options(**options).save()
+        to_kafka_rows(messages).write.format("kafka").options(**self.sink_options()).save()
+
+    def sink_options(self) -> dict[str, str]:
+        """The connector's options for sending."""
+        return {**_SENDING, **self._connection()}
 
     def subscribe(self, subscription: Subscription) -> DataFrame:
         """Open a stream of the subscribed topics."""
@@ -141,9 +147,14 @@ class KafkaBroker:
 
 
 def to_kafka_rows(messages: DataFrame) -> DataFrame:
-    """Messages in the connector's columns. Kafka keeps a key's order only for a single sender."""
-    sender = F.coalesce(F.col("msg_key").cast("string"), F.col("topic"))
-    ordered = messages.repartition(sender).sortWithinPartitions("msg_offset")
+    """Messages in the connector's columns.
+
+    Kafka keeps an order only for a single sender, so each key of a topic has one, and so have
+    the rates, of which a run sends one. Other messages without a key are spread over all.
+    """
+    is_ordered = F.col("msg_key").isNotNull() | (F.col("topic") == RATES.name)
+    spread = F.when(~is_ordered, F.col("msg_offset"))
+    ordered = messages.repartition("topic", "msg_key", spread).sortWithinPartitions("msg_offset")
     return ordered.select("topic", F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
 
 
@@ -153,11 +164,9 @@ def from_kafka_rows(rows: DataFrame) -> DataFrame:
     return rows.select("topic", "partition", "offset", sent_at, "key", "value").toDF(*MESSAGE.names)
 
 
-def replay_topics(
-    log: DataFrame, topics: Sequence[str] | None = None, increments: int = INCREMENTS
-) -> DataFrame:
-    """Stream the given topics of an archived message log from their earliest offsets."""
-    broker = FolderBroker(log.sparkSession, scratch_folder(log.sparkSession, "topics"))
-    wanted = log if topics is None else log.where(F.col("topic").isin(*topics))
-    files = broker.publish(wanted, segments=increments)
-    return broker.subscribe(Subscription(topics, limit=math.ceil(files / increments)))
+def _in_offset_ranges_of(messages: DataFrame) -> Column:
+    ranges = messages.groupBy("topic").agg(F.min("msg_offset"), F.max("msg_offset"))
+    condition = F.lit(False)
+    for topic, low, high in ranges.collect():
+        condition |= (F.col("topic") == topic) & F.col("msg_offset").between(low, high)
+    return condition

@@ -1,14 +1,17 @@
 """Folder operations on any file system that Spark can reach."""
 
-import time
+import re
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
+ADDED_SUBFOLDERS = "added-*"
+
 _COMMIT_MARKER = "_COMMITTED"
+_COMMITTED_NAME = re.compile(rf"/([0-9]+-[0-9a-f]{{32}})/{_COMMIT_MARKER}")
 
 
 class Folder:
@@ -16,9 +19,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._java = spark._jvm
+        self._hadoop_path = self._class("org.apache.hadoop.fs.Path")
         self._files = self._at().getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The path from the root, with its file system's scheme."""
+        return self._files.makeQualified(self._at()).toString()
+
     def exists(self) -> bool:
         """Whether the folder is there or, if its path is a pattern, anything matches."""
         return bool(self._files.globStatus(self._at()))
@@ -57,53 +65,44 @@ class Folder:
         self._files.create(self._at(f"{name}/{_COMMIT_MARKER}")).close()
         return f"{self.path}/{name}"
 
+    def commit_note(self, number: int, text: str) -> str:
+        """Commit a subfolder that holds a short text, and return its path."""
+
+        def write(path: str) -> None:
+            with closing(self._files.create(self._hadoop_path(f"{path}/note"))) as file:
+                file.write(text.encode())
+
+        return self.commit(number, write)
+
+    def note(self, path: str) -> str:
+        """The text in a subfolder that `commit_note` made."""
+        with closing(self._files.open(self._hadoop_path(f"{path}/note"))) as file:
+            return file.readAllBytes().decode()
+
     def commits(self) -> dict[int, str]:
         """The paths of the complete subfolders by number, in ascending order."""
-        markers = self._files.globStatus(self._at(f"*/{_COMMIT_MARKER}")) or []
-        names = sorted(marker.getPath().getParent().getName() for marker in markers)
+        markers = self._files.globStatus(self._at(f"*/{_COMMIT_MARKER}"))
+        paths = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(markers)
+        # As one text, the listing crosses into Python in a single call.
+        listing = self._class("scala.runtime.ScalaRunTime").stringOf(paths)
+        names = sorted(_COMMITTED_NAME.findall(listing))
         return {int(name.partition("-")[0]): f"{self.path}/{name}" for name in names}
 
-    def add_files(self, write: Callable[[str], None]) -> int:
-        """Have `write` fill a hidden subfolder, move its part files in and return their number.
-
-        Unlike an append in place, this cannot pick up the leftovers of an interrupted job. The
-        files arrive in part order with rising modification times, which is the order in which
-        a file stream reads them.
-        """
+    def add_subfolder(self, write: Callable[[str], None]) -> None:
+        """Have `write` fill a hidden subfolder, then show it to file streams with one rename."""
         with self.temporary_child("_incoming") as holder:
-            incoming = f"{holder}/rows"
-            write(f"{self.path}/{incoming}")
-            parts = sorted(self._part_files(incoming), key=_part_number)
-            first_stamp = time.time_ns() // 1_000_000
-            for index, part in enumerate(parts):
-                self._move(part, part.removeprefix(f"{incoming}/"), first_stamp + index)
-        return len(parts)
+            write(f"{self.path}/{holder}/rows")
+            name = ADDED_SUBFOLDERS.replace("*", uuid.uuid4().hex)
+            if not self._files.rename(self._at(f"{holder}/rows"), self._at(name)):
+                raise OSError(f"Could not add {name} to {self.path}")
 
     def _new_child(self, prefix: str) -> str:
         name = f"{prefix}-{uuid.uuid4().hex}"
         self._files.mkdirs(self._at(name))
         return name
 
-    def _move(self, old_name: str, new_name: str, stamp_millis: int) -> None:
-        source, target = self._at(old_name), self._at(new_name)
-        self._files.setTimes(source, stamp_millis, -1)
-        self._files.mkdirs(target.getParent())
-        if not self._files.rename(source, target):
-            raise OSError(f"Could not move {old_name} into {self.path}")
-
-    def _part_files(self, subfolder: str) -> list[str]:
-        parts = []
-        for entry in self._files.listStatus(self._at(subfolder)):
-            name = entry.getPath().getName()
-            if entry.isDirectory():
-                parts += self._part_files(f"{subfolder}/{name}")
-            elif name.startswith("part-"):
-                parts.append(f"{subfolder}/{name}")
-        return parts
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._java, name)
 
     def _at(self, relative: str = "") -> JavaObject:
         return self._hadoop_path(f"{self.path}/{relative}")
-
-
-def _part_number(path: str) -> tuple[int, str]:
-    return int(path.rpartition("/")[2].split("-")[1]), path

@@ -1,6 +1,6 @@
 """Working space that all executors share and that outlives any of them."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,15 +25,25 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+def materialized(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
     """Like `materialize`, for a table that nothing reads after the block, which removes it."""
     root = Folder(rows.sparkSession, _shared_root(rows.sparkSession))
     with root.temporary_child("brickyield-step") as name:
-        yield _written(rows, f"{root.path}/{name}")
+        yield _written(rows, f"{root.path}/{name}", partition_by)
 
 
-def _written(rows: DataFrame, folder: str) -> DataFrame:
-    rows.write.parquet(f"{folder}/rows")
+def pinned(rows: DataFrame) -> DataFrame:
+    """Compute a summary with a few rows per run once, into a constant of later plans.
+
+    The calendar bounds its size. Unlike a scratch table, it leaves no files behind.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    constant = spark._jsparkSession.createDataFrame(frame.collectAsList(), frame.schema())
+    return DataFrame(constant, spark)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    rows.write.partitionBy(*partition_by).parquet(f"{folder}/rows")
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")
 
 

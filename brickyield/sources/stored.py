@@ -1,9 +1,10 @@
 """Keyed Parquet tables that stay readable whenever a writer is stopped.
 
-Both kinds expect one writer at a time, and neither deletes anything it has stored.
+Both kinds expect one writer at a time, and neither deletes anything it has stored. Every write
+is a new folder that Spark fills and one marker makes visible, so it shows entirely or not at all.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,19 +15,19 @@ from brickyield.operators.joins import absent_from
 from brickyield.operators.picks import last_per_key
 from brickyield.schemas import LONG, record
 from brickyield.sources.files import Folder
-from brickyield.sources.tables import empty_table
+from brickyield.sources.parts import MERGE_EVERY, Parts
 
 
 @dataclass(frozen=True)
 class ParquetTable:
     """A table that grows by inserts and is otherwise rewritten whole.
 
-    Its rows are one ordinary Parquet folder, `location()`. A rewrite fills a new folder, which
-    takes over only once it is complete.
-
     Attributes:
         key: Columns that identify a row; they hold no nulls.
+        partition_by: Columns by whose values the rows of a rewrite are put in subfolders.
         defaults: Values of the columns that written rows leave out; null for all others.
+        bucket_by: For a large table without partitions, the key columns on which its files are
+            bucketed. An insert then shuffles only its own rows.
     """
 
     spark: SparkSession
@@ -35,6 +36,7 @@ class ParquetTable:
     key: Sequence[str]
     partition_by: Sequence[str] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
+    bucket_by: Sequence[str] = ()
 
     @classmethod
     def holding(
@@ -46,42 +48,61 @@ class ParquetTable:
         return table
 
     def location(self) -> str:
-        """The folder of the current rows. An absent table is created empty."""
+        """The folder of the last rewrite and the inserts since. An absent table is created empty."""
         folder = Folder(self.spark, self.path)
         generations = list(folder.commits().values())
         if generations:
             return generations[-1]
-        return folder.commit(0, lambda path: Folder(self.spark, path).create())
+        return folder.commit(0, lambda path: Folder(self.spark, _rewritten(path)).create())
+
+    def storage_clause(self) -> str:
+        """The end of a CREATE TABLE statement that reads the rows stored now."""
+        parts = self._parts(self.location())
+        return parts.storage_clause([_rewritten(parts.path), *parts.folders()])
 
     def read(self) -> DataFrame:
         """The rows stored now; later writes do not change the returned DataFrame."""
-        rows = self.spark.read.schema(self.schema).parquet(self.location())
-        return rows.select(*self.schema.names)
+        parts = self._parts(self.location())
+        if not self.partition_by:
+            return parts.scan([_rewritten(parts.path), *parts.folders()])
+        rows = self.spark.read.schema(self.schema).parquet(_rewritten(parts.path))
+        return self.appended().unionByName(rows)
+
+    def appended(self) -> DataFrame:
+        """The rows added since the table was last rewritten."""
+        parts = self._parts(self.location())
+        return parts.scan(parts.folders())
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows whose keys are known to be new, and return them as stored."""
+        parts = self._parts(self.location())
+        conformed = _conform(rows, self.schema, self.defaults)
+        return self.spark.read.schema(self.schema).parquet(parts.add(conformed, len(parts.added())))
+
+    def insert_new(self, rows: DataFrame, among: Column | None = None) -> DataFrame:
+        """Add and return those of the rows, unique by key, that are not stored. Safe to repeat.
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows whose keys are known to be new."""
-        Folder(self.spark, self.location()).add_files(self._writer(rows))
-
-    def insert_new(self, rows: DataFrame) -> None:
-        """Add those of the rows, unique by key, that are not stored yet. Safe to repeat."""
-        self.append(absent_from(rows, self.read(), self.key))
+        Args:
+            among: A condition on the key that all the rows meet. It reaches the stored files.
+        """
+        stored = self.read() if among is None else self.read().where(among)
+        return self.append(absent_from(rows, stored, self.key))
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows the whole table, atomically. They may derive from `read()`."""
-        folder = Folder(self.spark, self.path)
-        folder.commit(max(folder.commits(), default=0) + 1, self._writer(rows))
+        rows = _conform(rows, self.schema, self.defaults)
 
-    def _writer(self, rows: DataFrame) -> Callable[[str], None]:
-        return self._conform(rows).write.partitionBy(*self.partition_by).parquet
+        def write(generation: str) -> None:
+            if self.partition_by:
+                rows.write.partitionBy(*self.partition_by).parquet(_rewritten(generation))
+            else:
+                self._parts(generation).write(rows, _rewritten(generation))
+
+        folder = Folder(self.spark, self.path)
+        folder.commit(max(folder.commits(), default=0) + 1, write)
 
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        given = set(rows.columns)
-        columns = []
-        for column in self.schema:
-            name = column.name
-            value = F.col(name) if name in given else F.lit(self.defaults.get(name))
-            columns.append(value.cast(column.dataType).alias(name))
-        return rows.select(*columns)
+    def _parts(self, generation: str) -> Parts:
+        return Parts(self.spark, generation, self.schema, self.bucket_by)
 
 
 @dataclass(frozen=True)
@@ -93,19 +114,23 @@ class VersionedTable:
 
     Attributes:
         key: Columns that identify a row; they hold no nulls. Without any, rows only accumulate.
-        snapshot_every: Number of versions after which a keyed table is also stored whole, so
-            that a read merges at most this many parts.
+        bucket_by: For a table that is probed by id, the columns on which it is bucketed.
+        cluster_by: For a table that is read by period, the columns by which merged versions are
+            sorted, so that Parquet skips the other periods.
+        merge_every: See `Parts`.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     key: Sequence[str] = ()
-    snapshot_every: int = 48
+    bucket_by: Sequence[str] = ()
+    cluster_by: Sequence[str] = ()
+    merge_every: int = MERGE_EVERY
 
     def versions(self) -> list[int]:
         """The stored versions, in ascending order."""
-        return list(self._parts("changes"))
+        return list(self._parts.added())
 
     def commit(self, changes: DataFrame, version: int | None = None) -> None:
         """Store new and changed rows, unique by key, as a version; by default the next one."""
@@ -116,9 +141,8 @@ class VersionedTable:
             return
         if versions and version < versions[-1]:
             raise ValueError(f"{self.path} is already past version {version}")
-        self._store("changes", changes, version)
-        if self.key and (len(versions) + 1) % self.snapshot_every == 0:
-            self._store("snapshots", self.read(), version)
+        stamped = changes.select(*self.schema.names, F.lit(version).alias("_version"))
+        self._parts.add(_conform(stamped, self._parts.schema, {}), version, self._merged)
 
     def read(
         self,
@@ -134,36 +158,45 @@ class VersionedTable:
             where: A condition on columns that never change for a key. It reaches the files.
             keys_of: Rows that have the key columns; only their keys are read.
         """
-        snapshots = self._parts("snapshots", as_of)
-        base = max(snapshots, default=-1)
-        paths = [path for number, path in self._parts("changes", as_of).items() if number > base]
-        if snapshots:
-            paths.append(snapshots[base])
-
-        rows = self._scan(paths)
+        folders = self._parts.folders(as_of)
+        rows = self._parts.scan(folders)
         if where is not None:
             rows = rows.where(where)
         if keys_of is not None:
             rows = rows.join(keys_of.select(*self.key).distinct(), list(self.key), "left_semi")
-        if self.key and len(paths) > 1:
-            rows = last_per_key(rows, self.key, ["_version"])
-        return rows.select(*self.schema.names)
+        return (self._latest(rows) if len(folders) > 1 else rows).select(*self.schema.names)
 
     def changes(self, version: int) -> DataFrame:
         """The rows that one version added or changed."""
-        return self._scan([self._parts("changes")[version]]).drop("_version")
+        return self._parts.scan([self._parts.added()[version]]).drop("_version")
 
-    def _parts(self, kind: str, as_of: int | None = None) -> dict[int, str]:
-        parts = Folder(self.spark, f"{self.path}/{kind}").commits()
-        return {number: path for number, path in parts.items() if as_of is None or number <= as_of}
+    def history(self) -> DataFrame:
+        """The changes of all versions, each with its `version`."""
+        every_change = self._parts.scan(list(self._parts.added().values()))
+        return every_change.withColumnRenamed("_version", "version")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
+    @property
+    def _parts(self) -> Parts:
         schema = record(self.schema, _version=LONG)
-        if not paths:
-            return empty_table(self.spark, schema)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def _store(self, kind: str, rows: DataFrame, version: int) -> None:
-        columns = (F.col(column.name).cast(column.dataType) for column in self.schema)
-        stamped = rows.select(*columns, F.lit(version).cast(LONG).alias("_version"))
-        Folder(self.spark, f"{self.path}/{kind}").commit(version, stamped.write.parquet)
+        return Parts(self.spark, self.path, schema, self.bucket_by, self.merge_every)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        return last_per_key(rows, self.key, ["_version"]) if self.key else rows
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        rows = self._latest(rows)
+        return rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+
+
+def _rewritten(generation: str) -> str:
+    return f"{generation}/rows"
+
+
+def _conform(rows: DataFrame, schema: StructType, defaults: Mapping[str, object]) -> DataFrame:
+    given = set(rows.columns)
+    columns = []
+    for column in schema:
+        name = column.name
+        value = F.col(name) if name in given else F.lit(defaults.get(name))
+        columns.append(value.cast(column.dataType).alias(name))
+    return rows.select(*columns)

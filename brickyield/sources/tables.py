@@ -22,6 +22,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def file_stream(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Stream the Parquet files under a path, taking all new ones at a time."""
+    return spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows, which the optimizer removes from joins and unions."""
     nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
@@ -32,7 +37,7 @@ def writer_count(rows: DataFrame) -> int:
     """How many tasks should write these rows: one per core, and more for many input files."""
     spark = rows.sparkSession
     most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, min(len(rows.inputFiles()), most))
+    return max(spark.sparkContext.defaultParallelism, min(len(rows._jdf.inputFiles()), most))
 
 
 def on_all_cores(scan: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from brickyield import schemas
 from brickyield.operators.json_records import json_records
 
 MESSAGE_ORDER = ("msg_offset", "msg_partition")
+LOG_ORDER = (*MESSAGE_ORDER, "topic")
 
 
 @dataclass(frozen=True)

@@ -1,4 +1,4 @@
-"""Alerts raised as listings arrive. Increments must come in `seq` order."""
+"""Alerts raised as listings arrive. A row that arrives after a higher `seq` fails the job."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from brickyield.operators.sets import union_all
 from brickyield.registry import query
 from brickyield.schemas import DOUBLE, LONG, TEXT, TIME, record
 from brickyield.selections import advert_rows
-from brickyield.sources.replay import replay
 from brickyield.sources.tables import read_table, read_tables
+from brickyield.streaming.replay import replay
 from brickyield.streaming.runner import StreamJob
 
 MIN_RENT_OBSERVATIONS = 3
@@ -53,13 +53,13 @@ def alert_on_opportunities(
         rent.alias("loyer_estime"),
         monthly_cashflow(rent, payment, terms).alias("cashflow"),
     )
-    alerts = job.table("alerts", assessed.schema)
+    alerts = job.table("alerts", assessed.schema, bucket_by=["listing_id"])
 
     def handle(increment: DataFrame, number: int) -> None:
         firsts = first_per_key(increment, ["listing_id"], ["seq"])
         alerts.commit(absent_from(firsts, alerts.read(), ["listing_id"]), number)
 
-    job.for_each_increment(assessed.where(F.col("cashflow") > 0), handle)
+    job.for_each_increment(assessed.where(F.col("cashflow") > 0), handle, ["seq"], rising_within=[])
     return alerts.read()
 
 
@@ -69,7 +69,7 @@ def alert_on_price_drops(listings: DataFrame, job: StreamJob) -> DataFrame:
     An advert's history is its first and its lowest price. It never expires, so it is kept in a
     table, and joins an increment as one extra row that sorts before the advert's new rows.
     """
-    history = job.table("price_history", _PRICE_HISTORY, ["listing_id"])
+    history = job.table("price_history", _PRICE_HISTORY, ["listing_id"], bucket_by=["listing_id"])
     alerts = job.table("alerts", _PRICE_DROP)
 
     def handle(increment: DataFrame, number: int) -> None:
@@ -87,7 +87,7 @@ def alert_on_price_drops(listings: DataFrame, job: StreamJob) -> DataFrame:
 
     opening, low = F.struct("seq", "price").alias("opening"), F.col("price").alias("low")
     sightings = advert_rows(listings).select("listing_id", "seq", "run_ts", "price", opening, low)
-    job.for_each_increment(sightings, handle)
+    job.for_each_increment(sightings, handle, ["seq"], rising_within=[])
     return alerts.read()
 
 
@@ -95,12 +95,12 @@ def alert_on_price_drops(listings: DataFrame, job: StreamJob) -> DataFrame:
 def stream_opportunity_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each incoming advert that would pay for itself at local rents."""
     levels = rent_levels(*read_tables(spark, data_dir, "fact_listings", "dim_properties"))
-    listings = replay(read_table(spark, data_dir, "listings").select(*_ADVERT_COLUMNS), ["seq"])
-    return alert_on_opportunities(listings, levels, StreamJob.in_scratch(spark))
+    listings, job = replay(read_table(spark, data_dir, "listings").select(*_ADVERT_COLUMNS), "seq")
+    return alert_on_opportunities(listings, levels, job)
 
 
 @query
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever an advert reaches a new low at least 5% under its first price."""
-    listings = replay(read_table(spark, data_dir, "listings").select(*_ADVERT_COLUMNS), ["seq"])
-    return alert_on_price_drops(listings, StreamJob.in_scratch(spark))
+    listings, job = replay(read_table(spark, data_dir, "listings").select(*_ADVERT_COLUMNS), "seq")
+    return alert_on_price_drops(listings, job)

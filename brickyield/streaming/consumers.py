@@ -1,6 +1,5 @@
 """Consumers that store each message once: decoded, or diverted if it is unusable."""
 
-import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,22 +9,32 @@ from brickyield import schemas
 from brickyield.operators.json_records import decode_json
 from brickyield.registry import query
 from brickyield.sources import topics
-from brickyield.sources.brokers import Broker, FolderBroker, Subscription, replay_topics
-from brickyield.sources.replay import split_in_order
-from brickyield.sources.scratch import scratch_folder
+from brickyield.sources.brokers import Broker, Subscription
 from brickyield.sources.tables import read_table
+from brickyield.streaming.replay import replay_topics, replaying_broker
 from brickyield.streaming.runner import StreamJob
 
+_BACKFILL_INCREMENTS = 5
+_CONSUMED = schemas.record(
+    schemas.record(msg_partition=schemas.INT, msg_offset=schemas.LONG, msg_key=schemas.TEXT),
+    schemas.LISTING,
+)
+
 
 def consume_listings(broker: Broker, subscription: Subscription, job: StreamJob) -> DataFrame:
     """Decode the listings that the consumer group has not read yet; return all that it has.
 
     Each group has its own progress and output under the job's folder.
     """
-    listings = topics.LISTINGS.decode(broker.subscribe(subscription))
-    key = topics.utf8_text(F.col("msg_key")).alias("msg_key")
-    rows = listings.select("msg_partition", "msg_offset", key, *schemas.LISTING.names)
-    return replace(job, folder=f"{job.folder}/{subscription.group}").append("listings", rows)
+    job = replace(job, folder=f"{job.folder}/{subscription.group}", limit=subscription.limit)
+    consumed = job.table("listings", _CONSUMED)
+
+    def handle(increment: DataFrame, number: int) -> None:
+        listings = topics.LISTINGS.decode(increment)
+        consumed.commit(listings.withColumn("msg_key", topics.utf8_text(F.col("msg_key"))), number)
+
+    job.for_each_increment(broker.subscribe(subscription), handle, topics.LOG_ORDER)
+    return consumed.read()
 
 
 def with_defect(messages: DataFrame) -> DataFrame:
@@ -58,19 +67,16 @@ def divert_dead_letters(messages: DataFrame, job: StreamJob) -> tuple[DataFrame,
 
 @query
 def stream_resume_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drain the listings topic in bounded increments, stopping halfway and resuming."""
-    broker, job = FolderBroker(spark, scratch_folder(spark, "topics")), StreamJob.in_scratch(spark)
+    """Drain the listings topic in bounded increments, stopping and resuming as messages arrive."""
     topic = topics.LISTINGS.name
-    messages = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
-    for arrived in split_in_order(messages, "msg_offset", parts=2):
-        half_the_backlog = math.ceil(broker.publish(arrived) / 2)
-        consumed = consume_listings(broker, Subscription([topic], limit=half_the_backlog), job)
-    return consumed
+    archive = read_table(spark, data_dir, "topic_messages").where(F.col("topic") == topic)
+    broker, job = replaying_broker(archive)
+    limit = archive.count() // _BACKFILL_INCREMENTS + 1
+    return consume_listings(broker, Subscription([topic], limit=limit), job)
 
 
 @query
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that fail their topic's record schema, each with the reason."""
-    messages = replay_topics(read_table(spark, data_dir, "topic_messages"))
-    _, dead = divert_dead_letters(messages, StreamJob.in_scratch(spark))
+    _, dead = divert_dead_letters(*replay_topics(read_table(spark, data_dir, "topic_messages")))
     return dead.select(*schemas.MESSAGE_ADDRESS.names, "reason")

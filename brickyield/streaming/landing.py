@@ -12,8 +12,8 @@ from brickyield.registry import query
 from brickyield.schemas import HAZARDS, MESSAGE_ADDRESS, record
 from brickyield.sources import topics
 from brickyield.sources.batch_folders import LISTINGS, RATES, RISKS, BatchFolders, line_records
-from brickyield.sources.brokers import replay_topics
 from brickyield.sources.tables import read_table
+from brickyield.streaming.replay import replay_topics
 from brickyield.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ def land(messages: DataFrame, job: StreamJob) -> BatchFolders:
         for topic, (path, count) in write_landing(records, folders, number).items():
             log.info("Landed %d messages of %s in %s", count, topic, path)
 
-    job.for_each_increment(topics.decode_feeds(messages), handle)
+    job.for_each_increment(topics.decode_feeds(messages), handle, topics.LOG_ORDER)
     return folders
 
 
@@ -76,7 +76,7 @@ def _last_message(records: DataFrame) -> DataFrame:
 @query
 def land_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three topics as JSON batch files and read the landed records back."""
-    messages = replay_topics(read_table(spark, data_dir, "topic_messages"), topics.FEED_TOPIC_NAMES)
-    records = landed_records(land(messages, StreamJob.in_scratch(spark)))
+    archive = read_table(spark, data_dir, "topic_messages")
+    records = landed_records(land(*replay_topics(archive, topics.FEED_TOPIC_NAMES)))
     fields = ("id", "code_insee", "ville", "price", *HAZARDS.names, "taux_nominal_20ans")
     return records.select(*MESSAGE_ADDRESS.names, *fields)

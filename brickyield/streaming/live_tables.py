@@ -14,9 +14,8 @@ from brickyield.registry import query
 from brickyield.schemas import HAZARDS, LISTING, TABLES
 from brickyield.selections import valid_listings
 from brickyield.sources import topics
-from brickyield.sources.brokers import replay_topics
-from brickyield.sources.replay import replay
 from brickyield.sources.tables import read_table
+from brickyield.streaming.replay import replay, replay_topics
 from brickyield.streaming.runner import StreamJob
 from brickyield.warehouse.trends import TREND_KEY, daily_trends, merge_trends, trend_rows
 
@@ -53,40 +52,40 @@ def keep_market_trends(listings: DataFrame, job: StreamJob) -> DataFrame:
     of a record share their day, so only fingerprints of an increment's own days are read.
     """
     records = trend_rows(listings).select(
-        fingerprint(*LISTING.names).alias("fingerprint"), *TREND_KEY, "prix_m2"
+        "seq", fingerprint(*LISTING.names).alias("fingerprint"), *TREND_KEY, "prix_m2"
     )
-    counted = job.table("counted_records", records.schema)
+    counted = job.table("counted_records", records.drop("seq").schema, cluster_by=["date_jour"])
     trends = job.table("agg_market_trends", TABLES["agg_market_trends"], TREND_KEY)
 
     def handle(increment: DataFrame, number: int) -> None:
         on_its_days = in_periods_of(increment, "date_jour")
         known = counted.read(as_of=number - 1, where=on_its_days)
-        counted.commit(increment.distinct().join(known, "fingerprint", "left_anti"), number)
+        arrived = increment.drop("seq").distinct()
+        counted.commit(arrived.join(known, "fingerprint", "left_anti"), number)
 
         added = daily_trends(counted.changes(number))
         stored = trends.read(as_of=number - 1, where=on_its_days, keys_of=added)
         trends.commit(merge_trends(stored.unionByName(added)), number)
 
-    job.for_each_increment(records, handle)
+    job.for_each_increment(records, handle, ["seq"])
     return trends.read()
 
 
 @query
 def stream_hourly_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live series of listings and mean price per hour, straight from the topic."""
-    messages = replay_topics(read_table(spark, data_dir, "topic_messages"), [topics.LISTINGS.name])
-    return keep_hourly_counts(messages, StreamJob.in_scratch(spark))
+    log = read_table(spark, data_dir, "topic_messages")
+    return keep_hourly_counts(*replay_topics(log, [topics.LISTINGS.name]))
 
 
 @query
 def stream_latest_risks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current risks of every commune, kept from the risk topic."""
-    messages = replay_topics(read_table(spark, data_dir, "topic_messages"), [topics.RISKS.name])
-    return keep_latest_risks(messages, StreamJob.in_scratch(spark))
+    log = read_table(spark, data_dir, "topic_messages")
+    return keep_latest_risks(*replay_topics(log, [topics.RISKS.name]))
 
 
 @query
 def stream_market_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The market-trend table kept from the listing stream, with past days corrected."""
-    listings = replay(read_table(spark, data_dir, "listings"), ["seq"])
-    return keep_market_trends(listings, StreamJob.in_scratch(spark))
+    return keep_market_trends(*replay(read_table(spark, data_dir, "listings"), "seq"))

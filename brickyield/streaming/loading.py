@@ -18,10 +18,11 @@ from brickyield.plans.enrichment import enrich
 from brickyield.plans.loading import as_facts
 from brickyield.plans.rates import rate_history
 from brickyield.registry import query
+from brickyield.session import side_by_side
 from brickyield.sources import topics
-from brickyield.sources.brokers import replay_topics
 from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table
+from brickyield.streaming.replay import replay_topics
 from brickyield.streaming.runner import StreamJob
 from brickyield.warehouse.tables import working_copy
 
@@ -52,18 +53,25 @@ class StreamLoader:
         `open_table` is asked for `rate_feed` and `ref_georisques` at every increment, so a job
         that keeps running sees their updates.
         """
-        rate_pct = rate_or_default(F.col("taux_nominal_20ans"), self.terms)
 
         def handle(increment: DataFrame, number: int) -> None:
             is_good = F.col("reason").isNull()
-            self.set_aside.commit(increment.where(~is_good), number)
-            rates = rate_history(open_table("rate_feed"), "run_ts")
-            financed = as_of_join(increment.where(is_good), rates, F.col("sent_at"), "run_ts")
-            enriched = enrich(financed, open_table("ref_georisques"), rate_pct, terms=self.terms)
-            self.enriched.commit(enriched, number)
+            side_by_side(
+                increment.sparkSession,
+                lambda: self.set_aside.commit(increment.where(~is_good), number),
+                lambda: self._enrich(increment.where(is_good), open_table, number),
+            )
             self._insert(self.enriched.changes(number))
 
-        self.job.for_each_increment(_screened(messages), handle)
+        screened = _screened(messages)
+        self.job.for_each_increment(screened, handle, topics.MESSAGE_ORDER, ["msg_partition"])
+
+    def _enrich(self, good: DataFrame, open_table: Callable[[str], DataFrame], number: int) -> None:
+        rates = rate_history(open_table("rate_feed"), "run_ts")
+        financed = as_of_join(good, rates, F.col("sent_at"), "run_ts")
+        rate_pct = rate_or_default(F.col("taux_nominal_20ans"), self.terms)
+        enriched = enrich(financed, open_table("ref_georisques"), rate_pct, terms=self.terms)
+        self.enriched.commit(enriched, number)
 
     def _insert(self, enriched: DataFrame) -> None:
         rows = as_facts(enriched, hour_start(F.col("sent_at")))
@@ -84,8 +92,10 @@ def _screened(messages: DataFrame) -> DataFrame:
 def stream_enrich_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the listings topic into a copy of the fact table and return the added facts."""
     open_table = partial(read_table, spark, data_dir)
-    facts = working_copy(spark, data_dir, "fact_listings")
-    messages = replay_topics(open_table("topic_messages"), [topics.LISTINGS.name])
-    StreamLoader(StreamJob.in_scratch(spark), facts).run(messages, open_table)
-    added = facts.read().join(open_table("fact_listings"), "listing_id", "left_anti")
-    return added.select(*schemas.LOADED_FACT.names)
+    facts, (messages, job) = side_by_side(
+        spark,
+        lambda: working_copy(spark, data_dir, "fact_listings"),
+        lambda: replay_topics(open_table("topic_messages"), [topics.LISTINGS.name]),
+    )
+    StreamLoader(job, facts).run(messages, open_table)
+    return facts.appended().select(*schemas.LOADED_FACT.names)

@@ -9,17 +9,18 @@ from pyspark.sql import functions as F
 
 from brickyield.assumptions import STANDARD, Assumptions
 from brickyield.functions.finance import loan_payment, rate_or_default
-from brickyield.functions.times import hour_start
+from brickyield.functions.times import day_of, hour_start
 from brickyield.operators.picks import last_per_key
 from brickyield.operators.sets import in_periods_of, union_all
 from brickyield.registry import query
-from brickyield.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
+from brickyield.schemas import DATE, DOUBLE, INT, LONG, TEXT, TIME, record
 from brickyield.sources import topics
-from brickyield.sources.brokers import replay_topics
+from brickyield.sources.brokers import Subscription
 from brickyield.sources.tables import read_table
+from brickyield.streaming.replay import replaying_broker
 from brickyield.streaming.runner import StreamJob
 
-_ARRIVAL = record(hour_start=TIME, msg_partition=INT, msg_offset=LONG)
+_ARRIVAL = record(day=DATE, hour_start=TIME, msg_partition=INT, msg_offset=LONG)
 _RATE = record(_ARRIVAL, taux_nominal_20ans=DOUBLE)
 _LISTING = record(_ARRIVAL, id=TEXT, price=DOUBLE)
 _FINANCED = record(_LISTING, rate_offset=LONG, taux_nominal_20ans=DOUBLE, mensualite=DOUBLE)
@@ -36,12 +37,13 @@ def join_hourly_rates(
     An increment writes its own listings, and again those of the hours for which it has a rate.
     """
     hourly_rates = job.table("hourly_rates", _RATE, ["hour_start"])
-    financed = job.table("financed_listings", _FINANCED, topics.MESSAGE_ORDER)
+    financed = job.table("financed_listings", _FINANCED, topics.MESSAGE_ORDER, cluster_by=["day"])
 
     def handle(increment: DataFrame, number: int) -> None:
         is_rate = F.col("taux_nominal_20ans").isNotNull()
         new_rates = increment.where(is_rate).select(*_RATE.names)
-        rerated = in_periods_of(new_rates, "hour_start")
+        # Parquet skips by dates but not by zone-less times.
+        rerated = in_periods_of(new_rates, "day") & in_periods_of(new_rates, "hour_start")
         contenders = new_rates.unionByName(hourly_rates.read(number - 1, where=rerated))
         hourly_rates.commit(last_per_key(contenders, ["hour_start"], topics.MESSAGE_ORDER), number)
 
@@ -51,9 +53,10 @@ def join_hourly_rates(
     listings = topics.LISTINGS.decode(listing_messages, "id", "price").where(F.col("price") > 0)
     rates = topics.RATES.decode(rate_messages, "taux_nominal_20ans")
     arrivals = union_all([listings, rates.dropna(subset="taux_nominal_20ans")])
-    in_hours = arrivals.withColumn("hour_start", hour_start(F.col("sent_at")))
-    job.for_each_increment(in_hours.select(*_LISTING.names, "taux_nominal_20ans"), handle)
-    return financed.read().drop("hour_start")
+    periods = {"day": day_of(F.col("sent_at")), "hour_start": hour_start(F.col("sent_at"))}
+    in_hours = arrivals.withColumns(periods).select(*_LISTING.names, "topic", "taux_nominal_20ans")
+    job.for_each_increment(in_hours, handle, topics.LOG_ORDER)
+    return financed.read().drop(*periods)
 
 
 def _finance(listings: DataFrame, hourly_rates: DataFrame, terms: Assumptions) -> DataFrame:
@@ -68,6 +71,6 @@ def _finance(listings: DataFrame, hourly_rates: DataFrame, terms: Assumptions) -
 @query
 def stream_listing_rate_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed listing, financed at the rate that its own hourly run published."""
-    log = read_table(spark, data_dir, "topic_messages")
-    streams = (replay_topics(log, [topic.name]) for topic in (topics.LISTINGS, topics.RATES))
-    return join_hourly_rates(*streams, StreamJob.in_scratch(spark))
+    names = [topics.LISTINGS.name, topics.RATES.name]
+    broker, job = replaying_broker(read_table(spark, data_dir, "topic_messages"), names)
+    return join_hourly_rates(*(broker.subscribe(Subscription([name])) for name in names), job)

@@ -1,65 +1,108 @@
-"""Running a stream into stored output."""
+"""Running a stream into stored output.
 
-from collections.abc import Callable, Sequence
+Every time it wakes, a job takes all that has arrived, so the times of files never matter. Order
+comes from the rows' own order columns, along which an arrival can be cut into increments.
+"""
+
+import json
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from brickyield.errors import DataQualityError
+from brickyield.operators.slices import with_slice_number
 from brickyield.session import at_most
-from brickyield.sources.scratch import scratch_folder
+from brickyield.sources.files import Folder
+from brickyield.sources.scratch import materialized, scratch_folder
 from brickyield.sources.stored import VersionedTable
 
 _MAX_STATE_PARTITIONS = 64
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """Where a streaming job keeps its progress and its output, and how often it wakes.
+    """Where a streaming job keeps its progress and its output, and how it is paced.
 
     Progress and output belong together, so they share a folder. Running a job again on the
     same folder resumes it; a new folder starts it afresh.
 
     Attributes:
-        interval: Time between increments, such as '1 hour'; the job then runs until stopped.
-            By default it works through what has arrived and ends.
+        interval: Time between wakings, such as '1 hour'; the job then runs until stopped. By
+            default it works through what has arrived and ends.
+        limit: Most rows in one increment. What does not fit waits for the next one.
+        any_order: Let a job that depends on order accept rows that arrive after later ones, as
+            in a backfill. It then treats them as if they came last.
+        deliveries: For a replay, steps that each add input. The job catches up after each.
     """
 
     spark: SparkSession
     folder: str
     interval: str | None = None
+    limit: int | None = None
+    any_order: bool = False
+    deliveries: Sequence[Callable[[], object]] = ()
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "StreamJob":
+    def in_scratch(
+        cls, spark: SparkSession, deliveries: Sequence[Callable[[], object]] = ()
+    ) -> "StreamJob":
         """A fresh job whose folder lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "stream"))
+        return cls(spark, scratch_folder(spark, "stream"), deliveries=deliveries)
 
-    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> VersionedTable:
+    def table(
+        self, name: str, schema: StructType, key: Sequence[str] = (), **layout: Sequence[str]
+    ) -> VersionedTable:
         """A table of this job, to be committed under increment numbers."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, **layout)
 
     def for_each_increment(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None]
+        self,
+        stream: DataFrame,
+        handle: Handler,
+        order: Sequence[str],
+        rising_within: Sequence[str] | None = None,
+        on_arrival: Handler | None = None,
     ) -> None:
-        """Call `handle` with each increment, cached, and its number.
+        """Call `handle` with each increment, cheap to read again, and its number from 0.
+
+        After a stop the last arrival's increments may come again, with the same rows and numbers.
 
-        After a stop the last increment may come again, with the same rows and number.
+        Args:
+            order: The columns along which an arrival is cut; the first is a serial number.
+            rising_within: For a job that depends on order, the columns within whose values that
+                number must rise from arrival to arrival. If it does not, the job fails.
+            on_arrival: Called first with all that has arrived and its first increment's number.
         """
+        notes = Folder(self.spark, f"{self.folder}/arrivals")
 
-        def cached(increment: DataFrame, number: int) -> None:
+        def receive(arrived: DataFrame, batch: int) -> None:
+            arrived.persist()
             try:
-                handle(increment.persist(), number)
+                if batch not in (saved := notes.commits()):
+                    before = json.loads(notes.note(saved[batch - 1])) if batch else {}
+                    plan = self._plan(arrived, before, order[0], rising_within)
+                    saved[batch] = notes.commit_note(batch, json.dumps(plan))
+                plan = json.loads(notes.note(saved[batch]))
+                if on_arrival:
+                    on_arrival(arrived, plan["first"])
+                _handle_increments(arrived, plan, order, handle)
             finally:
-                increment.unpersist()
+                arrived.unpersist()
 
-        _wait_for(self._start(stream.writeStream.foreachBatch(cached)))
+        for _ in self._after_each_delivery():
+            _wait_for(self._start(stream.writeStream.foreachBatch(receive)))
 
     def keep_current(self, name: str, aggregate: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Upsert the changed rows of a streaming aggregate after each increment; read the table.
+        """Upsert the changed rows of a streaming aggregate after each arrival; read the table.
 
         Meant for small state, such as a row per hour or commune. Every state partition writes
-        files at every increment, so there are few of them.
+        files at every arrival, so there are few of them.
         """
         table = self.table(name, aggregate.schema, key)
 
@@ -70,25 +113,59 @@ class StreamJob:
             else:
                 table.commit(changed, number)
 
+        writer = aggregate.writeStream.outputMode("update").foreachBatch(upsert)
         partitions = min(self.spark.sparkContext.defaultParallelism, _MAX_STATE_PARTITIONS)
-        with at_most(self.spark, "spark.sql.shuffle.partitions", partitions):
-            running = self._start(aggregate.writeStream.outputMode("update").foreachBatch(upsert))
-        _wait_for(running)
+        for _ in self._after_each_delivery():
+            with at_most(self.spark, "spark.sql.shuffle.partitions", partitions):
+                running = self._start(writer)
+            _wait_for(running)
         return table.read()
 
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write every row exactly once through Spark's file sink; read all rows written so far."""
         path = f"{self.folder}/{name}"
         writer = stream.writeStream.format("parquet").option("path", path)
-        _wait_for(self._start(writer.partitionBy(*partition_by)))
+        for _ in self._after_each_delivery():
+            _wait_for(self._start(writer.partitionBy(*partition_by)))
         return self.spark.read.schema(stream.schema).parquet(path)
 
+    def _plan(
+        self, arrived: DataFrame, before: dict, serial: str, rising_within: Sequence[str] | None
+    ) -> dict:
+        """An arrival's increments and the highest serials so far. Saved, so a replay agrees."""
+        first, marks = before.get("end", 0), before.get("marks", {})
+        count = -(-arrived.count() // self.limit) if self.limit else 1
+        if rising_within is not None:
+            lanes = arrived.groupBy(F.concat_ws("/", *rising_within))
+            for lane, low, high in lanes.agg(F.min(serial), F.max(serial)).collect():
+                if lane in marks and low <= marks[lane] and not self.any_order:
+                    raise DataQualityError(f"{serial} {low} arrived after {marks[lane]}")
+                marks[lane] = max(high, marks.get(lane, high))
+        return {"first": first, "end": first + count, "limit": self.limit, "marks": marks}
+
+    def _after_each_delivery(self) -> Iterator[None]:
+        for deliver in self.deliveries:
+            deliver()
+            yield
+        if not self.deliveries:
+            yield
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         progress = f"{self.folder}/checkpoint"
         return writer.option("checkpointLocation", progress).trigger(**pace).start()
 
 
+def _handle_increments(arrived: DataFrame, plan: dict, order: Sequence[str], handle: Handler) -> None:
+    numbers = range(plan["first"], plan["end"])
+    if len(numbers) == 1:
+        handle(arrived, numbers[0])
+    elif numbers:
+        with materialized(with_slice_number(arrived, order, plan["limit"])) as sliced:
+            for slice_no, number in enumerate(numbers):
+                handle(sliced.where(F.col("slice_no") == slice_no).drop("slice_no"), number)
+
+
 def _wait_for(running: StreamingQuery) -> None:
     try:
         running.awaitTermination()

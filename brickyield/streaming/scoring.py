@@ -10,9 +10,9 @@ from brickyield.registry import query
 from brickyield.schemas import DOUBLE, FLAG, INT, LISTING, MESSAGE_ADDRESS, record
 from brickyield.selections import valid_listings
 from brickyield.sources import topics
-from brickyield.sources.brokers import replay_topics
 from brickyield.sources.files import Folder
 from brickyield.sources.tables import read_tables
+from brickyield.streaming.replay import replay_topics
 from brickyield.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -49,12 +49,15 @@ class PriceScorer:
         self._communes = commune_traits(locations)
         self._saved_models = Folder(job.spark, f"{job.folder}/models")
         self._current: tuple[int, PriceModel] | None = None
+        self._n_known: int | None = None
 
     def run(self, messages: DataFrame) -> None:
         """Consume the listings topic."""
         if saved := self._saved_models.commits():
             self._current = max(saved), PriceModel.load(self.job.spark, saved[max(saved)])
-        self.job.for_each_increment(valid_listings(topics.LISTINGS.decode(messages)), self._score)
+        self._n_known = None
+        listings = valid_listings(topics.LISTINGS.decode(messages))
+        self.job.for_each_increment(listings, self._score, topics.MESSAGE_ORDER)
 
     def alerts(self) -> DataFrame:
         """The scored listings that ask far less than predicted."""
@@ -69,27 +72,33 @@ class PriceScorer:
             "model_version": F.lit(version),
         }
         self.scores.commit(model.predict(increment).withColumns(verdict), number)
+        self._n_known += increment.count()
 
     def _model_for(self, number: int) -> tuple[int, PriceModel]:
-        streamed = self.scores.read(as_of=number - 1).select(*LISTING.names)
-        known = self.history.unionByName(streamed)
-        if self._current is None or self._is_outgrown(self._current[1], known):
-            model = PriceModel.fit(known, self._communes)
+        if self._current and self._n_known is None:
+            self._n_known = self._known_before(number).count()
+        if self._current is None or self._is_outgrown(self._current[1]):
+            model = PriceModel.fit(self._known_before(number), self._communes)
+            self._n_known = model.levels.n_listings
             self._saved_models.commit(number, model.save)
             self._current = number, model
             log.info("Learned price model %d from %d listings", number, model.levels.n_listings)
         return self._current
 
-    def _is_outgrown(self, model: PriceModel, known: DataFrame) -> bool:
-        return known.count() > model.levels.n_listings * (1 + self.retrain_growth)
+    def _known_before(self, number: int) -> DataFrame:
+        return self.history.unionByName(self.scores.read(as_of=number - 1).select(*LISTING.names))
+
+    def _is_outgrown(self, model: PriceModel) -> bool:
+        return self._n_known > model.levels.n_listings * (1 + self.retrain_growth)
 
 
 @query
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each streamed listing's predicted price, with an alert where it asks far less."""
     names = ("topic_messages", "listings", "dim_location")
-    messages, history, locations = read_tables(spark, data_dir, *names)
-    scorer = PriceScorer(StreamJob.in_scratch(spark), history, locations)
-    scorer.run(replay_topics(messages, [topics.LISTINGS.name]))
+    archive, history, locations = read_tables(spark, data_dir, *names)
+    messages, job = replay_topics(archive, [topics.LISTINGS.name])
+    scorer = PriceScorer(job, history, locations)
+    scorer.run(messages)
     fields = ("id", "code_insee", "surface", "price")
     return scorer.scores.read().select("msg_partition", "msg_offset", *fields, *_VERDICT.names)

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from brickyield.schemas import TABLES
 from brickyield.sources.brokers import Broker, Subscription
-from brickyield.sources.replay import file_stream
-from brickyield.sources.tables import read_table, table_path
+from brickyield.sources.tables import file_stream, read_table, table_path
 from brickyield.sources.topics import FEED_TOPICS, LISTINGS, RATES, RISKS, Topic
 from brickyield.streaming import alerts, consumers, landing, live_tables
+from brickyield.streaming.lag import DEFAULT_LIMIT, DrainingConsumer
 from brickyield.streaming.loading import StreamLoader
 from brickyield.streaming.rate_join import join_hourly_rates
 from brickyield.streaming.runner import StreamJob
@@ -37,8 +37,8 @@ class LiveInputs:
 
     def listings(self) -> DataFrame:
         """A stream of the files that the collectors add to the listings table."""
-        path, limit = table_path(self.data_dir, "listings"), self.subscription.limit
-        return file_stream(self.warehouse.spark, path, TABLES["listings"], limit)
+        path = table_path(self.data_dir, "listings")
+        return file_stream(self.warehouse.spark, path, TABLES["listings"])
 
     def table(self, name: str) -> DataFrame:
         """A table of the data folder as it is now."""
@@ -54,6 +54,11 @@ def _decode(live: LiveInputs, job: StreamJob) -> None:
     consumers.consume_listings(live.broker, live.subscription_to(LISTINGS), job)
 
 
+def _drain(live: LiveInputs, job: StreamJob) -> None:
+    consumer = DrainingConsumer(job, job.limit or DEFAULT_LIMIT)
+    consumer.run(live.broker, live.subscription_to(*FEED_TOPICS))
+
+
 def _join_rates(live: LiveInputs, job: StreamJob) -> None:
     join_hourly_rates(live.messages(LISTINGS), live.messages(RATES), job)
 
@@ -71,6 +76,7 @@ def _score_prices(live: LiveInputs, job: StreamJob) -> None:
 SERVICES: dict[str, Callable[[LiveInputs, StreamJob], object]] = {
     "load": _load,
     "decode": _decode,
+    "drain": _drain,
     "land": lambda live, job: landing.land(live.messages(*FEED_TOPICS), job),
     "dead-letters": lambda live, job: consumers.divert_dead_letters(live.messages(), job),
     "hourly-counts": lambda live, job: live_tables.keep_hourly_counts(live.messages(LISTINGS), job),

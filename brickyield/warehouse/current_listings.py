@@ -1,17 +1,15 @@
 """The current version of every advert, which the insert-only fact table does not keep."""
 
-from datetime import timedelta
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from brickyield.functions.times import time_literal, week_start
+from brickyield.functions.times import week_start
 from brickyield.operators.sets import union_all
+from brickyield.operators.slices import split_in_order
 from brickyield.registry import query
 from brickyield.schemas import DOUBLE, INT, LONG, TEXT, TIME, record
 from brickyield.selections import advert_rows
-from brickyield.sources.replay import INCREMENTS, split_in_order
-from brickyield.sources.scratch import scratch_folder
+from brickyield.sources.scratch import materialized, scratch_folder
 from brickyield.sources.stored import VersionedTable
 from brickyield.sources.tables import read_table
 
@@ -21,7 +19,8 @@ _STATE = record(_LATEST, first_seen=TIME, last_seen=TIME)
 
 def current_listings_table(spark: SparkSession, path: str) -> VersionedTable:
     """The table at `path`: one row per advert, with its latest attributes and its life span."""
-    return VersionedTable(spark, path, record(record(listing_id=TEXT), _STATE), ["listing_id"])
+    key = ["listing_id"]
+    return VersionedTable(spark, path, record(record(listing_id=TEXT), _STATE), key, bucket_by=key)
 
 
 def merge_delivery(table: VersionedTable, listings: DataFrame, version: int | None = None) -> None:
@@ -51,27 +50,36 @@ def merge_delivery(table: VersionedTable, listings: DataFrame, version: int | No
 
 def store_weekly_versions(table: VersionedTable, listings: DataFrame) -> None:
     """Store the n-th week that has adverts as version n. Stored versions are left as they are."""
-    run_time = F.col("run_ts")
-    mondays = advert_rows(listings).select(week_start(run_time)).distinct().collect()
-    for version, (monday,) in enumerate(sorted(mondays), start=1):
-        start, end = time_literal(monday), time_literal(monday + timedelta(weeks=1))
-        merge_delivery(table, listings.where((run_time >= start) & (run_time < end)), version)
-
-
-def describe_version(table: VersionedTable, version: int) -> DataFrame:
-    """One row that compares the table as of a version with its state just before."""
-    earlier = table.read(as_of=version - 1).select("listing_id", F.col("price").alias("old_price"))
-    return (
-        table.read(as_of=version)
-        .join(earlier, "listing_id", "left")
-        .select(
-            F.lit(version).alias("version_no"),
-            week_start(F.max("last_seen")).alias("week_start"),
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("old_price").isNull()).alias("n_added"),
-            F.count_if(F.col("old_price") != F.col("price")).alias("n_repriced"),
-            F.avg("price").alias("prix_moyen"),
-        )
+    monday = week_start(F.col("run_ts")).alias("monday")
+    fields = ("seq", "run_ts", "id", "code_insee", "surface", "price", "dpe")
+    with materialized(advert_rows(listings).select(*fields, monday), ["monday"]) as adverts:
+        mondays = sorted(adverts.select("monday").distinct().collect())
+        for version, (day,) in enumerate(mondays, start=1):
+            merge_delivery(table, adverts.where(F.col("monday") == day), version)
+
+
+def describe_versions(table: VersionedTable) -> DataFrame:
+    """One row per version that compares it with the one before, from one scan of the changes.
+
+    An advert has at most one change per version, and the last window one row per version.
+    """
+    old_price = F.lag("price").over(Window.partitionBy("listing_id").orderBy("version"))
+    changes = table.history().withColumn("old_price", old_price)
+    steps = changes.groupBy(F.col("version").cast("int").alias("version_no")).agg(
+        F.max("last_seen").alias("last_seen"),
+        F.count_if(F.col("old_price").isNull()).alias("n_added"),
+        F.count_if(F.col("old_price") != F.col("price")).alias("n_repriced"),
+        F.sum(F.col("price") - F.coalesce("old_price", F.lit(0))).alias("value_added"),
+    )
+    so_far = Window.orderBy("version_no")
+    n_rows = F.sum("n_added").over(so_far)
+    return steps.select(
+        "version_no",
+        week_start(F.max("last_seen").over(so_far)).alias("week_start"),
+        n_rows.alias("n_rows"),
+        "n_added",
+        "n_repriced",
+        (F.sum("value_added").over(so_far) / n_rows).alias("prix_moyen"),
     )
 
 
@@ -79,7 +87,7 @@ def describe_version(table: VersionedTable, version: int) -> DataFrame:
 def upsert_current_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all listings, delivery by delivery, into a table of every advert's current state."""
     table = current_listings_table(spark, scratch_folder(spark, "current"))
-    for delivery in split_in_order(read_table(spark, data_dir, "listings"), "seq", INCREMENTS):
+    for delivery in split_in_order(read_table(spark, data_dir, "listings"), "seq"):
         merge_delivery(table, delivery)
     return table.read()
 
@@ -89,5 +97,4 @@ def listing_table_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep one version of the current adverts per week, then compare each with the one before."""
     table = current_listings_table(spark, scratch_folder(spark, "weekly"))
     store_weekly_versions(table, read_table(spark, data_dir, "listings"))
-    summaries = [describe_version(table, version) for version in table.versions()]
-    return union_all(summaries or [describe_version(table, 1).limit(0)])
+    return describe_versions(table)

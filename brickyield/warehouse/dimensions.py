@@ -1,4 +1,4 @@
-"""Keeping the rate history, the property dimension and the commune risks up to date."""
+"""Keeping the rate history, the property and location dimensions and the commune risks up to date."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -7,13 +7,18 @@ from brickyield.functions.hazards import hazards_or_defaults
 from brickyield.operators.picks import first_per_key, last_per_key
 from brickyield.registry import query
 from brickyield.schemas import HAZARDS
-from brickyield.selections import advert_rows
+from brickyield.selections import advert_rows, valid_listings
 from brickyield.sources.scratch import materialize
 from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table
 from brickyield.warehouse.tables import add_rate_days, working_copy
 
 MAX_DPE_CLASS_LENGTH = 2
+MAX_NAME_LENGTH = 255
+
+# A commune code starts with its department: two digits, 2A or 2B, or overseas three digits.
+_COMMUNE_CODE = r"\A((?!00)[0-9]{2}|2[AB])[0-9]{3}\z"
+_DEPARTMENT = r"\A(9[78].|..)"
 
 
 def append_new_rate_days(history: ParquetTable, rate_feed: DataFrame) -> None:
@@ -39,6 +44,24 @@ def add_new_properties(properties: ParquetTable, listings: DataFrame) -> None:
     properties.insert_new(first_per_key(homes, ["property_id"], ["seq"]))
 
 
+def add_new_communes(locations: ParquetTable, listings: DataFrame) -> None:
+    """Insert each unknown, well-formed commune under the name that most valid listings give it.
+
+    Of equally common names the earliest wins. Listings tell neither the postal code nor whether
+    the market is tight, so those stay null.
+    """
+    name = F.trim("ville")
+    usable_name = F.when(F.length(name).between(1, MAX_NAME_LENGTH), name).alias("ville")
+    coded = valid_listings(listings).where(F.col("code_insee").rlike(_COMMUNE_CODE))
+    names = coded.groupBy("code_insee", usable_name).agg(
+        (-F.count("*")).alias("rarity"), F.min("seq").alias("seq")
+    )
+    ranked = names.withColumn("is_unnamed", F.col("ville").isNull())
+    communes = first_per_key(ranked, ["code_insee"], ["is_unnamed", "rarity", "seq"])
+    department = F.regexp_extract("code_insee", _DEPARTMENT, 1)
+    locations.insert_new(communes.withColumn("departement", department))
+
+
 def merge_latest_risks(risks: ParquetTable, risk_feed: DataFrame) -> DataFrame:
     """Merge each commune's last record into the stored risks.
 
@@ -79,6 +102,14 @@ def build_property_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return properties.read()
 
 
+@query
+def build_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add newly listed communes to a copy of the location dimension."""
+    locations = working_copy(spark, data_dir, "dim_location")
+    add_new_communes(locations, read_table(spark, data_dir, "listings"))
+    return locations.read()
+
+
 @query
 def upsert_risk_reference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the risk feed into a copy of the stored risks and show what changed."""

@@ -11,6 +11,7 @@ from brickyield.operators.picks import first_per_key
 from brickyield.operators.sets import union_all
 from brickyield.registry import query
 from brickyield.schemas import HAZARD_DEFAULTS, TABLES
+from brickyield.sources.parts import location_clause
 from brickyield.sources.scratch import materialize, scratch_folder
 from brickyield.sources.stored import ParquetTable
 from brickyield.sources.tables import read_table, read_tables
@@ -23,6 +24,7 @@ TABLE_KEYS = {
     "ref_taux": ("id",),
     "agg_market_trends": ("ville", "date_jour"),
 }
+GROWING_TABLES = ("fact_listings", "dim_properties")
 SEEDED_TABLES = ("dim_location", "ref_georisques", "ref_taux")
 
 # Starting rows for a warehouse without reference data of its own: five large communes, their
@@ -53,26 +55,29 @@ class Warehouse:
 
     def table(self, name: str) -> ParquetTable:
         """One of the six tables. Risks left out of an insert default to 'no risk'."""
-        path = f"{self.root}/{name}"
+        path, key = f"{self.root}/{name}", TABLE_KEYS[name]
+        buckets = key if name in GROWING_TABLES else ()
         return ParquetTable(
-            self.spark, path, TABLES[name], TABLE_KEYS[name], defaults=HAZARD_DEFAULTS
+            self.spark, path, TABLES[name], key, defaults=HAZARD_DEFAULTS, bucket_by=buckets
         )
 
     def create(self, database: str) -> None:
         """Create the absent tables and expose all six to SQL users in a catalog database.
 
         Existing tables keep their rows, as they do if the database is dropped. Call this again
-        after a table was rewritten, to point the catalog at the new files.
+        after a table was written to, to point the catalog at the new files.
         """
-        home = f"LOCATION {_quoted(f'{self.root}/_catalog')}"
+        home = location_clause(self.spark, f"{self.root}/_catalog")
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(?) {home}", [database])
         for name in TABLE_KEYS:
             table = self.table(name)
-            location = f"LOCATION {_quoted(table.location())}"
-            definition = f"({_column_definitions(table)}) USING parquet {location}"
-            target = [f"{database}.{name}"]
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(?) {definition}", target)
-            self.spark.sql(f"ALTER TABLE IDENTIFIER(?) SET {location}", target)
+            definition = f"({_column_definitions(table)}) {table.storage_clause()}"
+            target = f"{database}.{name}"
+            if self.spark.catalog.tableExists(target):
+                if self.spark.catalog.getTable(target).tableType != "EXTERNAL":
+                    raise ValueError(f"{target} already exists and is not a warehouse table")
+                self.spark.sql("DROP TABLE IDENTIFIER(?)", [target])
+            self.spark.sql(f"CREATE TABLE IDENTIFIER(?) {definition}", [target])
 
     def seed(self, locations: DataFrame, risks: DataFrame, rates: DataFrame) -> None:
         """Insert the communes that are not stored yet, and one rate for each day that is not."""
@@ -116,10 +121,6 @@ def _column_definitions(table: ParquetTable) -> str:
     )
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def _describe(name: str, rows: DataFrame) -> DataFrame:
     return rows.select(
         F.lit(name).alias("table_name"),

@@ -10,7 +10,7 @@ from brickyield.sources.database import embedded_database
 from brickyield.sources.tables import read_table
 from brickyield.streaming.services import SERVICES
 from brickyield.warehouse.tables import TABLE_KEYS, Warehouse
-from tests.builders import rows_of
+from tests.builders import rate_page, rows_of
 
 
 @pytest.fixture
@@ -26,6 +26,18 @@ def test_enrich_takes_exactly_four_paths(paths):
     assert ending.value.code == 2
 
 
+def test_a_strict_run_with_inconsistent_rates_fails_the_command(run, tables, tmp_path, monkeypatch):
+    brokers = []
+    monkeypatch.setattr(cli, "KafkaBroker", lambda *settings: brokers.append(settings[1:]))
+    inputs = {"listings": [], "risk_responses": [], "rate_pages": [{"html": rate_page("17")}]}
+    for name, rows in inputs.items():
+        tables(name, *rows).write.parquet(f"{tmp_path}/{name}.parquet")
+    kafka = ("--kafka", "broker.example:9092", "--kafka-option", "retries=5")
+    with pytest.raises(SystemExit, match="Run 2025-03-30 00:00"):
+        run("hourly", tmp_path, tmp_path / "root", "--strict", *kafka)
+    assert brokers == [("broker.example:9092", {"kafka.retries": "5"})]
+
+
 @pytest.mark.whole_data
 def test_batch_stream_and_file_routes_load_the_same_listings(spark, run, data_root, tmp_path):
     def loaded(root):

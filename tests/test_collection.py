@@ -51,17 +51,24 @@ def test_seismic_classes(tables):
 def test_response_outcomes(tables):
     # The failing bodies are broken on purpose.
     bodies = {
-        "ok": ['{"data": [{}]}'],
+        "ok": ['{"data": [{}]}', '{"data": [{"libelle_risque_long": 5, "x": 1, "x": 2}]}'],
         "no_data": ["{}", '{"data": null}', '{"data": []}'],
         "error": ['{"data": [{}, null]}', '{"data": [{}, 5]}', '{"data": "[{}]"}', '{"data": {}}'],
     }
     bodies["error"] += ['{"data": [{}]} x', '{"data": [{}', "<html>", "[]", "", None]
+    bodies["error"] += ['{"data": [5, {}]}', '{"data": [[{}]]}', '{"data": ""}', '{"data": 0}']
+    bodies["error"] += ['{"data": {"x": 1, "x": 2}}', '{"data": ["", {}]}', '{"data": "null"}']
     cases = [(response(body), outcome) for outcome, group in bodies.items() for body in group]
     cases += [(response('{"data": [{}]}', status=status), "error") for status in (500, None)]
     read = risks.read_responses(tables("risk_responses", *(row for row, _ in cases)))
     assert [row.outcome for row in read.collect()] == [outcome for _, outcome in cases]
 
 
+def test_repeated_members_do_not_hide_a_risk(tables):
+    body = '{"data": [{"libelle_risque_long": "Inondation", "x": 1, "x": 2}]}'
+    assert risks.read_responses(tables("risk_responses", response(body))).first().risque_inondation
+
+
 def test_the_latest_usable_response_wins_and_labels_are_exact(tables):
     def labelled(*labels):
         return response(json.dumps({"data": [{"libelle_risque_long": text} for text in labels]}))
@@ -132,6 +139,30 @@ def test_a_key_keeps_its_partition_and_order_and_is_never_republished(spark, tab
     assert len({row.msg_partition for row in sent}) > 1
 
 
+def test_kafka_has_one_sender_only_where_order_is_owed(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    messages = session.range(400).selectExpr(
+        "elt(1 + int(id % 4), 'raw-listings', 'raw-listings', 'georisks', 'rates') AS topic",
+        "if(id % 2 = 0, binary('75056'), NULL) AS msg_key",
+        "binary('{}') AS msg_value",
+        "id AS msg_offset",
+    )
+    sent = to_kafka_rows(messages).selectExpr("topic", "key", "spark_partition_id() AS sender")
+    senders = Counter((row.topic, row.key is not None) for row in set(sent.collect()))
+    assert senders.pop(("raw-listings", False)) == 8
+    assert list(senders.values()) == [1, 1, 1]
+
+
+def test_kafka_waits_for_all_replicas_and_retries_unless_told_otherwise(spark):
+    assert KafkaBroker(spark, "broker.example:9092", {"kafka.retries": "5"}).sink_options() == {
+        "kafka.bootstrap.servers": "broker.example:9092",
+        "kafka.acks": "all",
+        "kafka.retries": "5",
+        "kafka.retry.backoff.ms": "500",
+    }
+
+
 def test_kafka_rows_and_options(spark, tables):
     messages = topics.LISTINGS.encode(tables("listings", listing(1, seq=9), listing(2, seq=3)))
     sent = to_kafka_rows(messages).collect()

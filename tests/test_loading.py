@@ -6,12 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from brickyield.errors import DataQualityError
 from brickyield.plans.file_enrichment import read_results
 from brickyield.plans.hourly import HourlyJob
 from brickyield.plans.loading import LOADED_FIGURES, OUTCOME_COUNTS, load_results
 from brickyield.schemas import ENRICHED, LONG, TEXT, record
-from brickyield.sources.batch_folders import FAILED, NO_BATCH, BatchFolders, line_records
+from brickyield.sources.batch_folders import FAILED, LISTINGS, NO_BATCH, BatchFolders, line_records
 from brickyield.sources.brokers import FolderBroker
+from brickyield.sources.scratch import CHECKPOINT_SETTING
 from brickyield.warehouse.tables import Warehouse
 from tests.builders import COMMUNE, at, listing, rate_page, rows_of, uuid
 from tests.faults import stopped_after
@@ -75,6 +77,9 @@ def assert_all_runs_are_done(job: HourlyJob) -> None:
         *[("20250330_000000", True)] * 2,
         *[("20250330_020000", False)] * 2,
     ]
+    (staged,) = job.folders.read(LISTINGS, batch_id="20250330_000000")
+    lines = staged.sort("position").collect()
+    assert [json.loads(line.line_text) for line in lines] == [listing(1), listing(3, id="nonsense")]
 
 
 def test_every_row_is_inserted_failed_or_ignored(load, facts, folders, tables):
@@ -121,7 +126,7 @@ def test_a_retry_completes_a_partial_load(load, facts):
 def test_single_runs_ranges_and_reruns_agree(spark, raw_inputs, tmp_path):
     job = HourlyJob(spark, str(tmp_path))
     first = job.run(*raw_inputs, first_run=at(0), last_run=at(0))
-    stored_files = set(Path(job.facts.location()).glob("*.parquet"))
+    stored_files = set(Path(job.facts.location()).rglob("*.parquet"))
     everything = job.run(*raw_inputs)
 
     assert rows_of(first, *OUTCOME_COUNTS) == [(2, 1, 1, 0)]
@@ -130,11 +135,34 @@ def test_single_runs_ranges_and_reruns_agree(spark, raw_inputs, tmp_path):
         (at(1), False, 0, 0, 0, 0),
         (at(2), True, 2, 1, 0, 1),
     ]
-    assert stored_files < set(Path(job.facts.location()).glob("*.parquet"))
+    assert stored_files < set(Path(job.facts.location()).rglob("*.parquet"))
     assert_all_runs_are_done(job)
 
 
-@pytest.mark.parametrize("step", [(FolderBroker, "publish"), (BatchFolders, "write")])
+def test_strict_mode_names_the_inconsistent_run_and_writes_nothing(spark, raw_inputs, tmp_path):
+    with pytest.raises(DataQualityError, match="Run 2025-03-30 01:00"):
+        HourlyJob(spark, str(tmp_path)).run(*raw_inputs, strict=True)
+    assert not any(tmp_path.iterdir())
+
+
+def test_a_rerun_sends_only_new_messages_and_leaves_no_scratch(spark, raw_inputs, tmp_path):
+    sent = []
+
+    class RecordingBroker:
+        def publish(self, messages):
+            sent.append(rows_of(messages.where("topic = 'raw-listings'"), "msg_offset"))
+
+    shared = Path(spark.conf.get(CHECKPOINT_SETTING))
+    before = set(shared.iterdir())
+    listings, *others = raw_inputs
+    job = HourlyJob(spark, str(tmp_path), RecordingBroker())
+    for delivered in (listings.where("seq < 6"), listings):
+        job.run(delivered, *others)
+    assert sent == [[1, 3, 4, 5], [6]]
+    assert set(shared.iterdir()) == before
+
+
+@pytest.mark.parametrize("step", [(FolderBroker, "publish"), (BatchFolders, "write_records")])
 def test_a_restart_loses_and_repeats_nothing(spark, raw_inputs, tmp_path, step):
     with stopped_after(*step):
         HourlyJob(spark, str(tmp_path)).run(*raw_inputs)

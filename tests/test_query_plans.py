@@ -1,11 +1,16 @@
 """Properties of the physical plans that matter at scale."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
 from brickyield.operators.joins import absent_from
 from brickyield.registry import all_queries
 from brickyield.sources.scratch import materialize
-from brickyield.sources.tables import read_table
+from brickyield.sources.tables import read_table, table_path
+from brickyield.warehouse.current_listings import current_listings_table, merge_delivery
+from brickyield.warehouse.tables import GROWING_TABLES, working_copy
 
 pytestmark = pytest.mark.whole_data
 
@@ -68,6 +73,72 @@ def test_top_lists_are_cut_before_the_shuffle(plan_of):
     assert "10, Partial" in plan_of("top_opportunities_per_commune")
 
 
+def shuffled_scans(plan: str) -> list[str]:
+    """The file scans of a plan that have an exchange anywhere above them."""
+    scans, above = [], []
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-")
+        depth = len(line) - len(node)
+        above = [(level, parent) for level, parent in above if level < depth]
+        if "FileScan" in node and any("Exchange" in parent for _, parent in above):
+            scans.append(node)
+        above.append((depth, node))
+    return scans
+
+
+@pytest.mark.parametrize("name", GROWING_TABLES)
+def test_no_load_shuffles_a_growing_table(spark, data_dir, plan_of, limit_broadcasts, name):
+    table = working_copy(spark, data_dir, name)
+    new_keys = spark.range(5).select(F.hex("id").alias(*table.key))
+    table.insert_new(new_keys)
+    limit_broadcasts("-1")
+    plan = plan_of(absent_from(new_keys, table.read(), table.key))
+    assert "Bucketed: true" in plan and "Exchange" in plan
+    assert shuffled_scans(plan) == []
+    unbucketed = read_table(spark, data_dir, name)
+    assert shuffled_scans(plan_of(absent_from(new_keys, unbucketed, table.key)))
+
+
+def test_no_merge_shuffles_the_current_adverts(spark, data_dir, tmp_path, plan_of, limit_broadcasts):
+    table = current_listings_table(spark, str(tmp_path))
+    for parity in (0, 1):
+        merge_delivery(table, read_table(spark, data_dir, "listings").where(f"seq % 2 = {parity}"))
+    limit_broadcasts("-1")
+    plan = plan_of(table.read(keys_of=spark.range(5).select(F.hex("id").alias("listing_id"))))
+    assert "Bucketed: true" in plan
+    assert shuffled_scans(plan) == []
+
+
+@pytest.mark.parametrize("name", ["yield_percentile_rank", "price_outliers", "listing_details"])
+def test_a_hot_join_key_is_split_over_several_tasks(spark, tmp_path, capsys, name):
+    hot = F.col("id") % 3 == 0
+    rows = spark.range(60_000, numPartitions=8).withColumns(
+        {
+            "listing_id": F.md5(F.hex("id")),
+            **dict.fromkeys(["code_insee", "property_id"], F.when(hot, "0").otherwise(F.hex("id"))),
+            **dict.fromkeys(["rentabilite_brute", "price"], F.when(hot, 5.0).otherwise(F.col("id"))),
+            "seq": F.xxhash64("id"),
+            "surface": F.lit(50),
+        }
+    )
+    for table in ("fact_listings", "listings"):
+        rows.drop("id").write.parquet(table_path(str(tmp_path), table))
+    dimension = rows.where(~hot | (F.col("id") == 0)).drop("surface")
+    for table in ("dim_location", "dim_properties"):
+        dimension.write.parquet(table_path(str(tmp_path), table))
+
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT, "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "64k")
+    result = all_queries()[name](session, str(tmp_path))
+    result.toArrow()
+    result.explain()
+    joins = re.findall(r"SortMergeJoin\S*", capsys.readouterr().out.partition("Initial Plan")[0])
+    assert joins and set(joins) == {"SortMergeJoin(skew=true)"}
+
+
 def test_a_small_load_does_not_shuffle_the_stored_table(spark, data_dir, plan_of, limit_broadcasts):
     stored = read_table(spark, data_dir, "fact_listings")
     few = materialize(stored.limit(3))

@@ -3,15 +3,17 @@
 import math
 from dataclasses import replace
 from pathlib import Path
-from unittest.mock import Mock
 
 import pytest
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrameWriter
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
-from brickyield.schemas import LOADED_FACT, LONG, TEXT, record
+from brickyield.errors import DataQualityError
+from brickyield.schemas import FACT_MEASURES, LOADED_FACT, LONG, TEXT, record
 from brickyield.sources.database import FactDatabase, embedded_database
+from brickyield.sources.files import Folder
+from brickyield.sources.parts import Parts
 from brickyield.sources.scratch import CHECKPOINT_SETTING, materialize, materialized, scratch_folder
 from brickyield.sources.stored import ParquetTable, VersionedTable
 from tests.builders import at, rows_of, uuid
@@ -21,14 +23,19 @@ from tests.faults import stopped_after
 PAIR = record(k=LONG, v=TEXT)
 
 
+@pytest.fixture(params=[(), ("k",)], ids=["flat", "bucketed"])
+def buckets(request):
+    return request.param
+
+
 @pytest.fixture
-def plain(spark, tmp_path):
-    return ParquetTable(spark, str(tmp_path), PAIR, ["k"])
+def plain(spark, tmp_path, buckets):
+    return ParquetTable(spark, str(tmp_path / "l'an 1"), PAIR, ["k"], bucket_by=buckets)
 
 
 @pytest.fixture
-def versioned(spark, tmp_path):
-    return VersionedTable(spark, str(tmp_path), PAIR, ["k"])
+def versioned(spark, tmp_path, buckets):
+    return VersionedTable(spark, str(tmp_path), PAIR, ["k"], bucket_by=buckets)
 
 
 @pytest.fixture
@@ -50,12 +57,24 @@ def test_a_table_needed_only_in_a_block_is_removed_after_it(spark):
     assert set(shared.iterdir()) == before
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    cluster = Mock()
-    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
-    cluster.sparkContext.master = "yarn"
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
-        scratch_folder(cluster, "step")
+def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse(spark, monkeypatch):
+    settings = {"spark.sql.warehouse.dir": spark.conf.get("spark.sql.warehouse.dir")}
+    monkeypatch.setattr(type(spark.conf), "get", lambda _, name, *default: settings.get(name))
+    monkeypatch.setattr(SparkContext, "getCheckpointDir", lambda _: None)
+    assert scratch_folder(spark, "step").startswith(settings["spark.sql.warehouse.dir"])
+
+
+def test_adding_rows_takes_as_many_file_calls_for_many_files_as_for_one(spark, tmp_path, monkeypatch):
+    def calls_for(files):
+        rows = spark.range(files, numPartitions=files).toDF("k")
+        calls.clear()
+        ParquetTable(spark, f"{tmp_path}/table{files}", PAIR, ["k"]).append(rows)
+        Folder(spark, f"{tmp_path}/feed{files}").add_subfolder(rows.write.parquet)
+        return len(calls)
+
+    calls, path_of = [], Folder._at
+    monkeypatch.setattr(Folder, "_at", lambda *given: calls.append(given) or path_of(*given))
+    assert calls_for(30) == calls_for(1)
 
 
 def test_inserts_never_update(plain, tables):
@@ -67,7 +86,7 @@ def test_inserts_never_update(plain, tables):
 @pytest.mark.parametrize("write", ["append", "replace"])
 def test_files_of_a_stopped_write_never_show(plain, tables, write):
     plain.append(tables.of(PAIR, (1, "kept")))
-    with stopped_after(DataFrameWriter, "parquet"):
+    with stopped_after(Parts, "write"):
         getattr(plain, write)(tables.of(PAIR, (2, "lost")))
     plain.append(tables.of(PAIR, (3, "later")))
     assert rows_of(plain.read(), "k") == [1, 3]
@@ -80,9 +99,9 @@ def test_a_table_can_be_rewritten_from_itself(plain, tables):
     assert (rows_of(earlier, "v"), rows_of(plain.read(), "v")) == (["a"], ["A"])
 
 
-@pytest.mark.parametrize("snapshot_every", [2, 48])
-def test_every_version_stays_readable(versioned, tables, snapshot_every):
-    table = replace(versioned, snapshot_every=snapshot_every)
+@pytest.mark.parametrize("merge_every", [2, 48])
+def test_every_version_stays_readable(versioned, tables, merge_every):
+    table = replace(versioned, merge_every=merge_every)
     states = [{}]
     for changes in ({1: "a", 2: "a"}, {2: None, 3: "b"}, {1: "c"}):
         table.commit(tables.of(PAIR, *changes.items()))
@@ -91,11 +110,21 @@ def test_every_version_stays_readable(versioned, tables, snapshot_every):
     assert table.read(keys_of=tables.of(PAIR, (1, "x"), (1, "y"))).collect() == [(1, "c")]
     assert table.read(where=F.col("k") == 2).collect() == [(2, None)]
     parts_read = {Path(path).parent for path in table.read().inputFiles()}
-    assert len(parts_read) == min(3, snapshot_every)
+    assert len(parts_read) == min(3, merge_every)
+
+
+def test_a_long_history_is_read_from_few_folders_and_rewritten_few_times(spark, tables, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), PAIR, cluster_by=["k"], merge_every=3)
+    for number in range(13):
+        table.commit(tables.of(PAIR, (number, "a")))
+    assert rows_of(table.read(), "k") == list(range(13))
+    assert rows_of(table.read(as_of=8), "k") == list(range(8))
+    assert len({Path(path).parent for path in table.read().inputFiles()}) == len([9, 3, 1])
+    assert spark.read.parquet(f"{tmp_path}/merged/*").count() == 3 + 3 + 9 + 3
 
 
 def test_a_version_is_written_once_and_in_order(versioned, tables):
-    with stopped_after(DataFrameWriter, "parquet"):
+    with stopped_after(Parts, "write"):
         versioned.commit(tables.of(PAIR, (1, "lost")), 5)
     versioned.commit(tables.of(PAIR, (1, "first")), 5)
     versioned.commit(tables.of(PAIR, (1, "replayed")), 5)
@@ -116,6 +145,22 @@ def test_database_gives_back_every_value(database, tables):
     assert_same_rows(database.read().toArrow(), expected, tolerance=0)
 
 
+def test_a_table_made_by_someone_else_is_loaded_as_it_is(database, tables):
+    measures = ", ".join(f"{name} FLOAT" for name in FACT_MEASURES)
+    database._execute(
+        "CREATE TABLE fact_listings (listing_id CHAR(36) PRIMARY KEY, code_insee VARCHAR(10), "
+        f"property_id CHAR(36), {measures}, date_creation TIMESTAMP)"
+    )
+    ids = [f"{digit}0000000-0000-0000-0000-000000000000" for digit in "01f"]
+    rows = ({"listing_id": each, "cashflow": 0.1 + 0.2, "date_creation": at(2.5)} for each in ids)
+    facts = tables("fact_listings", *rows)
+    assert [database.load(facts), database.load(facts)] == [3, 0]
+    with pytest.raises(DataQualityError, match="cannot hold"):
+        database.load(tables("fact_listings", {"listing_id": uuid(1), "cashflow": math.nan}))
+    expected = facts.select(*LOADED_FACT.names).toArrow()
+    assert_same_rows(database.read().toArrow(), expected, tolerance=0)
+
+
 def test_database_skips_stored_keys_and_copies_from_retried_tasks(database, tables):
     database.load(tables("fact_listings", {"listing_id": uuid(1), "cashflow": 1.0}))
     again = [{"listing_id": uuid(number), "cashflow": 2.0} for number in (1, 2, 2)]

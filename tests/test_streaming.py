@@ -1,5 +1,7 @@
 """Streaming jobs under late data, restarts and replayed increments."""
 
+import os
+from dataclasses import replace
 from datetime import date
 
 import pytest
@@ -7,11 +9,14 @@ import pytest
 from brickyield.schemas import TABLES
 from brickyield.sources.batch_folders import BatchFolders
 from brickyield.sources.brokers import FolderBroker, Subscription
-from brickyield.sources.replay import append_in_order, file_stream, replay
+from brickyield.sources.files import Folder
 from brickyield.sources.stored import ParquetTable, VersionedTable
+from brickyield.sources.tables import file_stream
 from brickyield.streaming import alerts, consumers, landing, live_tables
+from brickyield.streaming.lag import DrainingConsumer
 from brickyield.streaming.loading import StreamLoader
 from brickyield.streaming.rate_join import join_hourly_rates
+from brickyield.streaming.replay import replay
 from brickyield.streaming.runner import StreamJob
 from brickyield.streaming.scoring import PriceScorer
 from brickyield.warehouse.tables import Warehouse
@@ -42,20 +47,27 @@ def messages(broker):
 
 
 @pytest.fixture
-def deliver(tables, tmp_path):
-    return lambda *rows: append_in_order(tables("listings", *rows), f"{tmp_path}/feed", ["seq"], 1)
+def deliver(spark, tables, tmp_path):
+    feed = Folder(spark, f"{tmp_path}/feed")
+    return lambda *rows: feed.add_subfolder(tables("listings", *rows).write.parquet)
 
 
 @pytest.fixture
 def listings(spark, tmp_path):
     (tmp_path / "feed").mkdir()
-    return file_stream(spark, str(tmp_path / "feed"), TABLES["listings"], limit=None)
+    return file_stream(spark, str(tmp_path / "feed"), TABLES["listings"])
 
 
-def test_a_replay_delivers_every_row_in_order(spark, job):
+def reverse_file_times(folder) -> None:
+    files = sorted(folder.rglob("*.parquet"), key=lambda path: path.stat().st_mtime_ns)
+    for age, path in enumerate(files):
+        os.utime(path, (path.stat().st_mtime - 600 * age,) * 2)
+
+
+def test_a_replay_delivers_every_row_in_order(spark):
     increments = []
-    stream = replay(spark.range(500).repartition(5), ["id"])
-    job.for_each_increment(stream, lambda rows, _: increments.append(rows_of(rows, "id")))
+    stream, job = replay(spark.range(500).repartition(5), "id")
+    job.for_each_increment(stream, lambda rows, _: increments.append(rows_of(rows, "id")), ["id"])
     assert len(increments) == 3
     assert sum(increments, []) == list(range(500))
 
@@ -70,11 +82,69 @@ def test_a_job_with_an_interval_keeps_waiting_for_more(spark, tmp_path, deliver,
         deliver(listing(2, seq=2))
 
     deliver(listing(1))
+    job = StreamJob(spark, str(tmp_path / "job"), "1 second")
     with pytest.raises(Exception, match="seen enough"):
-        StreamJob(spark, str(tmp_path / "job"), "1 second").for_each_increment(listings, handle)
+        job.for_each_increment(listings, handle, ["seq"])
     assert seen == [1, 2]
 
 
+def test_alerts_do_not_depend_on_the_times_of_files(deliver, listings, job, tables, tmp_path):
+    for seq, price in enumerate([1e5, 9e4]):
+        deliver(listing(1, seq=seq, price=price))
+    reverse_file_times(tmp_path / "feed")
+    drops = alerts.alert_on_price_drops(listings, replace(job, limit=1))
+    assert rows_of(drops, "seq", "first_price") == [(1, 1e5)]
+
+    levels = tables.of("code_insee string, rent_per_m2 double", (COMMUNE, 20.0))
+    other_job = replace(job, folder=f"{job.folder}/other", limit=1)
+    assert rows_of(alerts.alert_on_opportunities(listings, levels, other_job), "seq") == [0]
+
+
+def test_loaded_facts_do_not_depend_on_the_times_of_files(send, messages, job, tables, tmp_path):
+    facts = Warehouse(job.spark, str(tmp_path / "warehouse")).table("fact_listings")
+    for offset, price in enumerate([1e5, 9e4]):
+        send(message(LISTINGS, offset, listing(1, price=price)))
+    reverse_file_times(tmp_path / "topics")
+    StreamLoader(replace(job, limit=1), facts).run(messages, tables)
+    assert rows_of(facts.read(), "prix_acquisition") == [1e5]
+
+
+def test_a_row_that_arrives_after_a_later_one_fails_the_job_unless_allowed(deliver, listings, job):
+    def run(job):
+        job.for_each_increment(listings, lambda rows, _: seen.extend(rows_of(rows, "seq")), ["seq"], [])
+
+    seen = []
+    deliver(listing(1, seq=5))
+    run(job)
+    deliver(listing(1, seq=4))
+    with pytest.raises(Exception, match="seq 4 arrived after 5"):
+        run(job)
+    run(replace(job, any_order=True))
+    assert seen == [5, 4]
+
+
+def test_a_drain_counts_messages_and_resumes_in_the_middle_of_its_backlog(broker, send, job):
+    def drain(limit):
+        consumer = DrainingConsumer(job, limit)
+        return consumer, consumer.run(broker, Subscription([LISTINGS, RATES, RISKS]))
+
+    send(*(message(LISTINGS, offset, None) for offset in (1, 5, 9)), message("stray", 2, {}))
+    send(message(RATES, 5, b"{"), message(RATES, 7, {}))
+    with stopped_after(VersionedTable, "commit", 3):
+        drain(limit=2)
+    send(message(LISTINGS, 0, {}, msg_partition=1))
+    consumer, counts = drain(limit=100)
+
+    assert counts == {LISTINGS: 4, RATES: 2, RISKS: 0}
+    assert rows_of(consumer.messages.read(), "msg_offset") == [0, 1, 5, 5, 7, 9]
+    assert sorted(consumer.progress.read().collect()) == [
+        *[(1, RATES, 0, 1, 5, 1), (1, LISTINGS, 0, 1, 1, 2)],
+        *[(2, RATES, 0, 1, 7, 0), (2, LISTINGS, 0, 1, 5, 1)],
+        *[(3, RATES, 0, 0, 7, 0), (3, LISTINGS, 0, 1, 9, 0)],
+        *[(4, RATES, 0, 0, 7, 0), (4, LISTINGS, 0, 0, 9, 0), (4, LISTINGS, 1, 1, 0, 0)],
+    ]
+
+
 def test_consumer_groups_and_start_positions(broker, send, job):
     def consume(names=(LISTINGS,), **options):
         consumed = consumers.consume_listings(broker, Subscription(names, **options), job)

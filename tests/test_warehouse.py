@@ -3,13 +3,13 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from brickyield.sources.parts import Parts
 from brickyield.warehouse import dimensions
 from brickyield.warehouse.current_listings import (
     current_listings_table,
-    describe_version,
+    describe_versions,
     merge_delivery,
     store_weekly_versions,
 )
@@ -74,6 +74,27 @@ def test_a_home_is_added_once_from_its_first_row(warehouse, tables):
     assert rows_of(homes.read(), "property_id", "dpe_class") == [(uuid(1), None), (uuid(2), "e ")]
 
 
+def test_a_new_commune_takes_its_most_common_then_its_earliest_name(warehouse, tables):
+    locations = warehouse.table("dim_location")
+    locations.append(tables("dim_location", {"code_insee": "75056"}))
+    names = {
+        "2A004": ["b", " a", "a ", "B", "", " ", None, None],
+        "97411": ["first", "second"],
+        "01001": ["x" * 256],
+        **dict.fromkeys(["75056", "00123", "2a004", "1234", "12345 ", None], ["ignored"]),
+    }
+    rows = [listing(1, code_insee=code, ville=name) for code in names for name in names[code]]
+    listings = tables("listings", *rows, listing(1, code_insee="69123", price=0.0))
+    for _ in range(2):
+        dimensions.add_new_communes(locations, listings)
+    assert rows_of(locations.read(), "code_insee", "ville", "departement") == [
+        ("01001", None, "01"),
+        ("2A004", "a", "2A"),
+        ("75056", None, None),
+        ("97411", "first", "974"),
+    ]
+
+
 def test_merging_risks_again_changes_nothing(warehouse, tables):
     risks = warehouse.table("ref_georisques")
     risks.append(tables("ref_georisques", {"code_insee": "a"}, {"code_insee": "b"}))
@@ -100,7 +121,7 @@ def test_deliveries_may_come_late_twice_or_half_way(current, tables):
     old = tables("listings", listing(1, seq=1, dpe="A"))
     new = tables("listings", listing(1, seq=2, run_ts=at(5), price=9.0))
     merge_delivery(current, new)
-    with stopped_after(DataFrameWriter, "parquet"):
+    with stopped_after(Parts, "write"):
         merge_delivery(current, old)
     assert rows_of(current.read(), "first_seen") == [at(5)]
 
@@ -117,4 +138,7 @@ def test_weeks_without_adverts_make_no_version(current, tables):
     store_weekly_versions(current, tables("listings", *rows))
     assert current.versions() == [1, 2]
     assert rows_of(current.read(as_of=1), "price") == [2e5, 2e5]
-    assert describe_version(current, 2).first()[:5] == (2, date(2025, 4, 14), 3, 1, 1)
+    assert sorted(describe_versions(current).collect()) == [
+        (1, date(2025, 3, 24), 2, 2, 0, 2e5),
+        (2, date(2025, 4, 14), 3, 1, 1, 5e5 / 3),
+    ]
