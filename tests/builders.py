@@ -48,6 +48,29 @@ def rows_of(frame: DataFrame, *columns: str) -> list:
     return [row[0] if len(columns) == 1 else tuple(row) for row in rows]
 
 
+def arrow_table(name: str, *rows: dict) -> pa.Table:
+    """Rows of one of the known tables, with row numbers, run times and nulls filled in."""
+    serials = ("seq", "response_id", "page_id", "line_id")
+    usual = {"run_ts": MIDNIGHT, "sent_at": MIDNIGHT, "msg_partition": 0, "status": 200}
+    filled = [dict.fromkeys(serials, n) | usual | row for n, row in enumerate(rows, start=1)]
+    return pa.Table.from_pylist(filled, to_arrow_schema(TABLES[name]))
+
+
+def named(fields: str, *rows: tuple) -> list[dict]:
+    """Tuples as rows with the given space-separated fields."""
+    return [dict(zip(fields.split(), row, strict=True)) for row in rows]
+
+
+def listings_of(fields: str, *rows: tuple) -> list[dict]:
+    """Valid listings, numbered from 1, but for the given fields."""
+    return [listing(n, **row) for n, row in enumerate(named(fields, *rows), start=1)]
+
+
+def facts_of(fields: str, *rows: tuple) -> list[dict]:
+    """Facts, numbered from 1, that have only the given fields."""
+    return [{"listing_id": uuid(n), **row} for n, row in enumerate(named(fields, *rows), start=1)]
+
+
 class Tables:
     """Builds DataFrames, filling in row numbers, run times and nulls."""
 
@@ -56,14 +79,11 @@ class Tables:
 
     def __call__(self, name: str, *rows: dict) -> DataFrame:
         """Rows of one of the known tables."""
-        serials = ("seq", "response_id", "page_id", "line_id")
-        usual = {"run_ts": MIDNIGHT, "sent_at": MIDNIGHT, "msg_partition": 0, "status": 200}
-        filled = [dict.fromkeys(serials, n) | usual | row for n, row in enumerate(rows, start=1)]
-        return self.of(TABLES[name], *filled)
+        return self._spark.createDataFrame(arrow_table(name, *rows), TABLES[name])
 
     def of(self, schema: StructType | str, *rows: dict | tuple) -> DataFrame:
         """Rows of any schema, as dictionaries or tuples."""
         schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        named = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
-        table = pa.Table.from_pylist(named, to_arrow_schema(schema))
+        records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+        table = pa.Table.from_pylist(records, to_arrow_schema(schema))
         return self._spark.createDataFrame(table, schema)

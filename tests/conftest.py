@@ -1,14 +1,17 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
+from brickyield.registry import all_queries
+from brickyield.schemas import TABLES
 from brickyield.session import build_session
-from tests.builders import Tables
+from tests.builders import Tables, arrow_table
 
 
 @pytest.fixture(scope="session")
@@ -32,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     """The folder that holds the data sets, one per scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the data sets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,3 +50,25 @@ def data_dir(data_root: Path) -> str:
 def tables(spark: SparkSession) -> Tables:
     """Builds small tables from the fields that a test cares about."""
     return Tables(spark)
+
+
+@pytest.fixture
+def answer(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., list]:
+    """Runs a named query on a folder of the given rows, and returns its rows in ascending order.
+
+    Tables that are not given are empty. Nulls sort first, and doubles compare approximately.
+    """
+
+    def run(name: str, **rows: list[dict]) -> list:
+        folder = tmp_path_factory.mktemp(name)
+        for table in TABLES:
+            pq.write_table(arrow_table(table, *rows.get(table, ())), folder / f"{table}.parquet")
+        result = all_queries()[name](spark, str(folder)).collect()
+        result.sort(key=lambda row: [(value is not None, value) for value in row])
+        return [tuple(map(_loosely, row)) for row in result]
+
+    return run
+
+
+def _loosely(value: object) -> object:
+    return pytest.approx(value, nan_ok=True) if isinstance(value, float) else value
