@@ -56,24 +56,25 @@ def marking_terms(examples: DataFrame, max_bytes: int) -> pa.Array:
 def term_counts(spark: SparkSession, vocabulary: pa.Array) -> Column:
     """The text as a struct of `terms`, ascending positions in the vocabulary, and their `counts`.
 
-    All other words are pooled in one last term, numbered `len(vocabulary)`, that every text
-    has. Where it is a text's only term its count is 1, since any other is the same direction.
+    Two pooled terms follow the vocabulary: any of its words, and any other word. Every text has
+    the latter, counted from 1. Where it is a text's only term its count stays 1, since any other
+    count points in the same direction.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
-    pooled = len(vocabulary)
+    any_known, any_other, size = range(len(vocabulary), len(vocabulary) + 3)
 
     def count(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        terms = pc.index_in(words.distinct, shared.value).fill_null(pooled).to_numpy()[words.codes]
-        places = np.flatnonzero(terms < pooled)
+        terms = pc.index_in(words.distinct, shared.value).fill_null(-1).to_numpy()[words.codes]
+        places = np.flatnonzero(terms >= 0)
         owners = words.offsets.searchsorted(places, side="right") - 1
         known = np.bincount(owners, minlength=len(texts))
 
-        every_pool = np.arange(len(texts)) * (pooled + 1) + pooled
-        cells = np.append(owners * (pooled + 1) + terms[places], every_pool)
-        cells, counts = np.unique(cells, return_counts=True)
-        owners, terms = np.divmod(cells, pooled + 1)
-        counts[terms == pooled] += np.where(known, np.diff(words.offsets) - known, 0)
+        cells = [owners * size + terms[places], owners * size + any_known]
+        cells.append(np.arange(len(texts)) * size + any_other)
+        cells, counts = np.unique(np.concatenate(cells), return_counts=True)
+        owners, terms = np.divmod(cells, size)
+        counts[terms == any_other] += np.where(known, np.diff(words.offsets) - known, 0)
         offsets = offsets_of(np.bincount(owners))
         lists = [pa.ListArray.from_arrays(offsets, each.astype("i4")) for each in (terms, counts)]
         return pa.StructArray.from_arrays(lists, ["terms", "counts"])

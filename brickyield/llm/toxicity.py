@@ -1,8 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 Over a whole vocabulary, the nearest texts are those on the same subject, toxic or not. So the
-words that mark toxic examples keep a dimension each, and all others share one. The angle between
-two texts then reflects which of those words they use, and how densely.
+words that mark toxic examples keep a dimension each and share a further one, and all other words
+share the last. The angle between two texts then reflects how densely they use marking words,
+and which.
 
 A term weighs the square root of its count times its inverse frequency in all documents. The `k`
 nearest examples, found with a block-max index, vote with the inverse square of their distance.
@@ -23,7 +24,8 @@ from brickyield.llm.selection import text_digest, without_texts
 from brickyield.llm.terms import marking_terms, term_counts
 from brickyield.sources.scratch import materialize
 
-_POOLED_WEIGHT = 0.3
+# How densely a text uses marking words says more than which of them it uses.
+_ANY_MARK_BOOST = 3.0
 # Added to each cosine distance, so that an identical example has a large but finite vote.
 _MIN_DISTANCE = 0.01
 # Intercept and slope of the calibration where labels say nothing, and how firmly they are held.
@@ -39,7 +41,7 @@ def score_toxicity(
     documents: DataFrame,
     labels: DataFrame,
     *,
-    k: int = 5,
+    k: int = 15,
     max_examples: int = 100_000,
     max_postings: int = 4_000_000,
 ) -> DataFrame:
@@ -107,13 +109,13 @@ def _distinct_examples(vectors: DataFrame, sample: DataFrame, max_postings: int)
     return materialize(within_bound.drop("so_far"))
 
 
-def _term_weights(vectors: DataFrame, pooled: int) -> np.ndarray:
+def _term_weights(vectors: DataFrame, vocabulary_size: int) -> np.ndarray:
     """The smoothed inverse document frequency of each term, over all documents."""
-    frequencies = np.zeros(pooled + 1)
+    frequencies = np.zeros(vocabulary_size + 2)
     found = vectors.select(F.explode("vector.terms")).groupBy("col").count().toArrow()
     frequencies[found[0].to_numpy()] = found[1].to_numpy()
-    weights = 1 + np.log((1 + frequencies[pooled]) / (1 + frequencies))
-    weights[pooled] = _POOLED_WEIGHT
+    weights = 1 + np.log((1 + frequencies.max()) / (1 + frequencies))
+    weights[vocabulary_size] *= _ANY_MARK_BOOST
     return weights
 
 
@@ -134,7 +136,7 @@ def _calibrate(examples: DataFrame, jury: PerWorker) -> tuple[float, float]:
 
 
 def _platt(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
-    """Logistic regression on Platt's softened labels, by Newton steps of bounded length."""
+    """Logistic regression on Platt's softened labels, by damped Newton steps."""
     toxic, clean = weights @ labels, weights @ (1 - labels)
     targets = np.where(labels, (toxic + 1) / (toxic + 2), 1 / (clean + 2))
     design = np.column_stack([np.ones_like(votes), votes])
@@ -156,13 +158,17 @@ def _platt(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[
     return round(float(line[0]), 4), round(float(line[1]), 4)
 
 
+def _index_order(terms: list[int], counts: list[int]) -> tuple:
+    """Puts examples of like words and density side by side, which keeps block maxima tight."""
+    return terms[0], counts[-1] / sum(counts), terms, counts
+
+
 class _Jury:
     """The labelled examples in an index, and their votes on a vector."""
 
     def __init__(self, examples: pa.Table, term_weights: np.ndarray, k: int) -> None:
         self._term_weights, self._k = term_weights, k
-        # Examples with the same terms become neighbours, which keeps the block maxima tight.
-        keys = [(each["terms"], each["counts"][::-1]) for each in examples["vector"].to_pylist()]
+        keys = [_index_order(**vector) for vector in examples["vector"].to_pylist()]
         order = np.array(sorted(range(len(keys)), key=keys.__getitem__), int)
         examples = examples.take(order).flatten()
         self._ids, self._toxic, self._clean = (
