@@ -25,10 +25,10 @@ _CACHE = (
 
 @dataclass(frozen=True)
 class TokenCountCache:
-    """Counts stored under `path` by content digest, in one partition per tokenizer version.
+    """Counts stored under `path` by content digest and tokenizer version.
 
-    It expects one writer at a time. A run that is stopped stores only right counts, and the
-    next one encodes what is still missing.
+    The table is bucketed by digest, so a lookup shuffles only the documents' own digests. It
+    expects one writer at a time, and a run's new counts show entirely or not at all.
     """
 
     spark: SparkSession
@@ -37,7 +37,8 @@ class TokenCountCache:
     @property
     def table(self) -> ParquetTable:
         """The stored `digest`, `n_tokens` and `tokenizer`."""
-        return ParquetTable(self.spark, self.path, _CACHE, ["digest", "tokenizer"], ["tokenizer"])
+        key = ["digest", "tokenizer"]
+        return ParquetTable(self.spark, self.path, _CACHE, key, bucket_by=["digest"])
 
     def count_tokens(
         self, documents: DataFrame, tokenizer_path: str, text: Column | str = "text"
