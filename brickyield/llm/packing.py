@@ -5,13 +5,13 @@ made on the histogram of piece lengths, whose size depends on the sequence lengt
 how often each pattern of lengths occurs, and a piece finds its place in it by its rank among
 the pieces of its length.
 
-A document is cut only where it exceeds a sequence. Padding is therefore as low as the mix of
-lengths allows: well under 1% on ordinary text, more if most remainders are just over half a
-sequence.
+As a rule a document is cut only where it exceeds a sequence, which leaves well under 1% of
+padding on ordinary text. Some mixes of lengths cannot be packed like that, such as a mass of
+copies just over half a sequence long. Some of the remainders are then cut up to fill the gaps.
 """
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ from brickyield.llm.tokenizing import SharedTokenizer
 from brickyield.sources.scratch import materialize
 
 _ID_BYTES = 4
+_HALVINGS = 5
 _SLOT_COLUMNS = ("key", "first_number", "end_number", "repeats", "first_sequence", "first_offset")
 
 
@@ -78,35 +79,37 @@ def token_pieces(
 
 
 def pack(pieces: DataFrame, max_length: int) -> DataFrame:
-    """Give each piece a `sequence_id`, gapless from 0, and its `offset` in that sequence.
+    """Give each piece, uncut, a `sequence_id`, gapless from 0, and its `offset` in that sequence.
 
     Pieces need `doc_id`, `start` and a `length` from 1 to `max_length`. Their other columns are
     carried along, except that the two new ones replace any of the same name.
     """
-    pieces = materialize(pieces)
-    valid_length = F.when(F.col("length").between(1, max_length), F.col("length"))
-    histogram = dict(pieces.groupBy(valid_length).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
+    return _placed(*_planned(pieces, max_length))
 
-    # At most three patterns per length, each with under sqrt(2 * max_length) different lengths.
-    plan = np.array(list(_slots(plan_patterns(histogram, max_length))), np.int64)
-    columns = dict(zip(_SLOT_COLUMNS, plan.reshape(-1, len(_SLOT_COLUMNS)).T))
-    slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(columns)))
 
-    turn = F.col("number") - F.col("first_number")
-    place = F.struct(
-        F.expr("first_sequence + (number - first_number) div repeats").alias("sequence_id"),
-        (F.col("first_offset") + turn % F.col("repeats") * F.col("key")).alias("offset"),
-    )
-    placed = F.col("row").withField("sequence_id", place.sequence_id)
-    return (
-        number_within(pieces, "length", ["doc_id", "start"])
-        .join(slots, "key")
-        .where((turn >= 0) & (F.col("number") < F.col("end_number")))
-        .select(placed.withField("offset", place.offset).alias("piece"))
-        .select("piece.*")
-    )
+def pack_tightly(
+    pieces: DataFrame,
+    max_length: int,
+    describe: Callable[[DataFrame], DataFrame] = lambda pieces: pieces,
+    max_excess: float = 0.02,
+) -> DataFrame:
+    """Like `pack`, for the result of `token_pieces`, which is cut further if it packs badly.
+
+    Args:
+        describe: Turns the final pieces into the rows to place. A caller that needs no ids
+            drops them here, so that they are neither stored nor shuffled.
+        max_excess: How many more sequences than the least possible are accepted, as a share.
+            Beyond it the pieces are computed a second time, and some are cut up.
+    """
+    stored, patterns = _planned(describe(pieces), max_length)
+    sequences = sum(pattern.count for pattern in patterns)
+    gaps = sum(pattern.count * (max_length - pattern.filled) for pattern in patterns)
+    if (spare := gaps // max_length) > max_excess * (sequences - spare):
+        of_remainders = sum(each.count for each in patterns if each.runs[0][0] < max_length)
+        # Twice what the gaps hold is cut, since the first halves may be too long for them.
+        finer = _with_fillers(pieces, max_length, share=2 * spare / of_remainders)
+        stored, patterns = _planned(describe(finer), max_length)
+    return _placed(stored, patterns)
 
 
 def assemble(placed: DataFrame, max_length: int, pad_id: int) -> DataFrame:
@@ -145,6 +148,49 @@ def plan_patterns(histogram: Mapping[int, int], max_length: int) -> list[Pattern
     return sorted(patterns, reverse=True)
 
 
+def _with_fillers(pieces: DataFrame, max_length: int, share: float) -> DataFrame:
+    """Cut a share of the remainders into a half, a quarter, an eighth and so on."""
+    length = F.col("length")
+    is_cut = (length < max_length) & (F.pmod(F.xxhash64("doc_id"), 1 << 20) < share * (1 << 20))
+    inner = (F.when(is_cut, length - F.shiftright(length, n + 1)) for n in range(_HALVINGS))
+    ends = F.array_distinct(F.array_compact(F.array(*inner, length)))
+    parts = pieces.withColumn("ends", ends).select("*", F.posexplode("ends").alias("place", "end"))
+    skipped = F.coalesce(F.get("ends", F.col("place") - 1), F.lit(0))
+    taken = F.col("end") - skipped
+    ids = F.substring("token_ids", _ID_BYTES * skipped + 1, _ID_BYTES * taken)
+    changed = {"start": F.col("start") + skipped, "length": taken, "token_ids": ids}
+    return parts.withColumns(changed).select(*pieces.columns)
+
+
+def _planned(pieces: DataFrame, max_length: int) -> tuple[DataFrame, list[Pattern]]:
+    """The pieces, stored, and the patterns for their histogram."""
+    pieces = materialize(pieces)
+    valid_length = F.when(F.col("length").between(1, max_length), F.col("length"))
+    histogram = dict(pieces.groupBy(valid_length).count().collect())
+    if None in histogram:
+        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {max_length}")
+    return pieces, plan_patterns(histogram, max_length)
+
+
+def _placed(pieces: DataFrame, patterns: list[Pattern]) -> DataFrame:
+    # At most three patterns per length, each with under sqrt(2 * max_length) different lengths.
+    plan = np.array(list(_slots(patterns)), np.int64)
+    columns = dict(zip(_SLOT_COLUMNS, plan.reshape(-1, len(_SLOT_COLUMNS)).T))
+    slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(columns)))
+
+    turn = F.col("number") - F.col("first_number")
+    sequence_id = F.expr("first_sequence + (number - first_number) div repeats")
+    offset = F.col("first_offset") + turn % F.col("repeats") * F.col("key")
+    placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
+    return (
+        number_within(pieces, "length", ["doc_id", "start"])
+        .join(slots, "key")
+        .where((turn >= 0) & (F.col("number") < F.col("end_number")))
+        .select(placed.alias("piece"))
+        .select("piece.*")
+    )
+
+
 def _slots(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """For each run of each pattern, the ranks of the pieces that fill it and where they go."""
     placed: dict[int, int] = {}

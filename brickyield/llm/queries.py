@@ -8,7 +8,7 @@ from brickyield.llm.exact_dedup import find_copies
 from brickyield.llm.html_text import extract_text
 from brickyield.llm.jaccard_join import JaccardJoin
 from brickyield.llm.language import LanguageIdentifier, learn_dictionaries
-from brickyield.llm.packing import pack, token_pieces
+from brickyield.llm.packing import pack_tightly, token_pieces
 from brickyield.llm.sentence_pieces import SentencePieces
 from brickyield.llm.sharding import assign_shards
 from brickyield.llm.token_counts import TokenCountCache
@@ -59,10 +59,10 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum."""
     tokenizer = tokenizer_path(BYTE_TOKENIZER)
     pieces = token_pieces(_documents(spark, data_dir), tokenizer, SEQUENCE_LENGTH, END_ID)
-    return pack(with_ids_checksum(pieces).drop("token_ids"), SEQUENCE_LENGTH)
+    return pack_tightly(pieces, SEQUENCE_LENGTH, lambda cut: with_checksum(cut).drop("token_ids"))
 
 
-def with_ids_checksum(pieces: DataFrame) -> DataFrame:
+def with_checksum(pieces: DataFrame) -> DataFrame:
     """Token pieces with `ids_crc32`, by which a reader can check the ids that it loads."""
     checksum = F.crc32("token_ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "token_ids")

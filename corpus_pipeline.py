@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from brickyield.llm.exact_dedup import drop_copies
 from brickyield.llm.jaccard_join import JaccardJoin
 from brickyield.llm.language import LanguageIdentifier, learn_dictionaries
-from brickyield.llm.packing import pack, token_pieces
+from brickyield.llm.packing import pack_tightly, token_pieces
 from brickyield.llm.queries import (
     BYTE_TOKENIZER,
     END_ID,
     SEQUENCE_LENGTH,
     read_corpus_table,
-    with_ids_checksum,
+    with_checksum,
 )
 from brickyield.llm.tokenizing import tokenizer_path
 from brickyield.llm.toxicity import drop_toxic
@@ -50,7 +50,7 @@ def keep_first_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode all texts and return their pieces, each with its place in a sequence and its ids."""
     pieces = token_pieces(docs, tokenizer_path(BYTE_TOKENIZER), SEQUENCE_LENGTH, END_ID)
-    placed = pack(with_ids_checksum(pieces), SEQUENCE_LENGTH)
+    placed = pack_tightly(pieces, SEQUENCE_LENGTH, with_checksum)
     return placed.select(*placed.drop("token_ids").columns, "token_ids")
 
 

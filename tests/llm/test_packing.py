@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from brickyield.llm import queries
 from brickyield.llm.numbering import number_within
-from brickyield.llm.packing import assemble, pack, plan_patterns, token_pieces
+from brickyield.llm.packing import assemble, pack, pack_tightly, plan_patterns, token_pieces
 from brickyield.llm.tokenizing import tokenizer_path
 from brickyield.session import at_most
 from tests.builders import rows_of
@@ -76,7 +76,8 @@ def test_sequences_hold_every_id_of_every_document(documents, library_ids):
 
 def test_a_hot_length_is_packed_tightly_and_other_columns_come_along(tables, cluttered):
     chance = random.Random(1)
-    lengths = [chance.choice([7, chance.randint(1, 64), chance.randint(1, 40)]) for _ in range(6000)]
+    options = ([7, chance.randint(1, 64), chance.randint(1, 40)] for _ in range(6000))
+    lengths = list(map(chance.choice, options))
     pieces = cluttered(tables.of(PIECES, *((n, 0, size) for n, size in enumerate(lengths))))
     placed = pack(pieces.withColumn("offset", F.lit("replaced")), 64)
     filled = sequence_lengths(placed.collect())
@@ -85,6 +86,22 @@ def test_a_hot_length_is_packed_tightly_and_other_columns_come_along(tables, clu
     assert placed.drop("offset", "sequence_id").sort("doc_id").collect() == pieces.collect()
 
 
+@pytest.mark.parametrize("words", [349, 599, 1024 + 849])
+def test_a_mass_of_awkward_lengths_is_cut_up_to_fill_the_gaps(documents, library_ids, words):
+    text = "".join(random.Random(words).choices([" a", " the", " of"], k=words))
+    copies = documents(*[text] * 1000)
+    pieces = token_pieces(copies, tokenizer_path(queries.BYTE_TOKENIZER), 1024, 0)
+    placed = pack_tightly(pieces, 1024).sort("doc_id", "start").collect()
+    filled = sequence_lengths(placed)
+    assert sum(filled) >= 0.97 * 1024 * len(filled)
+
+    rejoined = defaultdict(bytes)
+    for piece in placed:
+        assert 4 * piece.start == len(rejoined[piece.doc_id])
+        rejoined[piece.doc_id] += piece.token_ids
+    assert rejoined == dict.fromkeys(range(1000), as_bytes([*library_ids(text), 0]))
+
+
 @pytest.mark.parametrize("length", [None, 0, 9])
 def test_pieces_that_cannot_fit_are_an_error(tables, length):
     with pytest.raises(ValueError, match="1 pieces"):
