@@ -10,6 +10,7 @@ itself, which lets more rows through to the exact step behind it and loses none.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ class BloomFilter:
     words: Broadcast
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Column | str, max_bytes: int = MAX_FILTER_BYTES):
+    def of(cls, rows: DataFrame, key: Column | str, max_bytes: int = MAX_FILTER_BYTES) -> Self:
         """A filter of every key of the rows, which are read twice."""
         hashes = rows.select(F.xxhash64(key).alias("hash"))
         words = hashes.select(
@@ -41,7 +42,9 @@ class BloomFilter:
         return cls._gathered(words, _power_of_two(rows.count()), max_bytes)
 
     @classmethod
-    def of_repeated(cls, rows: DataFrame, key: Column | str, max_bytes: int = MAX_FILTER_BYTES):
+    def of_repeated(
+        cls, rows: DataFrame, key: Column | str, max_bytes: int = MAX_FILTER_BYTES
+    ) -> Self:
         """A filter of the keys that occur more than once.
 
         It is the plane of bits set twice in a counting filter of all keys. That filter grows
@@ -56,7 +59,7 @@ class BloomFilter:
         return cls._gathered(words, segments * _SEGMENT_WORDS, max_bytes)
 
     @classmethod
-    def _gathered(cls, words: DataFrame, word_count: int, max_bytes: int) -> "BloomFilter":
+    def _gathered(cls, words: DataFrame, word_count: int, max_bytes: int) -> Self:
         size = min(word_count, 1 << (max_bytes // 8).bit_length() - 1)
         folded = words.groupBy(F.col("word") % size).agg(F.bit_or("bits")).toArrow()
         bits = np.zeros(size, np.int64)

@@ -187,8 +187,8 @@ def _cell_statistics(located: DataFrame, cell_count: int) -> np.ndarray:
 def _summarise(vectors: DataFrame, pivots: np.ndarray, cells: np.ndarray, k: int) -> PerWorker:
     central = top_per_key(vectors, ["cell"], [F.col("distance"), F.col("vec_id")], k + 1)
     ids, embeddings = central.select("vec_id", "embedding").toArrow().columns
-    witnesses = _matrix(embeddings, pivots.shape[1])
-    return PerWorker(vectors.sparkSession, CellSummary, pivots, *cells, ids.to_numpy(), witnesses, k)
+    witnesses = ids.to_numpy(), _matrix(embeddings, pivots.shape[1])
+    return PerWorker(vectors.sparkSession, CellSummary, pivots, *cells, *witnesses, k)
 
 
 def _with_cell_span(rows: DataFrame, sizes: np.ndarray) -> DataFrame:

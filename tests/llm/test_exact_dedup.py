@@ -90,7 +90,8 @@ def test_digests_are_those_of_the_normalised_texts(documents):
 def test_unique_rows_pass_no_exchange(spark, capsys):
     rows = spark.range(100).select(F.col("id").alias("doc_id"), F.hex("id").alias("text"))
     drop_copies(rows).explain()
-    first_branch = [line for line in capsys.readouterr().out.splitlines() if line.startswith("   :")]
+    plan = capsys.readouterr().out
+    first_branch = [line for line in plan.splitlines() if line.startswith("   :")]
     assert first_branch
     assert not any("Exchange" in line for line in first_branch)
 

@@ -48,17 +48,19 @@ LISTS = {
     "<ol reversed><li>a<li><ol><li>b</ol></ol>": "2. a\n1. 1. b",
 }
 TABLES = {
-    "<table><tr><th>name<th>n<tr><td>a<td>1000<tr><td><td>2</table>": "name  n\na     1000\n      2",
-    "<table><tfoot><td>f<tbody><td>b<thead><td>h</thead>stray<caption>c</table>": "stray\nc\nh\nb\nf",
+    "<table><tr><th>name<th>n<tr><td>a<td>1000<tr><td><td>2": "name  n\na     1000\n      2",
+    "<table><tfoot><td>f<tbody><td>b<thead><td>h</thead>stray<caption>c": "stray\nc\nh\nb\nf",
     "<table><tr><td colspan=2>wide cell<td>c<tr><td>a<td>b<td>c</table>": (
         "wide cell  c\na  b       c"
     ),
     "<table><tr><td rowspan=2>a<td>b<tr><td>c<tr><td>d<td>e</table>": "a  b\n   c\nd  e",
-    "<table><td>a<br>bb<td><table><td>c<td>d<tr><td>ee<td>f</table><td>g": "a   c   d  g\nbb  ee  f",
+    "<table><td>a<br>bb<td><table><td>c<td>d<tr><td>ee<td>f</table><td>g": (
+        "a   c   d  g\nbb  ee  f"
+    ),
     "<table><tr><td>日本<td>a<tr><td>é<td>b</table>": "日本  a\né     b",
 }
-FRAGMENTS = """< > </ <! <!-- --> = " ' / & &# a 9 <p> </p> <li> <ol> </ol> <table> </table> <tr> <td>
-    </td> <caption> <pre> <svg> <template> </template> <details> <title> <br> <b> </b>""".split()
+FRAGMENTS = """< > </ <! <!-- --> = " ' / & &# a 9 <p> </p> <li> <ol> </ol> <table> </table> <tr>
+    <td> </td> <caption> <pre> <svg> <template> </template> <details> <title> <br> <b> </b>""".split()
 
 
 @pytest.mark.parametrize(
@@ -85,7 +87,9 @@ def test_one_huge_cell_is_kept_whole_without_padding_every_row():
     assert len(text) < 200_000
 
 
-@pytest.mark.parametrize("unit", ["<br><b>x</b>", "<b>x</i>", "<a b='", "<!--", "<li>x", "&#1", "9"])
+@pytest.mark.parametrize(
+    "unit", ["<br><b>x</b>", "<b>x</i>", "<a b='", "<!--", "<li>x", "&#1", "9"]
+)
 def test_time_is_linear_in_the_page(unit):
     start = time.process_time()
     render("<style>" + unit * 10_000 + "</style>&#" + unit * (500_000 // len(unit)))

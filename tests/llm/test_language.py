@@ -5,10 +5,13 @@ from pyspark.sql import functions as F
 
 from brickyield.llm import queries
 from brickyield.llm.language import LanguageIdentifier, learn_dictionaries
-from tests.builders import rows_of
 from tests.llm.corpora import prose
 
-SYLLABLES = {"north": "ka lo mi ru ten sha bor", "south": "zé qui fwa gyp oux jeç", "east": "да ру ми ко"}
+SYLLABLES = {
+    "north": "ka lo mi ru ten sha bor",
+    "south": "zé qui fwa gyp oux jeç",
+    "east": "да ру ми ко",
+}
 LABELLED = "lang string, text string"
 
 

@@ -52,7 +52,7 @@ def test_small_models_with_tied_scores_and_unknown_characters(round_trip, tmp_pa
 def test_a_shared_prefix_is_scored_once(model, monkeypatch):
     encoder, visited = PieceEncoder(Path(model).read_bytes()), []
     child = encoder._child
-    monkeypatch.setattr(encoder, "_child", lambda path, step: visited.append(step) or child(path, step))
+    monkeypatch.setattr(encoder, "_child", lambda *step: visited.append(step[1]) or child(*step))
     encoder.walk_trie([" walking", " talk", " walk", " walked"])
     assert "".join(visited) == " talk" + "walk" + "ed" + "ing"
 
@@ -67,9 +67,9 @@ def test_odd_ids_decode_like_the_library_or_as_unknown(spark, tables, model):
     assert rows.select("ids", SentencePieces(spark, model).decode("ids")).collect() == cases
 
 
-@pytest.mark.parametrize("settings", [{"algorithm": WORD}, {"algorithm": BPE, "kind": USER_DEFINED}])
+@pytest.mark.parametrize("settings", [(WORD,), (BPE, USER_DEFINED)])
 def test_unsupported_models_are_refused(spark, tmp_path, settings):
-    (tmp_path / "other.model").write_bytes(model_file({"▁": -1, "a": -2}, **settings))
+    (tmp_path / "other.model").write_bytes(model_file({"▁": -1, "a": -2}, *settings))
     with pytest.raises(ValueError, match="supported"):
         SentencePieces(spark, str(tmp_path / "other.model"))
 

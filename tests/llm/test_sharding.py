@@ -27,8 +27,8 @@ def shard_sizes(rows: list, size: str) -> dict[int, int]:
 
 
 def test_a_grid_is_cut_into_its_quadrants_and_written_in_slot_order(spark, tmp_path):
-    grid = spark.range(400).selectExpr("id", "id % 20 AS x", "id div 20 * 1000 AS y", "10 AS weight")
-    sharded = assign_shards(grid, ["x", "y"], "weight", "id", target_bytes=1000)
+    grid = spark.range(400).selectExpr("id", "id % 20 AS x", "id div 20 * 1000 AS y", "10 AS size")
+    sharded = assign_shards(grid, ["x", "y"], "size", "id", target_bytes=1000)
     quadrants = sharded.selectExpr("shard", "x div 10 AS column", "y div 10000 AS line").distinct()
     assert sorted(quadrants.collect()) == [(0, 0, 0), (1, 0, 1), (2, 1, 0), (3, 1, 1)]
 

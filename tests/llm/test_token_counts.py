@@ -76,12 +76,13 @@ def test_each_tokenizer_version_has_its_own_counts(cache, documents, byte_file,
     (tmp_path / "revised.json").write_text(json.dumps(revised))
     files = [byte_file, str(tmp_path / "revised.json"), tokenizer_path("word_bpe_49k.json")]
     expected = {
-        file: len(Tokenizer.from_file(file).encode(text, add_special_tokens=False)) for file in files
+        file: len(Tokenizer.from_file(file).encode(text, add_special_tokens=False))
+        for file in files
     }
     model = tokenizer_path(queries.PIECE_TOKENIZER)
     expected[model] = len(SentencePieceProcessor(model_file=model).encode(text))
-    counted = {file: cache.count_tokens(documents(text), file).first().n_tokens for file in expected}
-    assert counted == expected
+    counted = [cache.count_tokens(documents(text), file).first().n_tokens for file in expected]
+    assert counted == list(expected.values())
     assert cache.table.read().count() == 4
 
 

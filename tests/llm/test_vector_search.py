@@ -31,7 +31,8 @@ def brute_force(points: np.ndarray, query_ids: range, k: int) -> list[tuple]:
 def test_search_is_exact_with_ties_zeros_and_a_hot_vector(vectors, dimensions, spread):
     chance = np.random.default_rng(dimensions)
     centres = chance.integers(-60, 60, (12, dimensions))
-    points = centres[chance.integers(0, 12, 900)] + chance.integers(-spread, spread, (900, dimensions))
+    points = centres[chance.integers(0, 12, 900)]
+    points += chance.integers(-spread, spread, (900, dimensions))
     points[::3], points[14] = points[0], 0
     rows = vectors(*enumerate(points.astype(float).tolist()))
     found = top_inner_products(rows.where("vec_id % 7 = 0"), rows, 6, group_rows=16, lane_rows=100)
