@@ -48,5 +48,5 @@ def listing_tokens(**attributes: Column) -> Column:
 
 def token_vectorizer() -> CountVectorizer:
     """Turns `tokens` into `features`: one indicator for every token seen in training."""
-    unlimited = 2**31 - 1
-    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=unlimited, binary=True)
+    no_limit = 2**31 - 1
+    return CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=no_limit, binary=True)

@@ -48,7 +48,7 @@ class ParquetTable:
         return table
 
     def location(self) -> str:
-        """The folder of the last rewrite and the inserts since. An absent table is created empty."""
+        """The folder of the last rewrite and the inserts since; an absent table starts empty."""
         folder = Folder(self.spark, self.path)
         generations = list(folder.commits().values())
         if generations:

@@ -91,7 +91,7 @@ class StreamJob:
                 plan = json.loads(notes.note(saved[batch]))
                 if on_arrival:
                     on_arrival(arrived, plan["first"])
-                _handle_increments(arrived, plan, order, handle)
+                _hand_on(arrived, plan, order, handle)
             finally:
                 arrived.unpersist()
 
@@ -156,7 +156,7 @@ class StreamJob:
         return writer.option("checkpointLocation", progress).trigger(**pace).start()
 
 
-def _handle_increments(arrived: DataFrame, plan: dict, order: Sequence[str], handle: Handler) -> None:
+def _hand_on(arrived: DataFrame, plan: dict, order: Sequence[str], handle: Handler) -> None:
     numbers = range(plan["first"], plan["end"])
     if len(numbers) == 1:
         handle(arrived, numbers[0])

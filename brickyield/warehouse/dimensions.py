@@ -1,4 +1,4 @@
-"""Keeping the rate history, the property and location dimensions and the commune risks up to date."""
+"""Keeping the rate history, the homes, the communes and their risks up to date."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F

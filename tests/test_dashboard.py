@@ -11,7 +11,8 @@ DEPARTMENTS = named("code_insee departement", ("a", "01"), ("b", "01"), ("c", "0
 
 
 def test_city_dashboard(answer):
-    facts = [("c", 10.0), ("c", None), ("c", 20.0), ("b", 1.0), ("a", None), (None, 2.0), ("Z", 3.0)]
+    facts = [("c", 10.0), ("c", None), ("c", 20.0)]
+    facts += [("b", 1.0), ("a", None), (None, 2.0), ("Z", 3.0)]
     facts = facts_of("code_insee prix_acquisition", *facts)
     assert answer("city_dashboard", fact_listings=facts, dim_location=NAMES) == [
         (None, None, 1, 2.0, 5),
@@ -83,7 +84,7 @@ def test_listing_details(answer):
             "code_insee property_id cashflow", ("a", "p", 1.0), ("x", "p", 2.0), (None, None, 3.0)
         ),
         dim_location=named("code_insee ville departement zone_tendu", ("a", "Ici", "01", True)),
-        dim_properties=named("property_id type_bien surface", ("p", "maison", 80.0), ("q", "", 9.0)),
+        dim_properties=named("property_id type_bien surface", ("p", "maison", 80), ("q", "", 9)),
     )
     assert [(*row[:7], row[12]) for row in details] == [
         (uuid(1), "a", "Ici", "01", True, "maison", 80.0, 1.0),
@@ -93,8 +94,8 @@ def test_listing_details(answer):
 
 
 def test_yield_percentile_rank(answer):
-    yields = [("a", 5.0), ("a", 5.0), ("a", 3.0), (None, 7.0), ("b", 4.0), ("a", math.nan), ("a", None)]
-    facts = facts_of("code_insee rentabilite_brute", *yields)
+    yields = [("a", 5.0), ("a", 5.0), ("a", 3.0), (None, 7.0), ("b", 4.0)]
+    facts = facts_of("code_insee rentabilite_brute", *yields, ("a", math.nan), ("a", None))
     assert answer("yield_percentile_rank", fact_listings=facts) == [
         (uuid(1), 5.0, 2, 80.0, 1, 100.0),
         (uuid(2), 5.0, 2, 80.0, 1, 100.0),

@@ -16,7 +16,7 @@ def day(number: int) -> date:
 
 def test_market_rollup(answer):
     # Day 0 is a Sunday. With 50 m², these prices are 1, 2, 4, 12 and 100 per square metre.
-    listings = listings_of("code_insee price", *zip("aaab", (50.0, 999.0, 200.0, 600.0)), (None, 5e3))
+    listings = listings_of("code_insee price", *zip("aaab", (50, 999, 200, 600)), (None, 5e3))
     listings += [listing(2, code_insee="a", price=100.0, id=uuid(2).upper()), listing(7, id="x")]
     listings += [listing(3, price=0.0), listing(1, code_insee="b", price=150.0, run_ts=at(24))]
     assert answer("market_rollup", listings=listings, dim_location=DEPARTMENTS) == [
@@ -67,7 +67,7 @@ def test_description_word_premium(answer):
 def test_comparable_listings(answer):
     # Advert n asks n per square metre. The first is the subject; 2 and 3 tie for its fifth place.
     surfaces = [50, 40, 60, 49, 51, 45, 55, 200]
-    listings = listings_of("surface price", *((m2, n * float(m2)) for n, m2 in enumerate(surfaces, 1)))
+    listings = listings_of("surface price", *((m2, n * m2) for n, m2 in enumerate(surfaces, 1)))
     listings += [listing(9), listing(9, nb_pieces=3), listing(10, nb_pieces=3, surface=100)]
     listings += [listing(11, nb_pieces=None), listing(12, nb_pieces=None)]
     valued = answer("comparable_listings", listings=listings)
@@ -103,7 +103,8 @@ def test_listing_price_changes(answer):
 def test_risk_history(answer):
     levels = [(at(3), 1), (at(1), 1), (at(2), 1), (at(2), None), (at(2), 2), (at(2), 3), (at(4), 1)]
     fields = "code_insee risque_inondation risque_industriel run_ts risque_sismique"
-    feed = named(fields, *(("a", True, False, *row) for row in levels), (None, True, True, at(1), 0))
+    feed = named(fields, *(("a", True, False, *row) for row in levels))
+    feed += named(fields, (None, True, True, at(1), 0))
     assert answer("risk_history", risk_feed=feed) == [
         ("a", 1, True, False, 1, at(1), at(2), 2),
         ("a", 2, True, False, 2, at(2), at(2), 1),
@@ -131,7 +132,7 @@ def test_a_stored_rate_that_is_no_number_is_not_replaced_by_an_older_one(answer)
     schedule = answer(
         "loan_schedule_by_year",
         fact_listings=facts_of("prix_acquisition date_creation", (240.0, at(0)), (240.0, at(24))),
-        ref_taux=named("id date_valeur taux_interet_moyen", (1, day(0), 0.0), (2, day(1), math.nan)),
+        ref_taux=named("id date_valeur taux_interet_moyen", (1, day(0), 0), (2, day(1), math.nan)),
     )
     assert schedule[::20] == [(uuid(1), 1, 0.0, 12.0, 228.0), (uuid(2), 1, *[math.nan] * 3)]
 

@@ -122,7 +122,8 @@ def test_the_weekly_pattern_draws_on_all_history(tables):
     days += [("01", at(-24 * 7 * weeks).date(), 10) for weeks in (55, 56)]
     counts = tables.of("departement string, date_jour date, n long", *days)
     week = forecast.forecast_week(counts, at(0).date())
-    assert [n for _, n in rows_of(week, "date_jour", "forecast_count")] == pytest.approx([10] + [100] * 6)
+    expected = [count for _, count in rows_of(week, "date_jour", "forecast_count")]
+    assert expected == pytest.approx([10] + [100] * 6)
 
 
 def test_tenfold_prices_among_real_adverts_rank_above_nearly_all_others(listings, locations):

@@ -99,8 +99,8 @@ def test_load_source_fallback(answer):
 
 def test_listing_field_profile(answer):
     long_text = "🏡" * 100
-    rows = [("", 0.0), ("  ", -0.0), ("\t", math.nan), (long_text, math.nan), (long_text + "!", None)]
-    listings = listings_of("description price", *rows, (None, 1.0))
+    rows = [("", 0.0), ("  ", -0.0), ("\t", math.nan), (long_text, math.nan)]
+    listings = listings_of("description price", *rows, (long_text + "!", None), (None, 1.0))
     profile = {row[1]: row[2:] for row in answer("listing_field_profile", listings=listings)}
     assert len(profile) == 10
     assert profile["description"] == (6, 1, 5, 2, 101)
@@ -109,7 +109,8 @@ def test_listing_field_profile(answer):
 
 
 def test_listing_arrival_delay(answer):
-    clocks = ["12:00:00.000001", "12:00:00", "11:00:00", "10:59:59.5", "09:00:00", "09:00", "25:00:00"]
+    clocks = ["12:00:00.000001", "12:00:00", "11:00:00", "10:59:59.5", "09:00:00"]
+    clocks += ["09:00", "25:00:00"]
     rows = [(at(12), f"2025-03-30T{clock}") for clock in clocks] + [(at(24), None)]
     assert answer("listing_arrival_delay", listings=listings_of("run_ts timestamp", *rows)) == [
         (SUNDAY, 2, 1, 2, 2, (3600.5 + 10_800) / 2, 10_800.0),

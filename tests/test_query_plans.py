@@ -99,7 +99,7 @@ def test_no_load_shuffles_a_growing_table(spark, data_dir, plan_of, limit_broadc
     assert shuffled_scans(plan_of(absent_from(new_keys, unbucketed, table.key)))
 
 
-def test_no_merge_shuffles_the_current_adverts(spark, data_dir, tmp_path, plan_of, limit_broadcasts):
+def test_no_merge_shuffles_current_adverts(spark, data_dir, tmp_path, plan_of, limit_broadcasts):
     table = current_listings_table(spark, str(tmp_path))
     for parity in (0, 1):
         merge_delivery(table, read_table(spark, data_dir, "listings").where(f"seq % 2 = {parity}"))
@@ -112,11 +112,12 @@ def test_no_merge_shuffles_the_current_adverts(spark, data_dir, tmp_path, plan_o
 @pytest.mark.parametrize("name", ["yield_percentile_rank", "price_outliers", "listing_details"])
 def test_a_hot_join_key_is_split_over_several_tasks(spark, tmp_path, capsys, name):
     hot = F.col("id") % 3 == 0
+    amount = F.when(hot, 5.0).otherwise(F.col("id"))
     rows = spark.range(60_000, numPartitions=8).withColumns(
         {
             "listing_id": F.md5(F.hex("id")),
             **dict.fromkeys(["code_insee", "property_id"], F.when(hot, "0").otherwise(F.hex("id"))),
-            **dict.fromkeys(["rentabilite_brute", "price"], F.when(hot, 5.0).otherwise(F.col("id"))),
+            **dict.fromkeys(["rentabilite_brute", "price"], amount),
             "seq": F.xxhash64("id"),
             "surface": F.lit(50),
         }

@@ -64,7 +64,7 @@ def test_without_a_checkpoint_folder_scratch_space_is_in_the_warehouse(spark, mo
     assert scratch_folder(spark, "step").startswith(settings["spark.sql.warehouse.dir"])
 
 
-def test_adding_rows_takes_as_many_file_calls_for_many_files_as_for_one(spark, tmp_path, monkeypatch):
+def test_adding_many_files_takes_no_more_calls_than_adding_one(spark, tmp_path, monkeypatch):
     def calls_for(files):
         rows = spark.range(files, numPartitions=files).toDF("k")
         calls.clear()

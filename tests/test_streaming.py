@@ -110,8 +110,11 @@ def test_loaded_facts_do_not_depend_on_the_times_of_files(send, messages, job, t
 
 
 def test_a_row_that_arrives_after_a_later_one_fails_the_job_unless_allowed(deliver, listings, job):
+    def handle(rows, _):
+        seen.extend(rows_of(rows, "seq"))
+
     def run(job):
-        job.for_each_increment(listings, lambda rows, _: seen.extend(rows_of(rows, "seq")), ["seq"], [])
+        job.for_each_increment(listings, handle, ["seq"], rising_within=[])
 
     seen = []
     deliver(listing(1, seq=5))
