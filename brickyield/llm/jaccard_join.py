@@ -7,23 +7,30 @@
 4. A pair is verified on its full sets at the hub of the first bucket that it shares, and so
    exactly once. A hub with many or long texts is cut into blocks, with a task per two blocks.
 
-No bucket is capped and no pair is written out. Counting all links within a group of m different
-near copies still takes m² comparisons of bit sets, spread evenly over the cluster.
+No bucket is capped and no pair is written out. Nor is a crowd of near copies compared pair by
+pair. Its texts are first compared with their hub alone, and the close ones form a core, whose
+inner pairs need no look. For classes, a link to the hub is close enough. For counting links,
+members must be within half the allowed Jaccard distance, so that the triangle inequality links
+any two. Only pairs with a text outside the core remain, spread evenly over the cluster.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from brickyield.llm.batches import map_texts, whole_text
 from brickyield.llm.bloom import BloomFilter
-from brickyield.llm.jaccard_tiles import TILE_RESULT, verify_tile
+from brickyield.llm.jaccard_tiles import TILE_RESULT, close_to_centre, verify_tile
 from brickyield.llm.minhash import Banding, shingles
 from brickyield.llm.selection import first_of_each, id_order, text_digest
 from brickyield.operators.components import connected_components
 from brickyield.operators.joins import lookup_join
-from brickyield.sources.scratch import materialize
+from brickyield.schemas import LONG, record
+from brickyield.sources.scratch import materialize, materialized
+from brickyield.sources.tables import empty_table
+
+_CORE_MEMBER = record(node=LONG, copies=LONG, core=LONG)
 
 
 @dataclass(frozen=True)
@@ -56,8 +63,8 @@ class JaccardJoin:
         this one is linked to, and `n_text_links` the different texts among them other than its own.
         """
         signed = self._signed(documents)
-        grouped = signed.join(self._grouped_texts(documents, signed), "digest", "left")
-        return grouped.select(
+        grouped = self._grouped(documents, signed, (1 + self.threshold) / 2)
+        return signed.join(grouped, "digest", "left").select(
             "doc_id",
             F.coalesce("class_id", "doc_id").alias("class_id"),
             F.coalesce("class_size", F.lit(1)).alias("class_size"),
@@ -66,7 +73,7 @@ class JaccardJoin:
 
     def drop_near_copies(self, documents: DataFrame) -> DataFrame:
         """One row of each class, that of the smallest id, with all its columns unchanged."""
-        grouped = self._grouped_texts(documents, self._signed(documents))
+        grouped = self._grouped(documents, self._signed(documents), self.threshold)
         suspect = BloomFilter.of(grouped, "digest").might_contain(text_digest())
         dropped = grouped.where(~F.col("stays")).select(F.col("digest").alias("key"))
         firsts = first_of_each(documents.where(suspect), text_digest())
@@ -85,22 +92,28 @@ class JaccardJoin:
         digest = text_digest().alias("digest")
         return materialize(documents.select("doc_id", digest, size, bands.alias("bands")))
 
-    def _grouped_texts(self, documents: DataFrame, signed: DataFrame) -> DataFrame:
-        """The distinct texts of all classes of several documents, with their class and links."""
+    def _grouped(self, documents: DataFrame, signed: DataFrame, closeness: float) -> DataFrame:
+        """The distinct texts of all classes of several documents, with their class and links.
+
+        `closeness` is the similarity to a crowd's hub from which a text joins its core.
+        """
         distinct = signed.groupBy("digest").agg(
             F.count("*").alias("copies"),
             F.min("doc_id").alias("doc_id"),
             *(F.first(name).alias(name) for name in ("bytes", "bands")),
         )
         nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()))
-        verified = materialize(self._verified(documents, self._candidates(nodes)))
+        with materialized(_with_texts(self._candidates(nodes), documents)) as candidates:
+            cores = self._cores(candidates, closeness)
+            verified = materialize(self._verified(candidates, cores).union(_inner_links(cores)))
         links = verified.groupBy("node").agg(
             F.sum("linked_documents").alias("others"), F.sum("linked_texts").alias("n_text_links")
         )
-        linked = links.join(connected_components(verified.select("node", "neighbour")), "node")
+        components = connected_components(verified.select("node", "neighbour"))
         members = materialize(
             nodes.drop("bytes", "bands")
-            .join(linked, "node", "left")
+            .join(links, "node", "left")
+            .join(components, "node", "left")
             .where(F.col("component").isNotNull() | (F.col("copies") > 1))
             .withColumn("component", F.coalesce("component", "node"))
         )
@@ -133,28 +146,89 @@ class JaccardJoin:
         met = met.select("node", hubs.alias("hubs"), hosts.alias("hosts"))
         return materialize(nodes.select("node", "digest", "copies", "bytes").join(met, "node"))
 
-    def _verified(self, documents: DataFrame, candidates: DataFrame) -> DataFrame:
-        """What all tiles report about their links."""
-        texts = documents.select(text_digest().alias("digest"), whole_text().alias("text"))
-        is_wanted = BloomFilter.of(candidates, "digest").might_contain("digest")
-        texts = texts.where(is_wanted).dropDuplicates(["digest"])
+    def _cores(self, candidates: DataFrame, closeness: float) -> DataFrame:
+        """The nodes that are at least that similar to the smallest crowded hub that they visit."""
+        visits = candidates.select("node", "bytes", F.explode("hosts").alias("hub"))
+        blocks = self._blocks(F.count("*"), F.sum("bytes")).alias("blocks")
+        crowded = materialize(visits.groupBy("hub").agg(blocks).where(F.col("blocks") > 1))
+        if crowded.isEmpty():
+            return empty_table(candidates.sparkSession, _CORE_MEMBER)
+
+        smallest = F.min(F.struct("hub", "blocks")).alias("smallest")
+        chosen = visits.join(crowded, "hub").groupBy("node").agg(smallest)
+        members = chosen.select("node", "smallest.*").select(
+            "node", "hub", _block_among(F.col("blocks")), F.lit(False).alias("is_centre")
+        )
+        centres = crowded.select("hub", "hub", _each_below(F.col("blocks")), F.lit(True))
+        seated = members.union(centres).join(candidates.select("node", "copies", "text"), "node")
+        width = self.width
+        return materialize(
+            seated.groupBy("hub", "block").applyInArrow(
+                lambda block: close_to_centre(block, width, closeness), _CORE_MEMBER
+            )
+        )
 
-        hub = F.explode("hosts").alias("hub")
-        load = F.greatest(F.count("*") / self.block_texts, F.sum("bytes") / self.block_bytes)
-        blocks = F.least(F.ceil(load), F.count("*")).alias("blocks")
-        hubs = candidates.select(hub, "bytes").groupBy("hub").agg(blocks)
-        visits = lookup_join(candidates.select("node", hub), hubs, ["hub"]).groupBy("node")
-        visits = visits.agg(F.collect_list(F.struct("hub", "blocks")).alias("visits"))
+    def _verified(self, candidates: DataFrame, cores: DataFrame) -> DataFrame:
+        """What all tiles report about their links.
 
+        A hub's largest core has blocks of its own, numbered after the loose ones, and they meet
+        only those.
+        """
+        candidates = candidates.join(cores.drop("copies"), "node", "left")
+        visits = candidates.select("node", "core", "bytes", F.explode("hosts").alias("hub"))
+        plans = lookup_join(visits, self._hub_layouts(visits), ["hub"]).groupBy("node")
+        plans = plans.agg(F.collect_list(F.struct("hub", "main", "loose", "settled")).alias("plan"))
+
+        loose, settled = F.col("loose"), F.col("settled")
+        is_settled = F.col("core") == F.col("main")
+        block = F.when(is_settled, loose + _block_among(settled)).otherwise(_block_among(loose))
+        partners = F.when(is_settled, loose).otherwise(loose + settled)
         seated = (
-            candidates.join(visits, "node")
-            .join(texts, "digest")
-            .select("node", "copies", "text", "hubs", F.inline("visits"))
-            .withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
-            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            candidates.join(plans, "node")
+            .select("node", "core", "copies", "text", "hubs", F.inline("plan"))
+            .where(partners > 0)
+            .withColumns({"block": block, "other": _each_below(partners)})
             .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
         )
         width, threshold = self.width, self.threshold
         return seated.groupBy("hub", "low", "high").applyInArrow(
             lambda tile: verify_tile(tile, width, threshold), TILE_RESULT
         )
+
+    def _hub_layouts(self, visits: DataFrame) -> DataFrame:
+        """Each `hub` with its `main` core, and its numbers of `settled` and `loose` blocks."""
+        parties = visits.groupBy("hub", "core").agg(
+            F.count("*").alias("texts"), F.sum("bytes").alias("bytes")
+        )
+        largest = F.max(F.when(F.isnotnull("core"), F.struct("texts", "bytes", "core")))
+        texts, size = (F.coalesce(largest[name], F.lit(0)) for name in ("texts", "bytes"))
+        return parties.groupBy("hub").agg(
+            largest.core.alias("main"),
+            self._blocks(texts, size).alias("settled"),
+            self._blocks(F.sum("texts") - texts, F.sum("bytes") - size).alias("loose"),
+        )
+
+    def _blocks(self, texts: Column, size: Column) -> Column:
+        return F.least(F.ceil(F.greatest(texts / self.block_texts, size / self.block_bytes)), texts)
+
+
+def _with_texts(candidates: DataFrame, documents: DataFrame) -> DataFrame:
+    """The candidates with their `text`. A filter keeps nearly all other texts from the shuffle."""
+    texts = documents.select(text_digest().alias("digest"), whole_text().alias("text"))
+    is_wanted = BloomFilter.of(candidates, "digest").might_contain("digest")
+    return candidates.join(texts.where(is_wanted).dropDuplicates(["digest"]), "digest")
+
+
+def _inner_links(cores: DataFrame) -> DataFrame:
+    """What tiles would have reported of the pairs within each core."""
+    totals = cores.groupBy("core").agg(F.count("*").alias("texts"), F.sum("copies").alias("total"))
+    counted = lookup_join(cores, totals, ["core"])
+    return counted.select("node", "core", F.col("texts") - 1, F.col("total") - F.col("copies"))
+
+
+def _block_among(blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), blocks).alias("block")
+
+
+def _each_below(count: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), count - 1))

@@ -15,17 +15,25 @@ TILE_RESULT = "node long, neighbour long, linked_texts long, linked_documents lo
 _WORDS_AT_ONCE = 1 << 18
 
 
+def close_to_centre(block: pa.Table, width: int, similarity: float) -> pa.Table:
+    """The `node`, `copies` and `core` of the texts at least that similar to a block's centre."""
+    block = block.sort_by("is_centre").combine_chunks()
+    members = np.arange(len(block) - 1)
+    found = _jaccard(block["text"].chunk(0), width, members, np.full_like(members, len(members)))
+    close = block.take(members[found >= similarity])
+    return pa.table({"node": close["node"], "copies": close["copies"], "core": close["hub"]})
+
+
 def verify_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     """Find the links that a tile is responsible for.
 
     A tile holds the texts of blocks `low` and `high` of one `hub`. Each has its `node`, `block`,
-    number of `copies`, `text`, and the `hubs` of its buckets, band by band.
+    number of `copies`, `text`, `core` if any, and the `hubs` of its buckets, band by band.
     """
     tile = tile.sort_by("node").combine_chunks()
     left, right = _own_pairs(tile)
-    if len(left):
-        similarities = _jaccard(tile["text"].chunk(0), width, left, right)
-        left, right = left[similarities >= threshold], right[similarities >= threshold]
+    is_link = _jaccard(tile["text"].chunk(0), width, left, right) >= threshold
+    left, right = left[is_link], right[is_link]
 
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     ends, others = np.append(left, right), np.append(right, left)
@@ -43,13 +51,16 @@ def verify_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
 
 
 def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs across the two blocks whose first shared bucket belongs to this hub."""
+    """The pairs across the two blocks, not of one core, whose first shared bucket is the hub's."""
     hub, low, high = (tile[name][0].as_py() for name in ("hub", "low", "high"))
     hubs = pc.list_flatten(tile["hubs"]).to_numpy().reshape(len(tile), -1)
     blocks = tile["block"].to_numpy()
     lows, highs = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
 
-    unmet = lows[:, None] < highs if low == high else np.ones((len(lows), len(highs)), bool)
+    cores = tile["core"].fill_null(-1).to_numpy()
+    unmet = (cores[lows, None] != cores[highs]) | (cores[highs] < 0)
+    if low == high:
+        unmet &= lows[:, None] < highs
     own = np.zeros_like(unmet)
     for ours, theirs in zip(hubs[lows].T, hubs[highs].T):
         meet = unmet & (ours[:, None] == theirs)
@@ -63,6 +74,8 @@ def _own_pairs(tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 def _jaccard(texts: pa.Array, width: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """The similarity of each pair, from one bit per text and shingle that two texts share."""
+    if not len(left):
+        return np.empty(0)
     involved = np.bincount(np.append(left, right), minlength=len(texts)) > 0
     renumbered = involved.cumsum() - 1
     left, right, count = renumbered[left], renumbered[right], involved.sum()
