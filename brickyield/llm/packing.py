@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from brickyield.llm.batches import from_raw_bytes, map_texts, offsets_of, ranges
 from brickyield.llm.numbering import number_within
+from brickyield.llm.selection import draw
 from brickyield.llm.tokenizing import SharedTokenizer
 from brickyield.sources.scratch import materialize
 
@@ -151,7 +152,7 @@ def plan_patterns(histogram: Mapping[int, int], max_length: int) -> list[Pattern
 def _with_fillers(pieces: DataFrame, max_length: int, share: float) -> DataFrame:
     """Cut a share of the remainders into a half, a quarter, an eighth and so on."""
     length = F.col("length")
-    is_cut = (length < max_length) & (F.pmod(F.xxhash64("doc_id"), 1 << 20) < share * (1 << 20))
+    is_cut = (length < max_length) & (draw("doc_id") < share)
     inner = (F.when(is_cut, length - F.shiftright(length, n + 1)) for n in range(_HALVINGS))
     ends = F.array_distinct(F.array_compact(F.array(*inner, length)))
     parts = pieces.withColumn("ends", ends).select("*", F.posexplode("ends").alias("place", "end"))

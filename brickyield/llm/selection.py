@@ -15,6 +15,11 @@ def text_digest(text: Column | str = "text") -> Column:
     return F.unhex(F.substring(F.sha2(whole_text(text), 256), 1, 32))
 
 
+def draw(value: Column | str) -> Column:
+    """A number from 0 to under 1 that is fixed by the value and otherwise as good as random."""
+    return F.shiftrightunsigned(F.xxhash64(value), 11) / 2**53
+
+
 def id_order(doc_id: str, *ties: Column | str) -> Column:
     """A value that sorts by ascending id, with null ids last, and then by `ties`."""
     return F.struct(F.isnull(doc_id).alias("unknown"), F.col(doc_id).alias("doc_id"), *ties)

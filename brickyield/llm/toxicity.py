@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from brickyield.llm.batches import PerWorker
 from brickyield.llm.block_max import BlockMaxIndex
-from brickyield.llm.selection import text_digest, without_texts
+from brickyield.llm.selection import draw, text_digest, without_texts
 from brickyield.llm.terms import marking_terms, term_counts
 from brickyield.sources.scratch import materialize
 
@@ -55,7 +55,7 @@ def score_toxicity(
     Args:
         labels: `doc_id` and `toxic`, 0 or 1. Other rows are ignored. Copies of a text are one
             example, which is toxic if any of its labels says so.
-        max_examples: The classifier is fitted on this many labelled rows, sampled by hash.
+        max_examples: The classifier is fitted on at most this many labelled rows, drawn by hash.
         max_postings: A second bound on that sample, and so on the broadcast index: its examples
             have at most this many terms between them.
     """
@@ -88,7 +88,9 @@ def _sample_examples(texts: DataFrame, labels: DataFrame, max_examples: int) ->
     valid = labels.where(F.col("toxic").cast("int").isin(0, 1))
     by_id = valid.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("marked"))
     present = by_id.join(texts, "doc_id", "left_semi")
-    drawn = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    # Thinning first keeps every task from sending a full sample of its own to be merged.
+    thinned = present.where(draw("doc_id") * present.count() < 2 * max_examples)
+    drawn = thinned.orderBy(draw("doc_id"), "doc_id").limit(max_examples)
     digests = texts.join(F.broadcast(drawn), "doc_id").groupBy("doc_id", "marked")
     by_text = digests.agg(F.min(text_digest()).alias("digest")).groupBy("digest")
     first, marked = F.min("doc_id").alias("doc_id"), F.max("marked").alias("marked")
