@@ -60,7 +60,8 @@ TABLES = {
     "<table><tr><td>日本<td>a<tr><td>é<td>b</table>": "日本  a\né     b",
 }
 FRAGMENTS = """< > </ <! <!-- --> = " ' / & &# a 9 <p> </p> <li> <ol> </ol> <table> </table> <tr>
-    <td> </td> <caption> <pre> <svg> <template> </template> <details> <title> <br> <b> </b>""".split()
+    <td> </td> <caption> <pre> <svg> <template> </template> <details> <title>
+    <br> <b> </b>""".split()
 
 
 @pytest.mark.parametrize(
