@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from brickyield.llm.batches import PerWorker, as_list, map_texts
+from brickyield.llm.selection import draw
 from brickyield.operators.picks import top_per_key
 
 UNDETERMINED = "und"
@@ -64,30 +65,28 @@ def learn_dictionaries(
     Rows without a language or a letter teach nothing, and copies of a text count once.
 
     Args:
-        examples: How many texts of each language are sampled, by their hash.
-        passages: How many passages of up to 256 characters are sampled from those texts.
+        examples: About how many texts of each language are sampled, by their hash.
+        passages: At most how many passages of up to 256 characters are sampled from those texts.
         max_languages: More languages than this are an error. With `passages`, it bounds what is
             collected and broadcast.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    labelled = labelled.select("lang", "text", F.xxhash64("text").alias("draw"))
-    draws = labelled.select("lang", "draw").distinct()
-    sampled = top_per_key(draws, ["lang"], [F.col("draw")], examples)
-    limits = sampled.groupBy("lang").agg(F.max("draw").alias("last_draw"))
-    limits = limits.join(documents.select("lang").groupBy("lang").count(), "lang")
-    limits = limits.orderBy(F.desc("count"), "lang").limit(max_languages + 1).toArrow()
-    if len(limits) > max_languages:
+    labelled = labelled.select("lang", "text", draw("text").alias("draw"))
+    rate = (examples / F.approx_count_distinct("draw")).alias("rate")
+    rates = labelled.groupBy("lang").agg(rate, F.count("*").alias("count"))
+    rates = rates.orderBy(F.desc("count"), "lang").limit(max_languages + 1).toArrow()
+    if len(rates) > max_languages:
         raise ValueError(f"The documents have more than {max_languages} languages")
 
-    sample = labelled.join(F.broadcast(documents.sparkSession.createDataFrame(limits)), "lang")
-    sample = sample.where(F.col("draw") <= F.col("last_draw")).dropDuplicates(["lang", "draw"])
+    sample = labelled.join(F.broadcast(documents.sparkSession.createDataFrame(rates)), "lang")
+    sample = sample.where(F.col("draw") < F.col("rate")).dropDuplicates(["lang", "draw"])
     cut = sample.select("lang", map_texts(_letters, "string").alias("letters")).select(
         "lang", F.explode(F.regexp_extract_all("letters", F.lit(_PASSAGE), 0)).alias("passage")
     )
     chosen = top_per_key(cut.distinct(), ["lang"], [F.xxhash64("passage")], passages)
     in_order = F.array_sort(F.collect_list(F.struct("rank_no", "passage"))).passage
     contents = dict(chosen.groupBy("lang").agg(F.array_join(in_order, " ")).collect())
-    return {lang: contents[lang].encode() for lang in as_list(limits["lang"]) if lang in contents}
+    return {lang: contents[lang].encode() for lang in as_list(rates["lang"]) if lang in contents}
 
 
 def _letters(texts: pa.Array) -> pa.Array:
