@@ -26,7 +26,7 @@ from brickyield.llm.tokenizing import SharedTokenizer
 from brickyield.sources.scratch import materialize
 
 _ID_BYTES = 4
-_HALVINGS = 5
+_FILLER_SIZES = 32
 _SLOT_COLUMNS = ("key", "first_number", "end_number", "repeats", "first_sequence", "first_offset")
 
 
@@ -105,10 +105,9 @@ def pack_tightly(
     stored, patterns = _planned(describe(pieces), max_length)
     sequences = sum(pattern.count for pattern in patterns)
     gaps = sum(pattern.count * (max_length - pattern.filled) for pattern in patterns)
-    if (spare := gaps // max_length) > max_excess * (sequences - spare):
-        of_remainders = sum(each.count for each in patterns if each.runs[0][0] < max_length)
-        # Twice what the gaps hold is cut, since the first halves may be too long for them.
-        finer = _with_fillers(pieces, max_length, share=2 * spare / of_remainders)
+    least = sequences - gaps // max_length
+    if sequences > (1 + max_excess) * least:
+        finer = _with_fillers(pieces, patterns, max_length)
         stored, patterns = _planned(describe(finer), max_length)
     return _placed(stored, patterns)
 
@@ -149,18 +148,22 @@ def plan_patterns(histogram: Mapping[int, int], max_length: int) -> list[Pattern
     return sorted(patterns, reverse=True)
 
 
-def _with_fillers(pieces: DataFrame, max_length: int, share: float) -> DataFrame:
-    """Cut a share of the remainders into a half, a quarter, an eighth and so on."""
-    length = F.col("length")
-    is_cut = (length < max_length) & (draw("doc_id") < share)
-    inner = (F.when(is_cut, length - F.shiftright(length, n + 1)) for n in range(_HALVINGS))
-    ends = F.array_distinct(F.array_compact(F.array(*inner, length)))
-    parts = pieces.withColumn("ends", ends).select("*", F.posexplode("ends").alias("place", "end"))
-    skipped = F.coalesce(F.get("ends", F.col("place") - 1), F.lit(0))
-    taken = F.col("end") - skipped
+def _with_fillers(pieces: DataFrame, patterns: list[Pattern], max_length: int) -> DataFrame:
+    """Cut as many remainders as the patterns' gaps can take, into pieces of the gaps' sizes."""
+    mixed = [pattern for pattern in patterns if pattern.runs[0][0] < max_length]
+    gaps, counts = np.array([(max_length - each.filled, each.count) for each in mixed]).T
+    share = float(np.average(gaps, weights=counts)) / max_length
+    steps = (np.arange(_FILLER_SIZES) + 0.5) / _FILLER_SIZES
+    sizes = np.quantile(gaps, steps, method="inverted_cdf", weights=gaps * counts).tolist()
+
+    length, skipped = F.col("length"), F.col("skipped")
+    filler = F.get(F.lit(sizes), (draw("doc_id") / share * _FILLER_SIZES).try_cast("int"))
+    size = F.coalesce(F.when(length < max_length, filler), length)
+    parts = pieces.withColumn("skipped", F.explode(F.sequence(F.lit(0), length - 1, size)))
+    taken = F.least(size, length - skipped)
     ids = F.substring("token_ids", _ID_BYTES * skipped + 1, _ID_BYTES * taken)
     changed = {"start": F.col("start") + skipped, "length": taken, "token_ids": ids}
-    return parts.withColumns(changed).select(*pieces.columns)
+    return parts.withColumns(changed).drop("skipped")
 
 
 def _planned(pieces: DataFrame, max_length: int) -> tuple[DataFrame, list[Pattern]]:
