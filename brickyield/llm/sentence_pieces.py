@@ -189,4 +189,4 @@ def _as_text(data: bytes) -> str:
     try:
         return data.decode()
     except UnicodeDecodeError:
-        return _INVALID_BYTE.sub("�", data.decode(errors="surrogateescape"))
+        return _INVALID_BYTE.sub("\ufffd", data.decode(errors="surrogateescape"))

@@ -12,8 +12,8 @@ ODD_TEXTS = [
     "a",
     " leading and  doubled spaces \n",
     "it's 3.14, isn't it?!\nYes:\r\n\tno.",
-    "no break    wide　 space \u0085 \x1c\x00 ends\n ",
-    "Été à l'œil é é, naïve é 日本語のテキスト 🏡🏡 \U0001d538\U00013000\U00013001",
+    "no\u00a0break \u00a0 \u2028wide\u3000 space \u0085 \x1c\x00 ends\n ",
+    "Été à l'œil é é, naïve e\u0301 日本語のテキスト 🏡🏡 \U0001d538\U00013000\U00013001",
     "before  <|endoftext|> after\n\n <|endoftext|><s> </s> <unk> <0x41>",
     "z" * 5000,
 ]
@@ -35,7 +35,7 @@ def prose(seed: int, words: int, syllables: str = "ka lo mi ru ten sha bor vi ne
 def jumbles(seed: int, count: int) -> list[str]:
     """Short random mixes of letters, kinds of white space, punctuation and special strings."""
     chance = random.Random(seed)
-    parts = [*"  \n\t\r.,!?'sdt aeb1<|é  　日🏡", "<|endoftext|>", "the", "'ll", "ing"]
+    parts = [*"  \n\t\r.,!?'sdt aeb1<|é\u00a0\u2003\u3000日🏡", "<|endoftext|>", "the", "'ll", "ing"]
     return ["".join(chance.choices(parts, k=chance.randint(1, 30))) for _ in range(count)]
 
 

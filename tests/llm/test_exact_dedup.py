@@ -19,7 +19,7 @@ ROWS = [
     (9, "a\nb"),
     (4, "a b "),
     (6, "A b"),
-    (7, "a b"),
+    (7, "a\u00a0b"),
     (10, None),
     (11, ""),
     (12, "twice"),

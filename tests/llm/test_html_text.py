@@ -16,7 +16,7 @@ SPACING = {
     "<br>a<br>b<br><br>c</br>d<hr>e<br>": "a\nb\n\nc\nd\n\ne",
     "a<pre>\n  keep\n\n\t<b>this</b>  </pre>b": "a\n\n  keep\n\n\tthis  \n\nb",
     "a<blockquote>b<br>c</blockquote>": "a\n\n  b\n  c",
-    "&lt;p&gt; &amp;amp; &copy &#233;&#xE9;&nbsp;1 < 2": "<p> &amp; © éé 1 < 2",
+    "&lt;p&gt; &amp;amp; &copy &#233;&#xE9;&nbsp;1 < 2": "<p> &amp; © éé\u00a01 < 2",
 }
 IMPLIED_TAGS = {
     "<p hidden>a<p>b<div>c</div>": "b\n\nc",
@@ -57,7 +57,7 @@ TABLES = {
     "<table><td>a<br>bb<td><table><td>c<td>d<tr><td>ee<td>f</table><td>g": (
         "a   c   d  g\nbb  ee  f"
     ),
-    "<table><tr><td>日本<td>a<tr><td>é<td>b</table>": "日本  a\né     b",
+    "<table><tr><td>日本<td>a<tr><td>e\u0301<td>b</table>": "日本  a\ne\u0301     b",
 }
 FRAGMENTS = """< > </ <! <!-- --> = " ' / & &# a 9 <p> </p> <li> <ol> </ol> <table> </table> <tr>
     <td> </td> <caption> <pre> <svg> <template> </template> <details> <title>
