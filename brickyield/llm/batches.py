@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def whole_text(text: Column | str = "text") -> Column:
     """A text as every operator reads it: empty if null, with U+FFFD for invalid bytes."""
@@ -27,11 +29,24 @@ def map_texts(
         for texts in batches:
             for part in slices(texts):
                 yield function(texts[part].cast(pa.string()))
+        pa.default_memory_pool().release_unused()
 
+    use_small_batches(SparkSession.active())
     # Marked so that the optimizer neither repeats the call nor moves it before a repartition.
     return F.arrow_udf(over_slices, result_type).asNondeterministic()(whole_text(text))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Limit Arrow batches to two slices, unless the session already sets a limit.
+
+    Spark's default suits short rows. With documents it holds some 100 MB per task outside the
+    heap, which neither the JVM nor Python gives back. The setting is read when a query runs, so
+    it has to stay in place.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive runs of whole texts, each of `SLICE_BYTES` plus at most one text."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)

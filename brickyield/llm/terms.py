@@ -11,7 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from brickyield.llm.batches import Words, map_texts, offsets_of, slices, whole_text
+from brickyield.llm.batches import (
+    Words,
+    map_texts,
+    offsets_of,
+    slices,
+    use_small_batches,
+    whole_text,
+)
 from brickyield.sources.scratch import materialized
 
 # One text is evidence of at most this many uses of a word, however often it repeats it.
@@ -29,6 +36,7 @@ def marking_terms(examples: DataFrame, max_bytes: int) -> pa.Array:
     Coincidence" (1993). Every word that passes is returned; if they would take more than
     `max_bytes`, that is an error.
     """
+    use_small_batches(examples.sparkSession)
     usage = examples.select(whole_text().alias("text"), "marked").mapInArrow(
         _word_usage, "term string, inside double, outside double, texts double"
     )
