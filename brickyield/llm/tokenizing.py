@@ -7,8 +7,10 @@ each word to the library once and assembles the texts from the remembered ids.
 import hashlib
 import json
 import os
+import re
 from array import array
-from collections.abc import Callable, Iterable
+from codecs import charmap_decode
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from importlib.metadata import version
 from pathlib import Path
@@ -19,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from brickyield.llm.batches import PerWorker, Words, as_list, raw_bytes
 
@@ -27,6 +30,8 @@ _BYTES_PER_MEMO_ENTRY = 130
 
 # Bytes with which a white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
+# Latin and Cyrillic letters after at most one space, which the byte-level pattern leaves whole.
+_PLAIN_WORD = re.compile(r" ?[A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f\u0400-\u0481]+")
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -49,9 +54,12 @@ class WordMemo:
         distinct = as_list(words.distinct)
         packed = list(map(self._known.get, distinct))
         unseen = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unseen, self._encode_words([distinct[place] for place in unseen])):
-            packed[place] = self._known[distinct[place]] = array("i", ids).tobytes()
-            self._bytes += _BYTES_PER_MEMO_ENTRY + len(distinct[place]) + 4 * len(ids)
+        new_words = [distinct[place] for place in unseen]
+        new_ids = [array("i", ids).tobytes() for ids in self._encode_words(new_words)]
+        for place, ids in zip(unseen, new_ids):
+            packed[place] = ids
+        self._known.update(zip(new_words, new_ids))
+        self._bytes += _BYTES_PER_MEMO_ENTRY * len(unseen) + sum(map(len, new_words + new_ids))
         data, ends = raw_bytes(pa.array(packed, pa.binary()).take(words.codes))
         return pa.ListArray.from_arrays(ends[words.offsets] // 4, data.view(np.int32))
 
@@ -71,7 +79,7 @@ class _JsonEncoder:
         self._opens_word = ~_byte_set(_MAY_BEGIN_SPACE + bytes(token[0] for token in added))
         self._ends_word = np.outer(_byte_set(ascii_letters.encode()), _byte_set(b".,;:!?"))
         self._ends_word[0x21:0x7F, ord("\n")] = True
-        self._memo = WordMemo(self._by_library) if self._splits_into_words(settings) else None
+        self._memo = WordMemo(self._encode_words) if self._splits_into_words(settings) else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text, without added special tokens."""
@@ -83,10 +91,21 @@ class _JsonEncoder:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [encoding.ids for encoding in encodings]
 
+    def _encode_words(self, words: list[str]) -> Iterator[list[int]]:
+        """Plain words go straight to the library's model, which takes a third of the time."""
+        tokenize, alphabet = self._tokenizer.model.tokenize, _byte_alphabet()
+        for word in words:
+            if _PLAIN_WORD.fullmatch(word):
+                spelled, _ = charmap_decode(word.encode(), "strict", alphabet)
+                yield [token.id for token in tokenize(spelled)]
+            else:
+                yield from self._by_library([word])
+
     def _starts_word(self, data: np.ndarray) -> np.ndarray:
         """Places where the byte-level pattern splits, whatever stands on either side."""
         marks = np.zeros(len(data), bool)
-        marks[1:] = self._ends_word[data[:-1], data[1:]]
+        signs = np.flatnonzero((data[1:] < ord("A")) & (data[1:] != ord(" "))) + 1
+        marks[signs] = self._ends_word[data[signs - 1], data[signs]]
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         marks[spaces] = self._opens_word[data[spaces + 1]]
         return marks
@@ -119,6 +138,13 @@ class _ModelEncoder:
         return pa.array(self._processor.encode(as_list(texts), num_threads=1), pa.list_(pa.int32()))
 
 
+def _byte_alphabet() -> str:
+    """The character for each byte: itself if printable, else the next of the stand-ins."""
+    characters = set(ByteLevel.alphabet())
+    stand_ins = iter(sorted(each for each in characters if ord(each) > 0xFF))
+    return "".join(chr(byte) if chr(byte) in characters else next(stand_ins) for byte in range(256))
+
+
 def _byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
