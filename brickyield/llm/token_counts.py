@@ -12,6 +12,7 @@ from brickyield.llm.batches import map_texts, whole_text
 from brickyield.llm.bloom import BloomFilter
 from brickyield.llm.selection import text_digest
 from brickyield.llm.tokenizing import SharedTokenizer
+from brickyield.operators.joins import lookup_join
 from brickyield.sources.scratch import materialize, materialized
 from brickyield.sources.stored import ParquetTable
 
@@ -55,15 +56,16 @@ class TokenCountCache:
         n_bytes = F.octet_length("text").cast("long").alias("n_bytes")
         digests = materialize(texts.select("doc_id", "digest", n_bytes))
 
-        lookups = digests.groupBy("digest").count().join(self._stored(tokenizer), "digest", "left")
+        stored = self.table.read().where(F.col("tokenizer") == tokenizer.version)
+        lookups = digests.groupBy("digest").count().join(stored.drop("tokenizer"), "digest", "left")
         with materialized(lookups) as looked_up:
+            counts = looked_up.where(F.isnotnull("n_tokens")).drop("count")
             if not looked_up.where(F.isnull("n_tokens")).isEmpty():
-                self.table.append(_counted(_distinct_misses(texts, looked_up), tokenizer))
-        counts = digests.join(self._stored(tokenizer), "digest")
-        return counts.select("doc_id", "n_bytes", "n_tokens")
-
-    def _stored(self, tokenizer: SharedTokenizer) -> DataFrame:
-        return self.table.read().where(F.col("tokenizer") == tokenizer.version).drop("tokenizer")
+                added = self.table.append(_counted(_distinct_misses(texts, looked_up), tokenizer))
+                counts = counts.unionByName(added.drop("tokenizer"))
+            # Not joined with the table itself, whose buckets would keep a hot digest in one task.
+            counted = lookup_join(digests, counts, ["digest"], "inner")
+        return counted.select("doc_id", "n_bytes", "n_tokens")
 
 
 def _distinct_misses(texts: DataFrame, looked_up: DataFrame) -> DataFrame:
