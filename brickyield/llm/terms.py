@@ -1,6 +1,8 @@
-"""The words that mark one class of labelled texts, and their counts in any text.
+"""The terms that mark one class of labelled texts, and their counts in any text.
 
-A word is a run of letters and digits, in lower case.
+A word is a run of letters and digits, in lower case. A term is a word, or a stem such as `idiot*`
+that stands for all words that begin with it. Stems pool the evidence of inflected forms that are
+each too rare to judge, and recognise forms that no labelled text holds.
 """
 
 from collections.abc import Iterator
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 
 from brickyield.llm.batches import (
     Words,
+    as_list,
     map_texts,
     offsets_of,
     slices,
@@ -27,53 +30,54 @@ _MIN_TEXTS = 2
 _MIN_RATE_RATIO = 8.0
 # The value of the likelihood-ratio statistic that chance exceeds once in 10,000 words.
 _MIN_EVIDENCE = 15.1
+_STEM_LENGTHS = range(3, 9)
+_STEM_MARK = "*"
+_USAGE = ("inside", "outside", "texts")
 
 
 def marking_terms(examples: DataFrame, max_bytes: int) -> pa.Array:
-    """The words much and significantly more frequent in the texts whose `marked` is true.
+    """The terms much and significantly more frequent in the texts whose `marked` is true.
 
     The test is that of Dunning, "Accurate Methods for the Statistics of Surprise and
-    Coincidence" (1993). Every word that passes is returned; if they would take more than
-    `max_bytes`, that is an error.
+    Coincidence" (1993). Each word goes to the best attested of its passing terms, the most
+    specific one on a tie, and a term must pass again on the words that it keeps. So a stem does
+    not live off one marking word that happens to begin with it.
+
+    Every term that passes is returned; if they would take more than `max_bytes`, that is an error.
     """
     use_small_batches(examples.sparkSession)
     usage = examples.select(whole_text().alias("text"), "marked").mapInArrow(
-        _word_usage, "term string, inside double, outside double, texts double"
+        _word_usage, "word string, inside double, outside double, texts double"
     )
-    sums = (F.sum(name).alias(name) for name in ("inside", "outside", "texts"))
-    with materialized(usage.groupBy("term").agg(*sums)) as words:
-        inside, outside = F.col("inside"), F.col("outside")
-        all_inside, all_outside = words.agg(F.sum(inside), F.sum(outside)).first()
-        if not (all_inside and all_outside):
+    with materialized(_summed(usage, "word")) as words:
+        totals = words.agg(F.sum("inside"), F.sum("outside")).first()
+        if not all(totals):
             return pa.array([], pa.string())
 
-        def surprise(uses: Column, all_uses: float) -> Column:
-            expected = (inside + outside) * all_uses / (all_inside + all_outside)
-            return F.coalesce(2 * uses * F.log(uses / expected), F.lit(0))
-
-        terms = words.where(
-            (F.col("texts") >= _MIN_TEXTS)
-            & (inside / all_inside >= _MIN_RATE_RATIO * outside / all_outside)
-            & (surprise(inside, all_inside) + surprise(outside, all_outside) >= _MIN_EVIDENCE)
-        )
-        if (terms.agg(F.sum(F.octet_length("term"))).first()[0] or 0) > max_bytes:
-            raise ValueError(f"The marking words exceed {max_bytes} bytes; use fewer examples")
-        return terms.select("term").toArrow()["term"].combine_chunks().cast(pa.string()).sort()
+        readings = _readings(words)
+        with materialized(_passing(readings, *totals)) as candidates:
+            merit = F.struct("evidence", F.col("term") == F.col("word"), F.length("term"))
+            best = F.max_by(F.struct("term", *_USAGE), merit).alias("best")
+            chosen = readings.join(candidates, "term").groupBy("word").agg(best).select("best.*")
+            with materialized(_passing(chosen, *totals).select("term")) as terms:
+                return _collected(terms, max_bytes)
 
 
 def term_counts(spark: SparkSession, vocabulary: pa.Array) -> Column:
     """The text as a struct of `terms`, ascending positions in the vocabulary, and their `counts`.
 
-    Two pooled terms follow the vocabulary: any of its words, and any other word. Every text has
-    the latter, counted from 1. Where it is a text's only term its count stays 1, since any other
-    count points in the same direction.
+    A word counts as itself or else as its longest stem in the vocabulary. Two pooled terms follow
+    the vocabulary: any word that it knows, and any other word. Every text has the latter, counted
+    from 1. Where it is a text's only term its count stays 1, since any other count points in the
+    same direction.
     """
     shared = spark.sparkContext.broadcast(vocabulary)
+    stem_lengths = {len(term) - 1 for term in as_list(vocabulary) if term.endswith(_STEM_MARK)}
     any_known, any_other, size = range(len(vocabulary), len(vocabulary) + 3)
 
     def count(texts: pa.Array) -> pa.Array:
         words = _words(texts)
-        terms = pc.index_in(words.distinct, shared.value).fill_null(-1).to_numpy()[words.codes]
+        terms = _positions(words.distinct, shared.value, stem_lengths)[words.codes]
         places = np.flatnonzero(terms >= 0)
         owners = words.offsets.searchsorted(places, side="right") - 1
         known = np.bincount(owners, minlength=len(texts))
@@ -90,6 +94,52 @@ def term_counts(spark: SparkSession, vocabulary: pa.Array) -> Column:
     return map_texts(count, "struct<terms: array<int>, counts: array<int>>")
 
 
+def _summed(usage: DataFrame, key: str) -> DataFrame:
+    return usage.groupBy(key).agg(*(F.sum(name).alias(name) for name in _USAGE))
+
+
+def _readings(words: DataFrame) -> DataFrame:
+    """Each word once per `term` that it could count as: itself and each of its stems."""
+    word = F.col("word")
+    stems = (
+        F.when(F.length(word) >= length, F.concat(word.substr(1, length), F.lit(_STEM_MARK)))
+        for length in _STEM_LENGTHS
+    )
+    return words.withColumn("term", F.explode(F.array(word, *stems))).where(F.isnotnull("term"))
+
+
+def _passing(readings: DataFrame, all_inside: float, all_outside: float) -> DataFrame:
+    """Each `term` whose words together mark the class, with its `evidence`."""
+    inside, outside = F.col("inside"), F.col("outside")
+
+    def surprise(uses: Column, all_uses: float) -> Column:
+        expected = (inside + outside) * all_uses / (all_inside + all_outside)
+        return F.coalesce(2 * uses * F.log(uses / expected), F.lit(0))
+
+    evidence = surprise(inside, all_inside) + surprise(outside, all_outside)
+    passing = _summed(readings, "term").where(
+        (F.col("texts") >= _MIN_TEXTS)
+        & (inside / all_inside >= _MIN_RATE_RATIO * outside / all_outside)
+        & (evidence >= _MIN_EVIDENCE)
+    )
+    return passing.select("term", evidence.alias("evidence"))
+
+
+def _collected(terms: DataFrame, max_bytes: int) -> pa.Array:
+    if (terms.agg(F.sum(F.octet_length("term"))).first()[0] or 0) > max_bytes:
+        raise ValueError(f"The marking terms exceed {max_bytes} bytes; use fewer examples")
+    return terms.toArrow()["term"].combine_chunks().cast(pa.string()).sort()
+
+
+def _positions(words: pa.Array, vocabulary: pa.Array, stem_lengths: set[int]) -> np.ndarray:
+    """Where the most specific term of each word stands in the vocabulary; -1 if it has none."""
+    found = [pc.index_in(words, vocabulary)]
+    for length in sorted(stem_lengths, reverse=True):
+        stems = pc.utf8_slice_codeunits(words, 0, length)
+        found.append(pc.index_in(pc.binary_join_element_wise(stems, _STEM_MARK, ""), vocabulary))
+    return pc.coalesce(*found, -1).to_numpy()
+
+
 def _words(texts: pa.Array) -> Words:
     return Words.split(pc.replace_substring_regex(pc.utf8_lower(texts), r"[^\pL\pM\pN ]+", " "))
 
@@ -106,4 +156,4 @@ def _word_usage(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             uses = np.minimum(uses, _USES_PER_TEXT)
             amounts = {"inside": uses * marked, "outside": uses * ~marked, "texts": marked}
             sums = {name: np.bincount(codes, each).astype(float) for name, each in amounts.items()}
-            yield pa.record_batch({"term": words.distinct, **sums})
+            yield pa.record_batch({"word": words.distinct, **sums})

@@ -1,9 +1,9 @@
 """Toxicity scores from the nearest labelled examples, by exact TF-IDF cosine.
 
 Over a whole vocabulary, the nearest texts are those on the same subject, toxic or not. So the
-words that mark toxic examples keep a dimension each and share a further one, and all other words
-share the last. The angle between two texts then reflects how densely they use marking words,
-and which.
+words and stems that mark toxic examples keep a dimension each and share a further one, and all
+other words share the last. The angle between two texts then reflects how densely they use marking
+words, and which.
 
 A term weighs the square root of its count times its inverse frequency in all documents. The `k`
 nearest examples, found with a block-max index, vote with the inverse square of their distance.

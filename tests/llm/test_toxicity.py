@@ -63,6 +63,20 @@ def test_only_words_that_mark_the_class_become_terms(tables):
         marking_terms(examples, 10)
 
 
+def test_rare_forms_of_one_stem_are_pooled_but_a_chance_beginning_is_no_stem(tables):
+    marked = [(True, f"{prose(n, 60)} zonk grümb{chr(97 + n % 26)}{n}") for n in range(30)]
+    others = [(False, f"{prose(n, 60)} {'zone' * (n % 15 == 0)}") for n in range(30, 150)]
+    examples = tables.of("marked boolean, text string", *marked, *others)
+    assert marking_terms(examples, 1000).to_pylist() == ["grümb*", "zonk"]
+
+
+def test_a_word_counts_as_its_most_specific_term(spark, documents):
+    vocabulary = pa.array(["grü*", "grümb*", "grümble"])
+    texts = documents("Grümble grümbled GRÜMB grün gr agrümble")
+    vectors = texts.select(term_counts(spark, vocabulary).alias("vector"))
+    assert vectors.select("vector.*").collect() == [([0, 1, 2, 3, 4], [1, 2, 1, 4, 3])]
+
+
 def test_terms_are_counted_in_any_case_and_the_rest_is_pooled(spark, documents):
     texts = "ZONK, «zonk» and blarg—zonked", "zonk", "nothing of the kind", None
     vectors = documents(*texts).select(term_counts(spark, pa.array(INSULTS)).alias("vector"))
