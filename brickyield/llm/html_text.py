@@ -2,7 +2,8 @@
 
 Blocks start a new line and paragraphs are set off by an empty one. List items keep their bullet
 or number and hang under it, preformatted text keeps its spacing, and the cells of a table are
-aligned in columns. Nothing is judged to be boilerplate: menus and footers are visible too.
+aligned in columns. A style can make an element a block, inline or preformatted. Nothing is judged
+to be boilerplate: menus and footers are visible too.
 """
 
 import re
@@ -28,6 +29,9 @@ from brickyield.llm.html_tree import (
 
 _PARAGRAPHS = HEADINGS | LISTS | PREFORMATTED | {"blockquote", "dl", "figure", "hr", "p", "table"}
 _BREAKS = dict.fromkeys(BLOCKS | {"caption", "option"}, 1) | dict.fromkeys(_PARAGRAPHS, 2)
+# Values of the CSS properties `display` and `white-space`.
+_BLOCK_DISPLAYS = frozenset("block flex flow-root grid list-item table table-row".split())
+_KEPT_SPACE = frozenset("break-spaces pre pre-wrap".split())
 _INDENT = "  "
 _COLUMN_GAP = 2
 # A wider cell or row runs on past its column, so that padding cannot dwarf the text.
@@ -86,7 +90,9 @@ class _Layout:
                 self._add_flowing(node)
 
     def _add_element(self, element: Element) -> None:
-        tag = element.tag
+        tag = _acting_tag(element)
+        keeps_space = element.style.get("white-space") in _KEPT_SPACE
+        self._verbatim += keeps_space
         breaks = 1 if tag in LISTS and self._numbers else _BREAKS.get(tag, 0)
         self._breaks = max(self._breaks, breaks) + (tag == "br")
         if tag == "table":
@@ -104,6 +110,7 @@ class _Layout:
         else:
             self._add_all(element.children)
         self._breaks = max(self._breaks, breaks)
+        self._verbatim -= keeps_space
 
     def _add_flowing(self, text: str) -> None:
         text = _IRREGULAR_SPACE.sub(" ", text)
@@ -152,6 +159,16 @@ class _Layout:
         self._breaks, self._space = 0, False
 
 
+def _acting_tag(element: Element) -> str:
+    """The tag whose layout an element has once its `display` is applied."""
+    tag, display = element.tag, element.style.get("display", "")
+    if display.startswith("inline") and tag in BLOCKS - PREFORMATTED - LISTS - {"table"}:
+        return "span"
+    if display in _BLOCK_DISPLAYS and tag not in _BREAKS and tag not in ("br", "textarea"):
+        return "div"
+    return tag
+
+
 def _numbering(element: Element) -> tuple[int | None, int]:
     """A list's first number and the step to the next; no number for bullets."""
     if element.tag != "ol":

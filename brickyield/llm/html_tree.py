@@ -6,9 +6,10 @@ not displayed never enters the tree. Time is linear in the length of the page.
 
 import re
 from collections import defaultdict
-from collections.abc import Collection, Iterator
+from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass, field
 from html import unescape
+from typing import NamedTuple
 
 # Classes of elements, from the parsing and rendering chapters of the HTML standard.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -53,7 +54,10 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s/=]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _RAW_TEXT_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in _RAW_TEXT}
-_DECLARATION = re.compile(r"(?:^|;)\s*+(display|visibility)\s*+:\s*+([a-z-]++)", re.IGNORECASE)
+_DECLARATION = re.compile(
+    r"(?:^|;)\s*+(display|visibility|white-space)\s*+:\s*+([a-z-]++)(\s*+!\s*+important)?"
+)
+_OWN_SPECIFICITY = 1000
 _CSS_COMMENT = re.compile(r"/\*.*?(?:\*/|\Z)", re.DOTALL)
 _CSS_BRACE = re.compile(r"([^{}]*+)([{}]|\Z)")
 
@@ -66,6 +70,17 @@ class Element:
     attributes: dict[str, str] = field(default_factory=dict)
     children: list = field(default_factory=list)
     visible: bool = True
+    style: dict[str, str] = field(default_factory=dict)
+
+
+class _Declaration(NamedTuple):
+    """A value of a style property. Of two for the same property, the greater one prevails."""
+
+    important: bool
+    specificity: int
+    place: int
+    name: str
+    value: str
 
 
 def displayed_tree(html: str) -> tuple[str | None, Element]:
@@ -110,27 +125,41 @@ def _decoded(text: str) -> str:
     return unescape(text).replace("\0", "")
 
 
-def _style_rules(sheet: str) -> dict[str, dict[str, str]]:
-    """The display and visibility set for each selector, outside conditional rules."""
-    rules, depth, selectors = defaultdict(dict), 0, ""
-    for text, brace in _CSS_BRACE.findall(_CSS_COMMENT.sub("", sheet)):
+def _style_rules(sheet: str) -> dict[str, list[_Declaration]]:
+    """The prevailing declarations of each selector, outside conditional rules."""
+    rules, depth, selectors = {}, 0, ""
+    for part in _CSS_BRACE.finditer(_CSS_COMMENT.sub("", sheet)):
+        text, brace = part.groups()
         if brace == "{":
             depth, selectors = depth + 1, "" if depth else text.rpartition(";")[2]
         elif depth:
-            depth, declared = depth - 1, _declared(text)
-            for selector in selectors.split(",") if declared and selectors else ():
-                rules[selector.strip()].update(declared)
-    return dict(rules)
+            depth, declared = depth - 1, _declared(text, part.start())
+            for selector in map(str.strip, selectors.split(",")) if declared and selectors else ():
+                ranked = [each._replace(specificity=_specificity(selector)) for each in declared]
+                rules[selector] = _prevailing(rules.get(selector, []) + ranked)
+    return rules
+
+
+def _specificity(selector: str) -> int:
+    return 100 * ("#" in selector) + 10 * ("." in selector) + selector[:1].isalpha()
+
+
+def _declared(style: str, place: int = 0) -> list[_Declaration]:
+    """What a block of declarations sets, at the rank of a style attribute."""
+    return _prevailing(
+        _Declaration(bool(found[3]), _OWN_SPECIFICITY, place + found.start(), *found.group(1, 2))
+        for found in _DECLARATION.finditer(style.lower())
+    )
 
 
-def _declared(style: str) -> dict[str, str]:
-    return dict(_DECLARATION.findall(style.lower()))
+def _prevailing(declarations: Iterable[_Declaration]) -> list[_Declaration]:
+    return list({each.name: each for each in sorted(declarations)}.values())
 
 
 class _TreeBuilder:
     """Keeps the stack of open elements, and for each tag the depths at which it is open."""
 
-    def __init__(self, rules: dict[str, dict[str, str]]) -> None:
+    def __init__(self, rules: dict[str, list[_Declaration]]) -> None:
         self.root, self.title = Element("body"), None
         self._rules = rules
         self._open = [self.root]
@@ -190,12 +219,12 @@ class _TreeBuilder:
 
     def _push(self, element: Element) -> None:
         parent, depth = self._open[-1], len(self._open)
-        style = self._style(element)
-        visibility = style.get("visibility")
+        element.style = self._style(element)
+        visibility = element.style.get("visibility")
         element.visible = visibility == "visible" or (
             parent.visible and visibility not in ("collapse", "hidden")
         )
-        if _is_displayed(element, style) and (element.tag == "summary" or not _is_folded(parent)):
+        if _is_displayed(element) and (element.tag == "summary" or not _is_folded(parent)):
             if depth <= _MAX_DEPTH or element.tag in _VOID:
                 parent.children.append(element)
             else:
@@ -207,14 +236,15 @@ class _TreeBuilder:
             self._block_depths.append(depth)
 
     def _style(self, element: Element) -> dict[str, str]:
-        """What rules for its tag, classes and id say, and lastly its own style attribute."""
-        tag, attributes, style = element.tag, element.attributes, {}
+        """The outcome of its own style attribute and the rules for its tag, classes and id."""
+        tag, attributes = element.tag, element.attributes
+        declared = _declared(attributes["style"]) if "style" in attributes else []
         if self._rules:
             names = [f".{name}" for name in attributes.get("class", "").split()]
             names.append(f"#{attributes.get('id', '')}")
             for selector in [tag, *(prefix + name for name in names for prefix in ("", tag))]:
-                style.update(self._rules.get(selector, ()))
-        return style | _declared(attributes["style"]) if "style" in attributes else style
+                declared += self._rules.get(selector, ())
+        return {each.name: each.value for each in sorted(declared)}
 
     def _innermost(self, tags: Collection[str]) -> int:
         """The depth of the innermost open element with one of the tags; 0 if there is none."""
@@ -242,11 +272,11 @@ class _TreeBuilder:
             element.children.append(Element("div"))
 
 
-def _is_displayed(element: Element, style: dict[str, str]) -> bool:
+def _is_displayed(element: Element) -> bool:
     if element.tag in _NEVER_SHOWN:
         return False
-    if "display" in style:
-        return style["display"] != "none"
+    if "display" in element.style:
+        return element.style["display"] != "none"
     is_closed_dialog = element.tag == "dialog" and "open" not in element.attributes
     return "hidden" not in element.attributes and not is_closed_dialog
 

@@ -40,6 +40,17 @@ VISIBILITY = {
     "a<div class='cut off": "a",
     "a<!-- cut off <p>x": "a",
 }
+STYLES = {
+    "a<span style=display:block>b</span>c<div style=display:inline>d</div>e": "a\nb\ncde",
+    "<style>li {display: inline-block}</style><ul><li>a <li>b</ul>c": "a b\n\nc",
+    "<div style='white-space: pre-wrap'>a  b\n c</div>d  e": "a  b\n c\nd e",
+    "<style>.on {display:flex} .off {display:none}</style><p class='off on'>x<p class=on>a": "a",
+    "<style>#a {display:block} p.b {display:none} .b {display:block}</style>"
+    "<p class=b>x<p class=b id=a>a": "a",
+    "<style>.off {display:none !important} .off {display:block}</style>"
+    "<p class=off style=display:block>x</p>a": "a",
+    "<style>#a {display:none}</style><p id=a style='display:none; display:block'>a": "a",
+}
 LISTS = {
     "<ul><li>a<li>b<br>c<ul><li>d</ul><li><li>e</ul>f": "- a\n- b\n  c\n  - d\n- e\n\nf",
     "<ol start=9><li>a<li>b<br>c<li hidden>x<li value=20>d<li>e</ol>": (
@@ -65,7 +76,7 @@ FRAGMENTS = """< > </ <! <!-- --> = " ' / & &# a 9 <p> </p> <li> <ol> </ol> <tab
 
 
 @pytest.mark.parametrize(
-    ("html", "text"), (SPACING | IMPLIED_TAGS | VISIBILITY | LISTS | TABLES).items()
+    ("html", "text"), (SPACING | IMPLIED_TAGS | VISIBILITY | STYLES | LISTS | TABLES).items()
 )
 def test_visible_text(html, text):
     assert render(html)[1] == text
