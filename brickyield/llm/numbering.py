@@ -1,35 +1,59 @@
 """Gapless row numbers within groups of any size."""
 
+import json
 from collections.abc import Sequence
+from itertools import accumulate, pairwise
+from math import ceil
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LANES_PER_PARTITION = 4
+_LANES_PER_PARTITION = 8
+_SHARE_BITS = 32
 
 
 def number_within(rows: DataFrame, key: str, identity: Sequence[str]) -> DataFrame:
-    """Number the rows of each non-null `key` from 0, in the order of a hash of `identity`.
+    """Number the rows of each `key` from 0, in the order of a hash of `identity`.
 
-    A group is cut into lanes by the leading bits of that hash. Lanes are numbered apart and
-    shifted by the size of the earlier ones, so no task holds a whole group, and the numbers do
-    not depend on the partitioning. The rows are read twice.
+    Keys are small integers from 0, such as lengths or shards. A group is cut into lanes by that
+    hash, as many as its size calls for. Lanes are numbered apart and shifted by the size of the
+    earlier ones, so no task holds a large group, and the numbers do not depend on the
+    partitioning. The rows are read three times and shuffled once. Only lane sizes are collected:
+    at most one per key and eight per shuffle partition.
 
     Returns each `row` as a struct, with its `key` and `number`.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lane_bits = (_LANES_PER_PARTITION * partitions - 1).bit_length()
-    position = F.xxhash64(*identity)
-    laned = rows.select(
-        F.struct("*").alias("row"),
-        F.col(key).alias("key"),
-        F.shiftright(position, 64 - lane_bits).alias("lane"),
-        position.alias("position"),
+    keyed = rows.select(
+        F.struct("*").alias("row"), F.col(key).alias("key"), F.xxhash64(*identity).alias("position")
     )
-    so_far = F.sum("count").over(Window.partitionBy("key").orderBy("lane"))
-    lanes = laned.groupBy("key", "lane").count().withColumn("first", so_far - F.col("count"))
+    widths = _lanes_by_key(keyed)
+    first_lanes = [0, *accumulate(widths)]
+    share = F.shiftright("position", 64 - _SHARE_BITS) + (1 << _SHARE_BITS - 1)
+    lane = _entry(first_lanes, "key") + F.shiftright(share * _entry(widths, "key"), _SHARE_BITS)
+    laned = keyed.withColumn("lane", lane)
+
+    sizes, first_numbers = _sizes(laned, "lane"), []
+    for lanes in pairwise(first_lanes):
+        first_numbers += [0, *accumulate(sizes.get(each, 0) for each in range(*lanes))][:-1]
 
     order = ["position", *(F.col("row")[name] for name in identity)]
-    in_lane = F.row_number().over(Window.partitionBy("key", "lane").orderBy(*order))
-    number = (F.col("first") + in_lane - 1).alias("number")
-    return laned.join(lanes, ["key", "lane"]).select("row", "key", number)
+    in_lane = F.row_number().over(Window.partitionBy("lane").orderBy(*order))
+    number = _entry(first_numbers, "lane") + in_lane - 1
+    return laned.select("row", "key", number.alias("number"))
+
+
+def _lanes_by_key(keyed: DataFrame) -> list[int]:
+    """For each key up to the largest, a number of lanes in proportion to its rows."""
+    partitions = int(keyed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = _sizes(keyed, "key")
+    lane_rows = sum(sizes.values()) / (_LANES_PER_PARTITION * partitions)
+    return [ceil(sizes.get(key, 0) / lane_rows) for key in range(max(sizes, default=-1) + 1)]
+
+
+def _sizes(rows: DataFrame, column: str) -> dict[int, int]:
+    return dict(rows.groupBy(column).count().collect())
+
+
+def _entry(values: list[int], place: str) -> Column:
+    """The value at a row's `place`, from a list that is one constant of the plan."""
+    return F.get(F.from_json(F.lit(json.dumps(values)), "array<long>"), F.col(place).cast("int"))
