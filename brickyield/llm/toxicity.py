@@ -131,7 +131,9 @@ def _ballot(jury: PerWorker, own_label: Column) -> Column:
 def _calibrate(examples: DataFrame, jury: PerWorker) -> tuple[float, float]:
     """Intercept and slope of the log-odds in the vote, from a histogram of at most 202 rows."""
     sides = F.expr("stack(2, true, toxic, false, clean) AS (marked, weight)")
-    cases = examples.repartition("doc_id").select("vector", sides).where("weight > 0")
+    # The rows are small but slow to judge; left to itself, Spark would give one task all of them.
+    cores = examples.sparkSession.sparkContext.defaultParallelism
+    cases = examples.repartition(cores, "doc_id").select("vector", sides).where("weight > 0")
     votes = cases.withColumn("vote", F.round(_ballot(jury, F.col("marked")).vote, 2))
     histogram = np.array(votes.groupBy("vote", "marked").sum("weight").collect(), float)
     return _platt(*histogram.reshape(-1, 3).T)
